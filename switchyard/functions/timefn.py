@@ -31,8 +31,13 @@ def date_id(value) -> int:
     return d.year * 10000 + d.month * 100 + d.day
 
 
-def ntz_literal(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+def ntz_literal(value) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal, built from text so no zone is applied."""
+    if isinstance(value, dt.datetime):
+        text = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    else:
+        text = f"{as_date(value).isoformat()} 00:00:00"
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def trailing_window(col: Column, as_of, days: int, lag: int = 0) -> Column:
