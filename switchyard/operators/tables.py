@@ -13,35 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchyard.fs import list_children, path_exists
 from switchyard.functions.text import content_digest
 
 VERSION_PREFIX = "v="
 
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_and_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Version numbers under ``table_dir`` whose write has committed."""
-    fs, hpath = _fs_and_path(spark, table_dir)
-    if not fs.exists(hpath):
-        return []
     versions = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")
-            if fs.exists(success):
+    for name, is_dir in list_children(spark, table_dir):
+        if is_dir and name.startswith(VERSION_PREFIX):
+            if path_exists(spark, f"{table_dir.rstrip('/')}/{name}/_SUCCESS"):
                 versions.append(int(name[len(VERSION_PREFIX):]))
     return sorted(versions)
 
@@ -50,9 +33,12 @@ def version_path(table_dir: str, version: int) -> str:
     return f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{version:010d}"
 
 
-def read_current(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
-    """The latest committed version of a versioned table, or None."""
-    versions = committed_versions(spark, table_dir)
+def read_current(spark: SparkSession, table_dir: str, schema=None,
+                 before: int | None = None) -> DataFrame | None:
+    """The latest committed version of a versioned table (below ``before``
+    when given), or None."""
+    versions = [v for v in committed_versions(spark, table_dir)
+                if before is None or v < before]
     if not versions:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read

@@ -143,7 +143,7 @@ CHAT_UPDATES_SQL = _UPDATES_SQL
 
 _CATALOGUE_SQL = "[" + ", ".join(f"'{n}'" for n in DEFAULT_CATALOGUE) + "]"
 
-_CLASSIFIED_SQL = f"""
+CLASSIFIED_SQL = f"""
   WITH x AS ({_UPDATES_SQL}),
   c AS (SELECT x.*, (user_id = 4242000 OR ((user_id - 5000000) % 1000 + 1000) % 1000 < 10) AS allowed,
           list_filter({_CATALOGUE_SQL}, lambda n: lower(n) = lower(x.text))[1] AS hit FROM x)
@@ -152,7 +152,7 @@ _CLASSIFIED_SQL = f"""
     WHEN hit IS NOT NULL THEN 'queued' ELSE 'unknown' END AS kind FROM c"""
 
 CHAT_REPLIES_SQL = f"""
-WITH k AS ({_CLASSIFIED_SQL})
+WITH k AS ({CLASSIFIED_SQL})
 SELECT update_id, chat_id, kind, CASE WHEN kind = 'queued' THEN hit END AS task,
   CASE kind WHEN 'help' THEN 'Вот список доступных команд: ' || chr(10)
       || array_to_string(list_sort({_CATALOGUE_SQL}), chr(10))
@@ -162,12 +162,12 @@ FROM k WHERE kind <> 'ignored'
 """
 
 REQUESTED_TASKS_SQL = f"""
-WITH k AS ({_CLASSIFIED_SQL})
+WITH k AS ({CLASSIFIED_SQL})
 SELECT hit AS task, COUNT(*) AS requests FROM k WHERE kind = 'queued' GROUP BY ALL
 """
 
 CHAT_USER_ACTIVITY_SQL = f"""
-WITH k AS ({_CLASSIFIED_SQL})
+WITH k AS ({CLASSIFIED_SQL})
 SELECT user_id, CAST(sent_at AS DATE) AS date, COUNT(*) AS messages,
   COUNT(*) FILTER (WHERE kind = 'help') AS help, COUNT(*) FILTER (WHERE kind = 'queued') AS queued,
   COUNT(*) FILTER (WHERE kind = 'unknown') AS unknown, COUNT(*) FILTER (WHERE kind = 'ignored') AS ignored

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from switchyard.fs import is_directory
+
 _S, _I, _L, _D = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
 _TS = T.TimestampNTZType()
 
@@ -103,14 +105,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a file stream: every Parquet file that lands in
-    ``root`` under that name (``name.parquet`` or ``name*.parquet``) is read
-    once, tracked by the query's checkpoint."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """Read table ``name`` as a file stream with its declared schema.
+
+    When ``root/name.parquet`` is a folder, every file landing in it is read
+    once.  Otherwise the stream watches ``root`` for files named
+    ``name.parquet`` or ``name-<anything>.parquet``.  The query's checkpoint
+    records which files were read.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    folder = table_path(root, name)
+    if is_directory(spark, folder):
+        return reader.parquet(folder)
+    return (reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+            .parquet(root))
 
 
 def jdbc_table_scan(spark: SparkSession, url: str, table: str,
