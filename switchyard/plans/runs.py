@@ -162,6 +162,11 @@ SELECT task, signature, COUNT(*) AS failures, MIN(ts) AS first_ts, MAX(ts) AS la
 FROM e GROUP BY ALL
 """
 
+LAST_SUCCESS_SQL = """
+SELECT task, CAST(ts AS DATE) AS date, MAX(ts) AS last_success
+FROM run_log WHERE status = 'Done' GROUP BY ALL
+"""
+
 RUN_ALERTS_SQL = """
 SELECT ts, task, CASE status WHEN 'Done' THEN task || ' done'
   ELSE task || ' error: ' || COALESCE(error, 'None') END AS message

@@ -1,0 +1,192 @@
+"""Workbook scan: ``.xlsx`` files in a folder to a cell grid.
+
+Files are listed and read by Spark's ``binaryFile`` source, so workbooks
+decode in parallel on executors (``mapInPandas``), one workbook at a time per
+task.  Decoding uses only ``zipfile`` and ``xml.etree``: shared and inline
+strings, sparse cells, booleans, error values and date-formatted serial
+numbers are handled.  Each sheet line becomes ``(file, sheet, row_no,
+cells)``; lines missing from the sheet XML are emitted as all-NULL lines so
+row numbers keep their positions, and every line is padded to the sheet's
+width.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import posixpath
+import re
+import zipfile
+from collections.abc import Iterator, Sequence
+from xml.etree import ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+from switchyard.fs import hadoop_path
+from switchyard.sources.tables import SHEET_CELLS
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
+_M = "{%s}" % _NS["m"]
+_R = "{%s}" % _NS["r"]
+
+# Built-in number formats that display dates or times.
+_BUILTIN_DATE_FORMATS = set(range(14, 23)) | {45, 46, 47}
+_EXCEL_EPOCH = dt.datetime(1899, 12, 30)
+_REF = re.compile(r"([A-Z]+)([0-9]+)")
+
+
+def column_index(letters: str) -> int:
+    """0-based column of ``A``, ``B``, ... ``AA`` ..."""
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _text_of(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{_M}t"))
+
+
+def _shared_strings(z: zipfile.ZipFile, path: str) -> list[str]:
+    if path not in z.namelist():
+        return []
+    root = ET.fromstring(z.read(path))
+    return [_text_of(si) for si in root.findall(f"{_M}si")]
+
+
+def _date_styles(z: zipfile.ZipFile, path: str) -> set[int]:
+    """Indexes of cell styles whose number format shows a date or time."""
+    if path not in z.namelist():
+        return set()
+    root = ET.fromstring(z.read(path))
+    custom = {}
+    fmts = root.find(f"{_M}numFmts")
+    if fmts is not None:
+        for f in fmts.findall(f"{_M}numFmt"):
+            code = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", f.get("formatCode", ""))
+            custom[int(f.get("numFmtId"))] = bool(re.search(r"[dmyhs]", code, re.I))
+    xfs = root.find(f"{_M}cellXfs")
+    out = set()
+    if xfs is not None:
+        for i, xf in enumerate(xfs.findall(f"{_M}xf")):
+            fid = int(xf.get("numFmtId", "0"))
+            if fid in _BUILTIN_DATE_FORMATS or custom.get(fid, False):
+                out.add(i)
+    return out
+
+
+def _serial_to_text(value: str) -> str:
+    stamp = _EXCEL_EPOCH + dt.timedelta(days=float(value))
+    stamp = stamp.replace(microsecond=0) + dt.timedelta(seconds=round(stamp.microsecond / 1e6))
+    return stamp.strftime("%Y-%m-%d %H:%M:%S")
+
+
+def _sheet_targets(z: zipfile.ZipFile) -> list[tuple[str, str]]:
+    """(sheet name, part path) in workbook order."""
+    wb = ET.fromstring(z.read("xl/workbook.xml"))
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    target = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", _NS)}
+    out = []
+    for s in wb.find(f"{_M}sheets").findall(f"{_M}sheet"):
+        t = target[s.get(f"{_R}id")]
+        path = t.lstrip("/") if t.startswith("/") else posixpath.normpath(posixpath.join("xl", t))
+        out.append((s.get("name"), path))
+    return out
+
+
+def _cell_value(c, shared: list[str], date_styles: set[int]):
+    kind = c.get("t", "n")
+    if kind == "inlineStr":
+        node = c.find(f"{_M}is")
+        return _text_of(node) if node is not None else None
+    v = c.find(f"{_M}v")
+    if v is None or v.text is None:
+        return None
+    if kind == "s":
+        return shared[int(v.text)]
+    if kind == "b":
+        return "TRUE" if v.text == "1" else "FALSE"
+    if kind == "n" and int(c.get("s", "0")) in date_styles:
+        return _serial_to_text(v.text)
+    return v.text
+
+
+def decode_sheet(xml: bytes, shared: list[str], date_styles: set[int]) -> list[list]:
+    """Rows of one worksheet as lists of cell texts (NULL for empty cells)."""
+    root = ET.fromstring(xml)
+    width = 0
+    dim = root.find(f"{_M}dimension")
+    if dim is not None and ":" in dim.get("ref", ""):
+        m = _REF.match(dim.get("ref").split(":")[1])
+        if m:
+            width = column_index(m.group(1)) + 1
+    rows: dict[int, dict[int, str]] = {}
+    data = root.find(f"{_M}sheetData")
+    for r in (data.findall(f"{_M}row") if data is not None else []):
+        r_no = int(r.get("r")) - 1
+        cells = rows.setdefault(r_no, {})
+        col = -1
+        for c in r.findall(f"{_M}c"):
+            ref = c.get("r")
+            col = column_index(_REF.match(ref).group(1)) if ref else col + 1
+            value = _cell_value(c, shared, date_styles)
+            if value is not None:
+                cells[col] = value
+            width = max(width, col + 1)
+    if not rows:
+        return []
+    last = max(rows)
+    return [[rows.get(i, {}).get(j) for j in range(width)] for i in range(last + 1)]
+
+
+def decode_workbook(content: bytes, sheets: Sequence[str] | None = None):
+    """Yield (sheet, row_no, cells) for the named sheets of one workbook."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        shared = _shared_strings(z, "xl/sharedStrings.xml")
+        date_styles = _date_styles(z, "xl/styles.xml")
+        for name, path in _sheet_targets(z):
+            if sheets is not None and name not in sheets:
+                continue
+            for i, cells in enumerate(decode_sheet(z.read(path), shared, date_styles)):
+                yield name, i, cells
+
+
+def decode_workbooks(files: DataFrame, sheets: Sequence[str] | None = None,
+                     base: str = "") -> DataFrame:
+    """Decode a DataFrame of ``(path, content)`` workbooks into the cell grid.
+
+    ``file`` is the path with the ``base`` prefix removed.  A workbook that
+    cannot be opened yields no rows rather than failing the scan.
+    """
+    wanted = list(sheets) if sheets is not None else None
+    prefix = base.rstrip("/") + "/" if base else ""
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = {"file": [], "sheet": [], "row_no": [], "cells": []}
+            for path, content in zip(pdf["path"], pdf["content"]):
+                name = path[len(prefix):] if prefix and path.startswith(prefix) else path
+                try:
+                    decoded = list(decode_workbook(bytes(content), wanted))
+                except (zipfile.BadZipFile, KeyError, ET.ParseError):
+                    continue
+                for sheet, row_no, cells in decoded:
+                    out["file"].append(name)
+                    out["sheet"].append(sheet)
+                    out["row_no"].append(row_no)
+                    out["cells"].append(cells)
+            yield pd.DataFrame(out)
+
+    return files.select("path", "content").mapInPandas(decode, SHEET_CELLS)
+
+
+def workbook_scan(spark: SparkSession, folder: str, sheets: Sequence[str] | None = None) -> DataFrame:
+    """The named sheets of every ``.xlsx`` under ``folder`` as a cell grid."""
+    fs, hpath = hadoop_path(spark, folder)
+    base = str(fs.makeQualified(hpath))
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.xlsx").load(folder))
+    return decode_workbooks(files.select("path", "content"), sheets, base)
