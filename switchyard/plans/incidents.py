@@ -75,19 +75,21 @@ def report_rows(incidents: DataFrame, as_of) -> DataFrame:
         severity_colour(F.col("severity")).alias("colour"))
 
 
-REPORT_ORDER = (F.col("event_start").desc(), F.col("id").asc())
+def report_order() -> tuple:
+    """Newest first, then by id."""
+    return F.col("event_start").desc(), F.col("id").asc()
 
 
 def incident_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Weekly outage report, newest first."""
-    return report_rows(read_table(spark, root, "incidents"), as_of).orderBy(*REPORT_ORDER)
+    return report_rows(read_table(spark, root, "incidents"), as_of).orderBy(*report_order())
 
 
 def export_incident_report(spark: SparkSession, root: str, path: str,
                            as_of=DEFAULT_AS_OF) -> None:
     """Write the ordered report as CSV under its display headers."""
     export_report(report_rows(read_table(spark, root, "incidents"), as_of), path,
-                  REPORT_LABELS, REPORT_ORDER)
+                  REPORT_LABELS, report_order())
 
 
 def column_widths(df: DataFrame, cap: int = PROFILE_CAP) -> DataFrame:
