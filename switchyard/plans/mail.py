@@ -86,7 +86,12 @@ def triage_from(mail: DataFrame, lexicon: DataFrame, snapshots: DataFrame,
                 allow: Sequence[str] = DEFAULT_ALLOW, mailbox: str = DEFAULT_MAILBOX,
                 ignored: Sequence[str] = DEFAULT_IGNORED,
                 minimum: int = DEFAULT_MINIMUM) -> DataFrame:
-    """One outcome row per mail: mail_id, sender, subj, outcome, ticket_key, score."""
+    """One outcome row per mail: mail_id, sender, subj, outcome, ticket_key, score.
+
+    A single pass over the mail: the early outcomes are column tests, only
+    mail that reaches the score test is tokenized (others explode to one
+    NULL token), and one grouping by ``mail_id`` folds tokens back.
+    """
     m = (with_sender(mail)
          .select("mail_id", "sender", "to", "body",
                  normalize_subject(F.col("subject"), passes=2).alias("subj")))
@@ -96,17 +101,15 @@ def triage_from(mail: DataFrame, lexicon: DataFrame, snapshots: DataFrame,
              .when(~F.coalesce(F.col("to").contains(mailbox), F.lit(False)), F.lit("not_addressed"))
              .when(F.coalesce(F.col("sender").isin(list(ignored)), F.lit(False)), F.lit("ignored"))
              .when(F.col("ticket_key").isNotNull(), F.lit("comment")))
-    m = m.withColumn("outcome", early)
-    decided = m.where(F.col("outcome").isNotNull()).select(
-        "mail_id", "sender", "subj", "outcome",
-        F.when(F.col("outcome") == "comment", F.col("ticket_key")).alias("ticket_key"),
-        F.lit(None).cast("int").alias("score"))
-    scored = scores_of(m.where(F.col("outcome").isNull()), lexicon, carry=("sender", "subj"))
-    scored = scored.select(
-        "mail_id", "sender", "subj",
-        F.when(F.col("score") >= minimum, F.lit("new_ticket")).otherwise(F.lit("low_score"))
-        .alias("outcome"), F.lit(None).cast("string").alias("ticket_key"), "score")
-    return decided.unionByName(scored)
+    m = (m.withColumn("early", early)
+         .withColumn("ticket_key", F.when(F.col("early") == "comment", F.col("ticket_key")))
+         .withColumn("body", F.when(F.col("early").isNull(), F.col("body"))))
+    scored = scores_of(m, lexicon, carry=("sender", "subj", "early", "ticket_key"))
+    score = F.when(F.col("early").isNull(), F.col("score"))
+    outcome = F.coalesce(F.col("early"), F.when(F.col("score") >= minimum, F.lit("new_ticket"))
+                         .otherwise(F.lit("low_score")))
+    return scored.select("mail_id", "sender", "subj", outcome.alias("outcome"), "ticket_key",
+                         score.cast("int").alias("score"))
 
 
 def _triage(spark: SparkSession, root: str, **params) -> DataFrame:

@@ -178,7 +178,8 @@ def decode_workbooks(files: DataFrame, sheets: Sequence[str] | None = None,
                     out["sheet"].append(sheet)
                     out["row_no"].append(row_no)
                     out["cells"].append(cells)
-            yield pd.DataFrame(out)
+            if out["file"]:
+                yield pd.DataFrame(out)
 
     return files.select("path", "content").mapInPandas(decode, SHEET_CELLS)
 

@@ -1,0 +1,58 @@
+"""The workbook scan decodes real .xlsx parts: shared and inline strings,
+sparse cells, missing lines, booleans and date-formatted serial numbers."""
+
+import os
+import zipfile
+
+from switchyard.sources.workbook import workbook_scan
+
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PKG = "http://schemas.openxmlformats.org/package/2006/relationships"
+
+
+def make_workbook(path):
+    sheet1 = (f'<worksheet xmlns="{MAIN}"><sheetData>'
+              '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="inlineStr"><is><t>Дата</t></is></c></row>'
+              '<row r="3"><c r="A3" t="s"><v>1</v></c><c r="B3"><v>12.5</v></c>'
+              '<c r="C3" s="1"><v>46023.5</v></c><c r="D3" t="b"><v>1</v></c></row>'
+              '</sheetData></worksheet>')
+    sheet2 = f'<worksheet xmlns="{MAIN}"><sheetData><row r="1"><c r="A1" t="s"><v>1</v></c></row></sheetData></worksheet>'
+    parts = {
+        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
+                           f'<sheet name="источник" sheetId="1" r:id="rId1"/>'
+                           f'<sheet name="Лист1" sheetId="2" r:id="rId2"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{PKG}">'
+            f'<Relationship Id="rId1" Type="{REL}/worksheet" Target="worksheets/sheet1.xml"/>'
+            f'<Relationship Id="rId2" Type="{REL}/worksheet" Target="/xl/worksheets/sheet2.xml"/>'
+            '</Relationships>',
+        "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}"><si><t>Площадка</t></si>'
+                                '<si><r><t>Кед</t></r><r><t>ровый</t></r></si></sst>',
+        "xl/styles.xml": f'<styleSheet xmlns="{MAIN}"><numFmts><numFmt numFmtId="164" '
+                         'formatCode="dd.mm.yyyy hh:mm"/></numFmts><cellXfs><xf numFmtId="0"/>'
+                         '<xf numFmtId="164"/></cellXfs></styleSheet>',
+        "xl/worksheets/sheet1.xml": sheet1,
+        "xl/worksheets/sheet2.xml": sheet2,
+    }
+    with zipfile.ZipFile(path, "w") as z:
+        for name, text in parts.items():
+            z.writestr(name, text)
+
+
+def test_scan_decodes_named_sheets(spark, tmp_root):
+    os.makedirs(f"{tmp_root}/uploads/2026-01")
+    make_workbook(f"{tmp_root}/uploads/2026-01/a.xlsx")
+    with open(f"{tmp_root}/uploads/broken.xlsx", "wb") as fh:
+        fh.write(b"not a zip")
+    rows = sorted(tuple(r) for r in workbook_scan(spark, tmp_root, ["источник"]).collect())
+    assert rows == [
+        ("uploads/2026-01/a.xlsx", "источник", 0, ["Площадка", None, "Дата", None]),
+        ("uploads/2026-01/a.xlsx", "источник", 1, [None, None, None, None]),
+        ("uploads/2026-01/a.xlsx", "источник", 2, ["Кедровый", "12.5", "2026-01-01 12:00:00", "TRUE"]),
+    ]
+
+
+def test_scan_without_sheet_filter_reads_every_sheet(spark, tmp_root):
+    make_workbook(f"{tmp_root}/b.xlsx")
+    sheets = {r["sheet"] for r in workbook_scan(spark, tmp_root).collect()}
+    assert sheets == {"источник", "Лист1"}
