@@ -1,0 +1,21 @@
+"""Spreading CPU-heavy row work over the cluster.
+
+A small input can arrive as one file with one row group, which Spark reads
+as a single task; text tokenizing, JSON parsing and sheet parsing would then
+run on one core.  ``spread`` round-robins such an input over the default
+parallelism.  Large inputs already have at least that many splits and are
+returned unchanged, so no shuffle is added at scale.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -36,6 +36,12 @@ def local_window(bridge_zone: DataFrame, as_of, days: int = WINDOW_DAYS) -> Data
     return bridge_zone.where(trailing_window(F.col("local_date"), as_of, days))
 
 
+def window_dates(as_of, days: int = WINDOW_DAYS) -> tuple:
+    """First and last local date of the window ending at ``as_of``."""
+    end = as_date(as_of)
+    return end - dt.timedelta(days=days), end
+
+
 def utc_date_bounds(bridge_zone: DataFrame):
     """Smallest and largest UTC ``date_id`` that maps into ``bridge_zone``.
 
@@ -119,9 +125,11 @@ def queue_kpis_from(localized: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def skill_fact_by_name(localized: DataFrame, names: DataFrame, scenario: int) -> DataFrame:
-    """Skill facts of one scenario with their skill name, keyed at the mart grain."""
-    return (localized.where(F.col("scenario_id") == scenario)
+def skill_fact_by_name(localized: DataFrame, names: DataFrame, scenario) -> DataFrame:
+    """Skill facts of one scenario (or a list of scenarios) with their skill
+    name, keyed at the mart grain."""
+    scenarios = list(scenario) if isinstance(scenario, (list, tuple)) else [scenario]
+    return (localized.where(F.col("scenario_id").isin(scenarios))
             .join(names, "skill_id", "inner")
             .withColumnRenamed("local_date", "date")
             .withColumnRenamed("local_interval_name", "interval"))
@@ -153,6 +161,22 @@ def actual_staffing_from(facts: DataFrame, minutes_per_hour: float = 60.0,
         .alias("scheduled_resources"))
 
 
+def staffing_from(facts: DataFrame, planned_scenario: int = 3, actual_scenario: int = 2,
+                  interval_minutes: float = 30.0, minutes_per_hour: float = 60.0,
+                  slots_per_hour: float = 4.0) -> DataFrame:
+    """Planned (one scenario) and actual (another) staffing in one pass over
+    the schedule: conditional sums per cell, NULL where the scenario has no row."""
+    def of(scenario, col):
+        return F.sum(F.when(F.col("scenario_id") == scenario, F.col(col)))
+    return facts.groupBy("date", "interval", "skill_name").agg(
+        (of(planned_scenario, "forecasted_resources_m") / interval_minutes).alias("forecast"),
+        (of(planned_scenario, "forecasted_resources_incl_shrinkage_m") / interval_minutes)
+        .alias("forecast_incl_shrinkage"),
+        (of(planned_scenario, "scheduled_resources_m") / interval_minutes).alias("scheduled"),
+        (of(actual_scenario, "scheduled_resources_m") / minutes_per_hour * slots_per_hour)
+        .alias("scheduled_resources"))
+
+
 def calendar_spine_from(bridge: DataFrame, queue_skills: DataFrame, as_of,
                         skills: Sequence[int], days: int = WINDOW_DAYS) -> DataFrame:
     """Window date x interval name x listed skill name.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.arith import contains_any
 from switchyard.functions.text import normalize_subject, relay_comment, resolve_sender, tokenize
+from switchyard.operators.parallel import spread
 from switchyard.operators.tables import outbox_write
 from switchyard.plans.tickets import THREAD_CLOSED, is_open, latest_snapshots
 from switchyard.sources.tables import read_table
@@ -61,7 +62,7 @@ def scores_of(mail: DataFrame, lexicon: DataFrame, carry: Sequence[str] = ()) ->
     along in the grouping key, saving a join back to the mail.
     """
     lex = effective_lexicon_from(lexicon).withColumnRenamed("score", "weight")
-    tokens = mail.select("mail_id", *carry, F.explode_outer(tokenize(F.col("body"))).alias("token"))
+    tokens = spread(mail).select("mail_id", *carry, F.explode_outer(tokenize(F.col("body"))).alias("token"))
     weighted = tokens.join(lex, tokens["token"] == lex["text"], "left")
     return weighted.groupBy("mail_id", *carry).agg(
         F.coalesce(F.sum("weight"), F.lit(0)).cast("int").alias("score"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.functions.arith import ratio_or_null, safe_ratio, sum_when_all
+from switchyard.operators.parallel import spread
 from switchyard.operators.tables import publish_version, scope_match
 from switchyard.sources.tables import read_table
 
@@ -103,10 +104,18 @@ def read_grid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sheet_headers_from(grid: DataFrame) -> DataFrame:
-    """Header line of each sheet: line 0 if it holds the anchor, else line 2."""
-    lines = grid.groupBy("file", "sheet").agg(
-        F.max(F.when(F.col("row_no") == 0, F.col("cells"))).alias("l0"),
-        F.max(F.when(F.col("row_no") == FALLBACK_HEADER_ROW, F.col("cells"))).alias("l2"))
+    """Header line of each sheet: line 0 if it holds the anchor, else line 2.
+
+    Only lines 0 and 2 are aggregated (the filter reaches the scan); the
+    list of sheets comes from a cheap distinct, so a sheet lacking both lines
+    still gets a row with a NULL header.
+    """
+    sheets = grid.select("file", "sheet").distinct()
+    heads = (grid.where(F.col("row_no").isin(0, FALLBACK_HEADER_ROW))
+             .groupBy("file", "sheet").agg(
+                 F.max(F.when(F.col("row_no") == 0, F.col("cells"))).alias("l0"),
+                 F.max(F.when(F.col("row_no") == FALLBACK_HEADER_ROW, F.col("cells"))).alias("l2")))
+    lines = sheets.join(heads, ["file", "sheet"], "left")
     top = F.coalesce(F.array_contains(F.col("l0"), ANCHOR), F.lit(False))
     return lines.select(
         "file", "sheet",
@@ -143,18 +152,25 @@ def sheet_layouts(spark: SparkSession, root: str) -> DataFrame:
         "file", "sheet", "layout", "missing")
 
 
+_ALL_HEADERS = tuple(dict.fromkeys(h for h, _ in CALL_STATS_LAYOUT + TIMESHEET_LAYOUT))
+_POSITION = {h: f"_pos{i}" for i, h in enumerate(_ALL_HEADERS)}
+
+
 def cell(name: str) -> Column:
     """The data cell under header ``name`` (NULL when the header is absent)."""
-    return F.get(F.col("cells"), F.array_position(F.col("header"), F.lit(name)) - 1)
+    return F.get(F.col("cells"), F.col(_POSITION[name]))
 
 
 def sheet_lines(grid: DataFrame) -> DataFrame:
-    """Data lines of every sheet with its header and layout, total and
-    site-less lines removed.  The per-sheet header table is small and joins
-    back by the planner's size check."""
+    """Data lines of every sheet with its layout and the cell position of
+    every known header, total and site-less lines removed.  Positions are
+    found once per sheet; the per-sheet table is small and joins back by the
+    planner's size check."""
     info = classify_layouts(sheet_headers_from(grid)).select(
-        "file", "sheet", "header_row", "header", "layout")
-    lines = grid.join(info, ["file", "sheet"], "inner")
+        "file", "sheet", "header_row", "layout",
+        *[(F.array_position(F.col("header"), F.lit(h)) - 1).cast("int").alias(c)
+          for h, c in _POSITION.items()])
+    lines = spread(grid).join(info, ["file", "sheet"], "inner")
     lines = lines.where((F.col("row_no") != 0) & (F.col("row_no") != F.col("header_row")))
     site = cell(ANCHOR)
     return lines.where(site.isNotNull() & (site != TOTAL_LABEL))

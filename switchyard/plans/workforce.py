@@ -32,20 +32,32 @@ class _Star:
         self.bridge = read_table(spark, root, "interval_bridge")
         self.queue_skills = read_table(spark, root, "queue_skills")
         self.zone = W.zone_bridge(self.bridge, zone)
+        self._bounds = {}
 
     def window(self, as_of):
-        bridge = W.local_window(self.zone, as_of)
-        return bridge, W.utc_date_bounds(bridge)
-
-
-def _queue_kpis(star: _Star, as_of, skills) -> DataFrame:
-    bridge, bounds = star.window(as_of)
+        """Bridge rows of the window ending at ``as_of`` and the UTC date
+        range they cover."""
+        return self.dates(*W.window_dates(as_of))
+
+    def dates(self, first, last):
+        """Bridge rows with a local date from ``first`` to ``last`` and the UTC
+        date range they cover (computed once per range, reused by every fact
+        scan)."""
+        bridge = self.zone.where(F.col("local_date").between(F.lit(first), F.lit(last)))
+        key = (str(first), str(last))
+        if key not in self._bounds:
+            self._bounds[key] = W.utc_date_bounds(bridge)
+        return bridge, self._bounds[key]
+
+
+def _queue_kpis(star: _Star, as_of, skills, dates=None) -> DataFrame:
+    bridge, bounds = star.dates(*dates) if dates else star.window(as_of)
     facts = W.localize(W.prune_to(star.queue_stats, bounds), bridge)
     return W.queue_kpis_from(facts, W.queue_links(star.queue_skills, skills))
 
 
-def _skill_facts(star: _Star, fact: DataFrame, as_of, skills, scenario) -> DataFrame:
-    bridge, bounds = star.window(as_of)
+def _skill_facts(star: _Star, fact: DataFrame, as_of, skills, scenario, dates=None) -> DataFrame:
+    bridge, bounds = star.dates(*dates) if dates else star.window(as_of)
     facts = W.localize(W.prune_to(fact.where(F.col("skill_id").isin(list(skills))), bounds),
                        bridge)
     return W.skill_fact_by_name(facts, W.skill_names(star.queue_skills, skills), scenario)
@@ -95,26 +107,27 @@ def calendar_spine(spark: SparkSession, root: str, as_of=W.DEFAULT_AS_OF,
                                  read_table(spark, root, "queue_skills"), as_of, skills)
 
 
-def _measures(star: _Star, as_of, skills):
-    k = _queue_kpis(star, as_of, skills)
-    f = W.forecast_workload_from(_skill_facts(star, star.workload_forecast, as_of, skills, 3))
-    p = W.planned_staffing_from(_skill_facts(star, star.staff_schedule, as_of, skills, 3))
-    a = W.actual_staffing_from(_skill_facts(star, star.staff_schedule, as_of, skills, 2))
-    return k, f, p, a
+def _measures(star: _Star, as_of, skills, dates=None):
+    k = _queue_kpis(star, as_of, skills, dates)
+    f = W.forecast_workload_from(
+        _skill_facts(star, star.workload_forecast, as_of, skills, 3, dates))
+    staff = W.staffing_from(_skill_facts(star, star.staff_schedule, as_of, skills, (2, 3), dates))
+    return k, f, staff
 
 
-def _align(base: DataFrame, f: DataFrame, p: DataFrame, a: DataFrame) -> DataFrame:
+def _align(base: DataFrame, f: DataFrame, staff: DataFrame) -> DataFrame:
     keys = ["date", "interval", "skill_name"]
     return (base.join(f.alias("f"), keys, "left")
-            .join(p.alias("p"), keys, "left")
-            .join(a.alias("a"), keys, "left"))
+            .join(staff.alias("p"), keys, "left"))
 
 
-def mart_for(star: _Star, as_of, skills) -> DataFrame:
-    k, f, p, a = _measures(star, as_of, skills)
+def mart_for(star: _Star, as_of, skills, dates=None) -> DataFrame:
+    """The mart of the window ending at ``as_of`` (or of the local dates
+    ``dates = (first, last)``)."""
+    k, f, staff = _measures(star, as_of, skills, dates)
     targets = W.skill_targets(star.queue_skills, skills).drop("skill_name")
     base = k.alias("k").join(targets, "skill_id", "inner")
-    return _align(base, f, p, a).select(*W.mart_columns())
+    return _align(base, f, staff).select(*W.mart_columns(a="p"))
 
 
 def workforce_mart(spark: SparkSession, root: str, as_of=W.DEFAULT_AS_OF,
@@ -130,12 +143,12 @@ def workforce_mart_dense(spark: SparkSession, root: str, as_of=W.DEFAULT_AS_OF,
                          skills: Sequence[int] = W.DEFAULT_SKILLS) -> DataFrame:
     """The mart over every calendar-spine cell of a mapped skill."""
     star = _Star(spark, root, zone)
-    k, f, p, a = _measures(star, as_of, skills)
+    k, f, staff = _measures(star, as_of, skills)
     spine = W.calendar_spine_from(star.bridge, star.queue_skills, as_of, skills)
     targets = W.skill_targets(star.queue_skills, skills).drop("skill_id").distinct()
     base = (spine.join(targets, "skill_name", "inner")
             .join(k.drop("skill_id").alias("k"), ["date", "interval", "skill_name"], "left"))
-    return _align(base, f, p, a).select(*W.mart_columns())
+    return _align(base, f, staff).select(*W.mart_columns(a="p"))
 
 
 def workforce_mart_refresh(spark: SparkSession, root: str,
@@ -146,10 +159,15 @@ def workforce_mart_refresh(spark: SparkSession, root: str,
     the later batch replaces, per region, every stored row on or after its
     first date."""
     star = _Star(spark, root, zone)
-    target = mart_for(star, first_as_of, skills)
-    batch = mart_for(star, as_of, skills)
-    return replace_window(target, batch, "mrf_target_id", "date",
-                          since=W.shift_date(as_of, -W.WINDOW_DAYS))
+    first_lo, first_hi = W.window_dates(first_as_of)
+    lo, hi = W.window_dates(as_of)
+    # Every measure is grouped by local date, so the mart of a window is the
+    # mart of a wider range restricted to the window's dates: one set of fact
+    # aggregates serves both loads (the second use reuses its exchanges).
+    both = mart_for(star, as_of, skills, dates=(min(first_lo, lo), max(first_hi, hi)))
+    target = both.where(F.col("date").between(F.lit(first_lo), F.lit(first_hi)))
+    batch = both.where(F.col("date").between(F.lit(lo), F.lit(hi)))
+    return replace_window(target, batch, "mrf_target_id", "date", since=lo)
 
 
 def _whole_period_queue_facts(star: _Star) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from switchyard.functions.timefn import epoch_seconds_to_ntz
+from switchyard.operators.parallel import spread
 
 _MESSAGE = T.StructType([
     T.StructField("message_id", T.LongType()),
@@ -42,7 +43,7 @@ def chat_update_scan(polls: DataFrame) -> DataFrame:
     for it), as is one whose ``ok`` is not true; parsing uses the declared
     schema.  Updates repeated across polls are not merged here.
     """
-    parsed = polls.select(
+    parsed = spread(polls).select(
         "poll_id", F.try_parse_json("response").isNotNull().alias("valid"),
         F.from_json("response", POLL_RESPONSE).alias("r"))
     good = parsed.where(F.col("valid") & F.coalesce(F.col("r.ok"), F.lit(False)))
