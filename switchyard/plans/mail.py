@@ -213,12 +213,22 @@ def latest_mail_per_sender(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_daily_distinct_senders(spark: SparkSession, root: str,
-                                  rsd: float = 0.01) -> DataFrame:
-    """Mail per day (exact) and distinct senders per day (HyperLogLog++)."""
-    mail = with_sender(read_table(spark, root, "mail"))
-    return mail.groupBy(F.to_date("sent_on").alias("date")).agg(
-        F.count(F.lit(1)).alias("mails"),
-        F.approx_count_distinct("sender", rsd).alias("senders"))
+                                  rsd: float | None = None) -> DataFrame:
+    """Mail per day (exact) and distinct senders per day.
+
+    By default the sender count is exact through two aggregates: (day,
+    sender) pairs first, then days; both are partial aggregates, so a sender
+    with a large share of the mail collapses on the map side.  With ``rsd``
+    the count is a HyperLogLog++ sketch of that relative standard deviation
+    instead (bounded memory per day; small days may then be off by one).
+    """
+    mail = with_sender(read_table(spark, root, "mail")).withColumn("date", F.to_date("sent_on"))
+    if rsd is not None:
+        return mail.groupBy("date").agg(F.count(F.lit(1)).alias("mails"),
+                                        F.approx_count_distinct("sender", rsd).alias("senders"))
+    pairs = mail.groupBy("date", "sender").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("date").agg(F.sum("n").cast("bigint").alias("mails"),
+                                     F.count("sender").alias("senders"))
 
 
 def ticket_mail_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -315,6 +325,11 @@ SELECT sender, COUNT(*) AS mails,
 FROM x GROUP BY ALL
 """
 
+APPROX_DAILY_DISTINCT_SENDERS_SQL = f"""
+SELECT CAST(sent_on AS DATE) AS date, COUNT(*) AS mails, COUNT(DISTINCT {_SENDER_SQL}) AS senders
+FROM mail GROUP BY ALL
+"""
+
 LATEST_MAIL_PER_SENDER_SQL = f"""
 SELECT sender, mail_id, sent_on, subject FROM (SELECT *, {_SENDER_SQL} AS sender FROM mail)
 WHERE sender IS NOT NULL
