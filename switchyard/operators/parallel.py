@@ -5,6 +5,10 @@ as a single task; text tokenizing, JSON parsing and sheet parsing would then
 run on one core.  ``spread`` round-robins such an input over the default
 parallelism.  Large inputs already have at least that many splits and are
 returned unchanged, so no shuffle is added at scale.
+
+Call it on a scan (with filters and projections only): counting the
+partitions of a plan that holds a shuffle would make adaptive execution run
+that shuffle.
 """
 
 from __future__ import annotations

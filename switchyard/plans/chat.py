@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchyard.operators.parallel import spread
 from switchyard.operators.tables import append_table, outbox_write
 from switchyard.sources.chat import chat_update_scan, distinct_updates
 from switchyard.sources.tables import read_table
@@ -47,7 +48,7 @@ def chat_updates_from(polls: DataFrame) -> DataFrame:
 
 def chat_updates(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct text message of the bot's poll responses."""
-    return chat_updates_from(read_table(spark, root, "chat_polls"))
+    return chat_updates_from(spread(read_table(spark, root, "chat_polls")))
 
 
 def classify_commands(updates: DataFrame, catalogue: Sequence[str] = DEFAULT_CATALOGUE,

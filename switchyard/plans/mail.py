@@ -62,14 +62,14 @@ def scores_of(mail: DataFrame, lexicon: DataFrame, carry: Sequence[str] = ()) ->
     along in the grouping key, saving a join back to the mail.
     """
     lex = effective_lexicon_from(lexicon).withColumnRenamed("score", "weight")
-    tokens = spread(mail).select("mail_id", *carry, F.explode_outer(tokenize(F.col("body"))).alias("token"))
+    tokens = mail.select("mail_id", *carry, F.explode_outer(tokenize(F.col("body"))).alias("token"))
     weighted = tokens.join(lex, tokens["token"] == lex["text"], "left")
     return weighted.groupBy("mail_id", *carry).agg(
         F.coalesce(F.sum("weight"), F.lit(0)).cast("int").alias("score"))
 
 
 def keyword_score(spark: SparkSession, root: str) -> DataFrame:
-    return scores_of(read_table(spark, root, "mail"), read_table(spark, root, "lexicon"))
+    return scores_of(spread(read_table(spark, root, "mail")), read_table(spark, root, "lexicon"))
 
 
 def thread_targets(snapshots: DataFrame, closed: Sequence[str] = THREAD_CLOSED) -> DataFrame:
@@ -114,7 +114,7 @@ def triage_from(mail: DataFrame, lexicon: DataFrame, snapshots: DataFrame,
 
 
 def _triage(spark: SparkSession, root: str, **params) -> DataFrame:
-    return triage_from(read_table(spark, root, "mail"), read_table(spark, root, "lexicon"),
+    return triage_from(spread(read_table(spark, root, "mail")), read_table(spark, root, "lexicon"),
                        read_table(spark, root, "issue_snapshots"), **params)
 
 

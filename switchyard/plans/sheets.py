@@ -100,7 +100,8 @@ def parse_decimal(text: Column) -> Column:
 
 
 def read_grid(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "sheet_cells").where(F.col("sheet").isin(list(READ_SHEETS)))
+    return spread(read_table(spark, root, "sheet_cells")
+                  .where(F.col("sheet").isin(list(READ_SHEETS))))
 
 
 def sheet_headers_from(grid: DataFrame) -> DataFrame:
@@ -170,7 +171,7 @@ def sheet_lines(grid: DataFrame) -> DataFrame:
         "file", "sheet", "header_row", "layout",
         *[(F.array_position(F.col("header"), F.lit(h)) - 1).cast("int").alias(c)
           for h, c in _POSITION.items()])
-    lines = spread(grid).join(info, ["file", "sheet"], "inner")
+    lines = grid.join(info, ["file", "sheet"], "inner")
     lines = lines.where((F.col("row_no") != 0) & (F.col("row_no") != F.col("header_row")))
     site = cell(ANCHOR)
     return lines.where(site.isNotNull() & (site != TOTAL_LABEL))
