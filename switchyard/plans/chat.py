@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchyard.fs import path_exists
 from switchyard.operators.parallel import spread
 from switchyard.operators.tables import append_table, outbox_write
 from switchyard.sources.chat import chat_update_scan, distinct_updates
@@ -88,9 +89,13 @@ def chat_replies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_chat_replies(replies: DataFrame, queue_path: str, outbox_path: str) -> None:
-    """Append queued tasks to the command queue and replies to the outbox."""
-    append_table(replies.where(F.col("kind") == "queued")
-                 .select(F.col("update_id").alias("seq"), "task"), queue_path)
+    """Append queued tasks to the command queue (``seq`` = update id, skipping
+    ids already queued) and replies to the outbox; replays add nothing."""
+    spark = replies.sparkSession
+    queued = replies.where(F.col("kind") == "queued").select(F.col("update_id").alias("seq"), "task")
+    if path_exists(spark, queue_path):
+        queued = queued.join(spark.read.parquet(queue_path).select("seq"), "seq", "left_anti")
+    append_table(queued, queue_path)
     outbox_write(reply_messages(replies), outbox_path)
 
 
