@@ -214,13 +214,7 @@ def batch_scopes(loaded: DataFrame, layout: str) -> DataFrame:
         *[F.array_sort(F.collect_set(k)).alias(s) for k, s in zip(spec["keys"], spec["sets"])])
 
 
-def load_layout(grid: DataFrame, layout: str) -> DataFrame:
-    """Apply every sheet of ``layout`` in (file, sheet) order to an empty
-    table: a line survives unless a later sheet's scope covers it.
-
-    Equivalent to deleting each sheet's scope and appending its lines in
-    turn, computed in one anti-join against all later scopes.
-    """
+def _loaded_and_survivors(grid: DataFrame, layout: str):
     spec = LAYOUTS[layout]
     loaded = typed_lines(sheet_lines(grid), layout).where(F.col("reason").isNull()).drop("reason")
     scopes = (batch_scopes(loaded, layout).drop("rows")
@@ -228,8 +222,18 @@ def load_layout(grid: DataFrame, layout: str) -> DataFrame:
     rows, exploded, cond = scope_match(loaded, scopes, spec["keys"], spec["sets"], "date")
     later = (exploded["s_file"] > rows["file"]) | (
         (exploded["s_file"] == rows["file"]) & (exploded["s_sheet"] > rows["sheet"]))
-    survivors = rows.join(exploded, cond & later, "left_anti")
-    return survivors.select(*[name for _, name in spec["headers"]])
+    return loaded, rows.join(exploded, cond & later, "left_anti")
+
+
+def load_layout(grid: DataFrame, layout: str) -> DataFrame:
+    """Apply every sheet of ``layout`` in (file, sheet) order to an empty
+    table: a line survives unless a later sheet's scope covers it.
+
+    Equivalent to deleting each sheet's scope and appending its lines in
+    turn, computed in one anti-join against all later scopes.
+    """
+    _, survivors = _loaded_and_survivors(grid, layout)
+    return survivors.select(*[name for _, name in LAYOUTS[layout]["headers"]])
 
 
 def sheet_load_call_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -240,6 +244,22 @@ def sheet_load_timesheets(spark: SparkSession, root: str) -> DataFrame:
     return load_layout(read_grid(spark, root), "timesheet")
 
 
+def sheet_replacement_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per accepted sheet: lines it loaded, how many are still in the loaded
+    table and how many later deliveries replaced, to audit re-deliveries."""
+    grid = read_grid(spark, root)
+    parts = []
+    for layout in LAYOUTS:
+        loaded, survivors = _loaded_and_survivors(grid, layout)
+        counts = (loaded.groupBy("file", "sheet").agg(F.count(F.lit(1)).alias("loaded"))
+                  .join(survivors.groupBy("file", "sheet").agg(F.count(F.lit(1)).alias("kept")),
+                        ["file", "sheet"], "left"))
+        parts.append(counts.select("file", "sheet", F.lit(layout).alias("layout"), "loaded",
+                                   F.coalesce(F.col("kept"), F.lit(0)).alias("kept")))
+    out = parts[0].unionByName(parts[1])
+    return out.withColumn("replaced", F.col("loaded") - F.col("kept"))
+
+
 def sheet_rejects_from(grid: DataFrame) -> DataFrame:
     headers = classify_layouts(sheet_headers_from(grid))
     bad_header = headers.where(F.col("layout") == "rejected").select(
@@ -386,9 +406,28 @@ WHERE NOT EXISTS (SELECT 1 FROM s WHERE (s.file > x.file OR (s.file = x.file AND
 """
 
 
+def _audit_sql(layout: str) -> str:
+    spec = LAYOUTS[layout]
+    sets = ", ".join(f"list_sort(list_distinct(list({k}))) AS {s}" for k, s in zip(spec["keys"], spec["sets"]))
+    covered = " AND ".join(f"list_contains(s.{s}, x.{k})" for k, s in zip(spec["keys"], spec["sets"]))
+    return f"""
+  SELECT file, sheet, '{layout}' AS layout, COUNT(*) AS loaded,
+    COUNT(*) FILTER (WHERE NOT covered) AS kept, COUNT(*) FILTER (WHERE covered) AS replaced
+  FROM (WITH x AS (SELECT * FROM ({_typed_sql(layout)}) WHERE reason IS NULL),
+        s AS (SELECT file, sheet, min(date) AS min_date, max(date) AS max_date, {sets}
+              FROM x GROUP BY ALL)
+        SELECT x.file, x.sheet, EXISTS (SELECT 1 FROM s
+          WHERE (s.file > x.file OR (s.file = x.file AND s.sheet > x.sheet))
+            AND x.date BETWEEN s.min_date AND s.max_date AND {covered}) AS covered
+        FROM x) q
+  GROUP BY ALL"""
+
+
 SHEET_LOAD_CALL_STATS_SQL = _load_sql("call_stats")
 SHEET_LOAD_TIMESHEETS_SQL = _load_sql("timesheet")
 
+SHEET_REPLACEMENT_AUDIT_SQL = _audit_sql("call_stats") + "\nUNION ALL\n" + _audit_sql("timesheet")
+
 SHEET_REJECTS_SQL = f"""
 SELECT file, sheet, CAST(NULL AS INTEGER) AS row_no, 'bad_header' AS reason
 FROM ({_LAYOUTS_SQL}) WHERE layout = 'rejected'

@@ -239,6 +239,22 @@ def ticket_backlog_daily(spark: SparkSession, root: str, first: dt.date = PERIOD
                        F.coalesce(F.col("created_tickets"), F.lit(0)).alias("created_tickets"))
 
 
+def ticket_status_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Time tickets spend in each status, from consecutive polls: a snapshot's
+    status holds until the key's next snapshot (the latest has no end yet)."""
+    snaps = (read_table(spark, root, "issue_snapshots")
+             .select("key", "fetched_at", F.col("fields.status.name").alias("status"))
+             .dropDuplicates(["key", "fetched_at"]))
+    w = Window.partitionBy("key").orderBy("fetched_at")
+    spans = (snaps.withColumn("nxt", F.lead("fetched_at").over(w))
+             .where(F.col("nxt").isNotNull())
+             .withColumn("hours", F.timestamp_diff("MICROSECOND", F.col("fetched_at"), F.col("nxt"))
+                         / F.lit(3_600_000_000.0)))
+    return spans.groupBy("status").agg(
+        F.countDistinct("key").alias("tickets"), F.count(F.lit(1)).alias("spans"),
+        F.sum("hours").alias("total_hours"), F.avg("hours").alias("avg_hours"))
+
+
 def ticket_resolution_times(spark: SparkSession, root: str) -> DataFrame:
     latest = latest_snapshots(read_table(spark, root, "issue_snapshots"))
     recs = latest.select(F.col("fields.issuetype.name").alias("issuetype"),
@@ -298,6 +314,15 @@ SELECT issuetype, CAST(date_trunc('month', created) AS DATE) AS month, COUNT(*)
 FROM r WHERE created IS NOT NULL AND resolved IS NOT NULL GROUP BY ALL
 """
 
+TICKET_STATUS_DURATIONS_SQL = """
+WITH s AS (SELECT DISTINCT key, fetched_at, fields.status.name AS status FROM issue_snapshots),
+p AS (SELECT key, status, (epoch_us(LEAD(fetched_at) OVER (PARTITION BY key ORDER BY fetched_at))
+        - epoch_us(fetched_at)) / 3600000000.0 AS hours FROM s)
+SELECT status, COUNT(DISTINCT key) AS tickets, COUNT(*) AS spans, SUM(hours) AS total_hours,
+  AVG(hours) AS avg_hours
+FROM p WHERE hours IS NOT NULL GROUP BY ALL
+"""
+
 TICKET_BACKLOG_DAILY_SQL = """
 WITH s AS (SELECT DISTINCT key, fetched_at, fields.status.name AS status FROM issue_snapshots),
 days AS (SELECT CAST(UNNEST(generate_series(DATE '2026-01-01', DATE '2026-03-31', INTERVAL 1 DAY)) AS DATE) AS d),

@@ -256,6 +256,21 @@ def handle_time_quantiles(spark: SparkSession, root: str, accuracy: int = 100000
     return agg.select("skill_id", "rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
+def interval_arrival_profile(spark: SparkSession, root: str,
+                             zone: str = W.DEFAULT_ZONE) -> DataFrame:
+    """Arrival pattern per skill, weekday and local half hour: how many days
+    were observed and the mean and peak offered calls per day, the usual
+    starting point of an interval forecast."""
+    star = _Star(spark, root, zone)
+    cells = (_whole_period_queue_facts(star).join(W.queue_links(star.queue_skills), "queue_id")
+             .groupBy("skill_id", F.col("local_date").alias("date"),
+                      F.col("local_interval_name").alias("interval"))
+             .agg(F.sum(W.offered_expr()).alias("offered")))
+    return (cells.groupBy("skill_id", F.date_format("date", "EEEE").alias("weekday"), "interval")
+            .agg(F.count(F.lit(1)).alias("days"), F.avg("offered").alias("avg_offered"),
+                 F.max("offered").cast("bigint").alias("max_offered")))
+
+
 VALIDATION_REASONS = ("unbridged", "unknown_queue", "missing_counter", "inconsistent")
 
 
@@ -488,6 +503,18 @@ FROM staff_schedule JOIN b USING (date_id, interval_id)
 WHERE scenario_id = 3 GROUP BY ALL
 """
 
+INTERVAL_ARRIVAL_PROFILE_SQL = f"""
+WITH b AS ({_ZONE_BRIDGE}),
+c AS (SELECT l.skill_id, b.local_date AS date, b.local_interval_name AS interval,
+        SUM(offered_calls + overflow_in_calls) AS offered
+      FROM queue_stats JOIN b USING (date_id, interval_id)
+      JOIN (SELECT queue_id, skill_id FROM queue_skills WHERE queue_id IS NOT NULL) l USING (queue_id)
+      GROUP BY ALL)
+SELECT skill_id, dayname(date) AS weekday, interval, COUNT(*) AS days,
+  AVG(offered) AS avg_offered, CAST(MAX(offered) AS BIGINT) AS max_offered
+FROM c GROUP BY ALL
+"""
+
 QUEUE_STATS_VALIDATION_SQL = f"""
 WITH b AS (SELECT DISTINCT date_id, interval_id FROM ({_ZONE_BRIDGE})),
 q AS (SELECT DISTINCT queue_id FROM queue_skills WHERE queue_id IS NOT NULL),
