@@ -26,7 +26,8 @@ from switchyard.fs import path_exists
 from switchyard.functions.timefn import instant_of
 from switchyard.operators import workforce as W
 from switchyard.operators.handlers import apply_handlers
-from switchyard.operators.tables import outbox_write, publish_version, read_current, upsert_by_key
+from switchyard.operators.tables import (committed_versions, outbox_write, publish_version,
+                                         read_current, upsert_by_key, version_path)
 from switchyard.plans import mail as mailjobs
 from switchyard.plans.chat import classify_commands
 from switchyard.plans.runs import alerts_from
@@ -309,17 +310,50 @@ def _make_sync(closed):
     return sync_key
 
 
+def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame | None:
+    """The current ticket archive: the latest compacted version plus every
+    later update batch, newest row per ticket."""
+    return _archive_as_of(spark, archive_dir, None)
+
+
+def _archive_as_of(spark: SparkSession, archive_dir: str, through: int | None):
+    cols = [*RECORD_COLUMNS, "changes"]
+    versions = [v for v in committed_versions(spark, f"{archive_dir}/compacted")
+                if through is None or v < through]
+    parts = []
+    after = -1
+    if versions:
+        after = versions[-1]
+        parts.append(spark.read.parquet(version_path(f"{archive_dir}/compacted", after))
+                     .select(*cols, F.lit(after).cast("long").alias("batch_id")))
+    updates = read_batches(spark, f"{archive_dir}/updates", cols)
+    if updates is not None:
+        keep = F.col("batch_id") > after
+        if through is not None:
+            keep = keep & (F.col("batch_id") <= through)
+        parts.append(updates.where(keep))
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = rows.groupBy("id").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
+    return latest.select(*[F.col(f"r.{c}").alias(c) for c in cols])
+
+
 def start_ticket_sync(spark: SparkSession, root: str, archive_dir: str, outbox_dir: str,
                       checkpoint: str, closed=CLOSED, max_files: int | None = None,
-                      trigger: dict | None = None, cc: str | None = None):
+                      trigger: dict | None = None, cc: str | None = None,
+                      compact_every: int = 20):
     """Keep the ticket archive current as snapshots land.
 
     The archived record of each ticket is state (``applyInPandasWithState``,
     one small group per ticket per batch).  A snapshot replaces it when the
     archived status is open and the resolution date or digest changed; older
-    snapshots than the last one applied are ignored.  After each batch the
-    touched records are upserted into a new archive version and each
-    replacement becomes a change mail keyed by its content.
+    snapshots than the last one applied are ignored.  Each micro-batch
+    appends the touched tickets' records to an update log (a folder per
+    batch id, so a replay rewrites its own folder) and every replacement
+    becomes a change mail keyed by its content.  Every ``compact_every``
+    batches the log is folded into a new whole version of the archive, so a
+    batch costs what it touches, not the size of the archive.
     """
     snaps = stream_table(spark, root, "issue_snapshots", max_files)
     recs = snaps.select(*record_columns(), "fetched_at",
@@ -329,14 +363,15 @@ def start_ticket_sync(spark: SparkSession, root: str, archive_dir: str, outbox_d
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        rows = batch.where(F.col("kind") == "archive").select(*RECORD_COLUMNS, "changes")
-        prev = read_current(spark, archive_dir, before=batch_id)
-        table = rows if prev is None else upsert_by_key(prev, rows, "id")
-        publish_version(table, archive_dir, version=batch_id)
+        write_batch(batch.where(F.col("kind") == "archive").select(*RECORD_COLUMNS, "changes"),
+                    f"{archive_dir}/updates", batch_id)
         notices = batch.where(F.col("kind") == "notice")
         mails = change_mail_from(notices, **({"cc": cc} if cc else {}))
         outbox_write(mails.select(F.lit("mail").alias("channel"), "recipient", "cc", "subject",
                                   "body", "attachments"), outbox_dir)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            publish_version(_archive_as_of(spark, archive_dir, batch_id),
+                            f"{archive_dir}/compacted", version=batch_id)
         batch.unpersist()
 
     return _start(synced.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
@@ -345,7 +380,7 @@ def start_ticket_sync(spark: SparkSession, root: str, archive_dir: str, outbox_d
 def stream_ticket_sync(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "stream_ticket_sync")
     _drain(start_ticket_sync(spark, root, f"{run}/archive", f"{run}/outbox", f"{run}/checkpoint"))
-    return read_current(spark, f"{run}/archive").select(*RECORD_COLUMNS, "changes")
+    return read_archive(spark, f"{run}/archive")
 
 
 # Command queue -------------------------------------------------------------

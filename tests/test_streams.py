@@ -106,12 +106,13 @@ def test_queue_kpis_count_each_row_once(spark, src, tmp_root):
 def test_ticket_sync_equals_replay_when_polls_arrive_in_order(spark, src, tmp_root):
     land_dir, arch, ck = f"{tmp_root}/land", f"{tmp_root}/archive", f"{tmp_root}/ck"
     os.makedirs(land_dir)
+    args = (spark, land_dir, arch, f"{tmp_root}/outbox", ck)
     land(src, land_dir, "issue_snapshots", 0, 2, 4, sort_by="fetched_at")
-    J._drain(J.start_ticket_sync(spark, land_dir, arch, f"{tmp_root}/outbox", ck, max_files=1))
+    J._drain(J.start_ticket_sync(*args, max_files=1, compact_every=3))
     land(src, land_dir, "issue_snapshots", 2, 4, 4, sort_by="fetched_at")
-    J._drain(J.start_ticket_sync(spark, land_dir, arch, f"{tmp_root}/outbox", ck, max_files=1))
-    got = read_current(spark, arch)
-    same(got, tickets.ticket_archive_replay(spark, src))
+    J._drain(J.start_ticket_sync(*args, max_files=1, compact_every=3))
+    assert read_current(spark, f"{arch}/compacted") is not None
+    same(J.read_archive(spark, arch), tickets.ticket_archive_replay(spark, src))
 
 
 def test_commands_collapse_repeats_within_a_batch_only(spark, src, tmp_root):
