@@ -2,12 +2,16 @@
 
 Parquet tables have no transactional delete, so every replacement is a pure
 function (old rows minus the replaced slice, plus the batch) whose result is
-written to a new version folder.  A version counts once Spark's job commit
-has written its ``_SUCCESS`` marker, so readers never see half a table.
+written to a new version folder.  Nothing is ever deleted or overwritten:
+each write attempt goes to a fresh ``attempt=<id>`` folder, an attempt counts
+once Spark's job commit has written its ``_SUCCESS`` marker, and readers take
+the first committed attempt.  So readers never see half a table, and a
+replayed write of a version (or batch) that already committed is skipped.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,22 +21,57 @@ from switchyard.fs import list_children, path_exists
 from switchyard.functions.text import content_digest
 
 VERSION_PREFIX = "v="
+ATTEMPT_PREFIX = "attempt="
+
+
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first committed attempt folder under ``folder``, if any."""
+    attempts = sorted(name for name, is_dir in list_children(spark, folder)
+                      if is_dir and name.startswith(ATTEMPT_PREFIX))
+    for name in attempts:
+        path = f"{folder.rstrip('/')}/{name}"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            return path
+    return None
+
+
+def write_once(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` under ``folder`` unless an earlier attempt committed.
+
+    Returns the committed attempt's path.  A new attempt never touches
+    another attempt's files.
+    """
+    done = committed_attempt(df.sparkSession, folder)
+    if done is not None:
+        return done
+    path = f"{folder.rstrip('/')}/{ATTEMPT_PREFIX}{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def _version_numbers(spark: SparkSession, table_dir: str) -> list[int]:
+    return sorted(int(name[len(VERSION_PREFIX):]) for name, is_dir in list_children(spark, table_dir)
+                  if is_dir and name.startswith(VERSION_PREFIX))
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Version numbers under ``table_dir`` whose write has committed."""
-    versions = []
-    for name, is_dir in list_children(spark, table_dir):
-        if is_dir and name.startswith(VERSION_PREFIX):
-            if path_exists(spark, f"{table_dir.rstrip('/')}/{name}/_SUCCESS"):
-                versions.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(versions)
+    """Version numbers under ``table_dir`` with a committed attempt."""
+    return [v for v in _version_numbers(spark, table_dir)
+            if committed_attempt(spark, version_folder(table_dir, v)) is not None]
 
 
-def version_path(table_dir: str, version: int) -> str:
+def version_folder(table_dir: str, version: int) -> str:
     return f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{version:010d}"
 
 
+def version_path(spark: SparkSession, table_dir: str, version: int) -> str | None:
+    """Path of the committed data of one version."""
+    return committed_attempt(spark, version_folder(table_dir, version))
+
+
 def read_current(spark: SparkSession, table_dir: str, schema=None,
                  before: int | None = None) -> DataFrame | None:
     """The latest committed version of a versioned table (below ``before``
@@ -42,26 +81,22 @@ def read_current(spark: SparkSession, table_dir: str, schema=None,
     if not versions:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version_path(table_dir, versions[-1]))
+    return reader.parquet(version_path(spark, table_dir, versions[-1]))
 
 
 def publish_version(df: DataFrame, table_dir: str, version: int | None = None,
                     partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as the next version of ``table_dir`` and return its path.
+    """Write ``df`` as a version of ``table_dir`` and return its data path.
 
-    Passing an explicit ``version`` (for example a streaming batch id) makes a
-    replayed write land on the same folder, so replays are idempotent.
+    Without ``version`` the next number after every existing version folder
+    is used.  Passing a ``version`` (for example a streaming batch id) makes a
+    replayed publish find the committed version and leave it as it is.
     """
     spark = df.sparkSession
     if version is None:
-        versions = committed_versions(spark, table_dir)
-        version = (versions[-1] + 1) if versions else 0
-    path = version_path(table_dir, version)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+        numbers = _version_numbers(spark, table_dir)
+        version = (numbers[-1] + 1) if numbers else 0
+    return write_once(df, version_folder(table_dir, version), partition_by)
 
 
 def append_table(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> None:
@@ -140,11 +175,11 @@ def replace_scope(target: DataFrame, batch: DataFrame, key_cols: Sequence[str],
 
 def export_report(df: DataFrame, path: str, labels: dict[str, str] | None = None,
                   order_by: Sequence[Column] = ()) -> None:
-    """Write an ordered CSV report under display headers."""
+    """Write an ordered CSV report under display headers to a new ``path``."""
     out = df.orderBy(*order_by) if order_by else df
     if labels:
         out = out.select(*[F.col(c).alias(labels.get(c, c)) for c in df.columns])
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("errorifexists").option("header", True).csv(path)
 
 
 OUTBOX_CONTENT = ("channel", "recipient", "cc", "subject", "body", "attachments")

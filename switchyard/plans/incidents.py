@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.functions.timefn import as_date, iso_week_year, minutes_between, ntz_literal
-from switchyard.operators.tables import export_report
+from switchyard.operators.tables import export_report, write_once
 from switchyard.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2026, 3, 16)
@@ -141,9 +141,10 @@ def incident_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_incidents(spark: SparkSession, root: str, path: str) -> None:
-    """Write incidents failing a check, with their reasons, to ``path``."""
+    """Write incidents failing a check, with their reasons, to ``path``
+    (once: a committed earlier write is kept)."""
     checked = quality_reasons(read_table(spark, root, "incidents"))
-    checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(path)
+    write_once(checked.where(F.size("reasons") > 0), path)
 
 
 INCIDENT_REPORT_SQL = """

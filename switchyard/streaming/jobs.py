@@ -4,8 +4,8 @@ Every job reads its table as a file stream with the declared schema and
 keeps a checkpoint, so a restart resumes where it stopped.  Sinks are
 replay-safe: the file sink commits through its own log, and ``foreachBatch``
 sinks write each micro-batch to a folder (or table version) named by the
-batch id, so a replayed batch overwrites its own output instead of adding
-rows.  Outgoing messages are keyed by a content digest.
+batch id; a replayed batch finds that output committed and adds nothing.
+Outgoing messages are keyed by a content digest.
 
 Each ``start_*`` function returns the running ``StreamingQuery``; the
 matching ``stream_*`` function drains what has landed into a fresh folder
@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from switchyard.fs import path_exists
+from switchyard.fs import list_children
 from switchyard.functions.timefn import instant_of
 from switchyard.operators import workforce as W
 from switchyard.operators.handlers import apply_handlers
-from switchyard.operators.tables import (committed_versions, outbox_write, publish_version,
-                                         read_current, upsert_by_key, version_path)
+from switchyard.operators.tables import (committed_attempt, committed_versions, outbox_write,
+                                         publish_version, read_current, upsert_by_key,
+                                         version_path, write_once)
 from switchyard.plans import mail as mailjobs
 from switchyard.plans.chat import classify_commands
 from switchyard.plans.runs import alerts_from
@@ -45,15 +46,21 @@ def batch_path(folder: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to the folder of that batch id."""
-    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-        batch_path(folder, batch_id))
+    """Write one micro-batch's rows to the folder of that batch id, once."""
+    write_once(df.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_path(folder, batch_id))
 
 
 def read_batches(spark: SparkSession, folder: str, columns) -> DataFrame | None:
-    if not path_exists(spark, folder):
+    """Rows of every committed micro-batch under ``folder``."""
+    paths = []
+    for name, is_dir in list_children(spark, folder):
+        if is_dir and name.startswith(BATCH_DIR):
+            done = committed_attempt(spark, f"{folder.rstrip('/')}/{name}")
+            if done is not None:
+                paths.append(done)
+    if not paths:
         return None
-    return spark.read.parquet(folder).select(*columns, "batch_id")
+    return spark.read.parquet(*paths).select(*columns, "batch_id")
 
 
 def _start(df_writer, checkpoint: str, trigger: dict | None):
@@ -324,7 +331,7 @@ def _archive_as_of(spark: SparkSession, archive_dir: str, through: int | None):
     after = -1
     if versions:
         after = versions[-1]
-        parts.append(spark.read.parquet(version_path(f"{archive_dir}/compacted", after))
+        parts.append(spark.read.parquet(version_path(spark, f"{archive_dir}/compacted", after))
                      .select(*cols, F.lit(after).cast("long").alias("batch_id")))
     updates = read_batches(spark, f"{archive_dir}/updates", cols)
     if updates is not None:

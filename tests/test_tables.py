@@ -14,10 +14,14 @@ def test_versions_publish_whole_tables(spark, tmp_root):
     assert read_current(spark, table) is None
     publish_version(spark.range(3), table)
     publish_version(spark.range(5), table)
-    os.makedirs(f"{table}/v=0000000009")  # an uncommitted write: no _SUCCESS marker
+    os.makedirs(f"{table}/v=0000000009/attempt=x")  # an uncommitted write: no _SUCCESS marker
     assert committed_versions(spark, table) == [0, 1]
     assert read_current(spark, table).count() == 5
     assert read_current(spark, table, before=1).count() == 3
+    publish_version(spark.range(7), table, version=1)  # a replay of version 1 keeps it
+    assert read_current(spark, table).count() == 5
+    publish_version(spark.range(2), table)
+    assert committed_versions(spark, table) == [0, 1, 10]
 
 
 def _messages(spark, bodies):

@@ -3,7 +3,8 @@ and outbox appends, each run twice to show replays add nothing."""
 
 from pyspark.sql import functions as F
 
-from switchyard.operators.tables import committed_versions, read_current
+from switchyard.operators.tables import (committed_attempt, committed_versions, read_current,
+                                         version_path)
 from switchyard.plans import chat, incidents, mail, sheets, workforce
 from switchyard.sources.tables import read_table
 
@@ -11,8 +12,8 @@ from switchyard.sources.tables import read_table
 def test_queue_stats_split(spark, data_dir, tmp_root):
     root = f"{data_dir}/odd"
     workforce.split_queue_stats(spark, root, f"{tmp_root}/clean", f"{tmp_root}/bad")
-    clean = spark.read.parquet(f"{tmp_root}/clean")
-    bad = spark.read.parquet(f"{tmp_root}/bad")
+    clean = spark.read.parquet(committed_attempt(spark, f"{tmp_root}/clean"))
+    bad = spark.read.parquet(committed_attempt(spark, f"{tmp_root}/bad"))
     assert clean.count() + bad.count() == read_table(spark, root, "queue_stats").count()
     assert bad.where(F.size("reasons") == 0).count() == 0
 
@@ -20,7 +21,7 @@ def test_queue_stats_split(spark, data_dir, tmp_root):
 def test_incident_quarantine(spark, data_dir, tmp_root):
     root = f"{data_dir}/odd"
     incidents.quarantine_incidents(spark, root, f"{tmp_root}/q")
-    got = spark.read.parquet(f"{tmp_root}/q").select("id").distinct().count()
+    got = spark.read.parquet(committed_attempt(spark, f"{tmp_root}/q")).select("id").distinct().count()
     assert got == incidents.incident_quality(spark, root).select("id").distinct().count()
 
 
@@ -29,7 +30,7 @@ def test_sheet_reload_changes_nothing(spark, data_dir, tmp_root):
     for _ in range(2):
         sheets.publish_sheet_load(spark, root, f"{tmp_root}/calls", "call_stats", f"{tmp_root}/rej")
     assert committed_versions(spark, f"{tmp_root}/calls") == [0, 1]
-    v0 = spark.read.parquet(f"{tmp_root}/calls/v=0000000000")
+    v0 = spark.read.parquet(version_path(spark, f"{tmp_root}/calls", 0))
     v1 = read_current(spark, f"{tmp_root}/calls")
     assert v0.exceptAll(v1).count() == 0 and v1.exceptAll(v0).count() == 0
 
