@@ -185,20 +185,28 @@ def export_report(df: DataFrame, path: str, labels: dict[str, str] | None = None
 OUTBOX_CONTENT = ("channel", "recipient", "cc", "subject", "body", "attachments")
 
 
-def with_message_id(messages: DataFrame) -> DataFrame:
-    """Add a content-derived ``message_id`` and keep one row per content."""
+def with_message_id(messages: DataFrame, key_col: str | None = None) -> DataFrame:
+    """Add ``message_id`` and keep one row per id.
+
+    The id is a digest of the content, or, with ``key_col``, of the channel
+    and that source key (for example the mail a request came from), so a
+    message derived from the same source keeps its id.
+    """
     cols = [F.col(c) for c in OUTBOX_CONTENT]
-    return (messages.select(content_digest(*cols).alias("message_id"), *cols)
-            .dropDuplicates(["message_id"]))
+    if key_col is None:
+        mid = content_digest(*cols)
+    else:
+        mid = content_digest(F.col("channel"), F.col(key_col).cast("string"))
+    return messages.select(mid.alias("message_id"), *cols).dropDuplicates(["message_id"])
 
 
-def outbox_write(messages: DataFrame, outbox_path: str) -> None:
+def outbox_write(messages: DataFrame, outbox_path: str, key_col: str | None = None) -> None:
     """Append messages whose id the outbox lacks, partitioned by channel.
 
     Replaying the same messages appends nothing.
     """
     spark = messages.sparkSession
-    fresh = with_message_id(messages)
+    fresh = with_message_id(messages, key_col)
     if path_exists(spark, outbox_path):
         existing = spark.read.parquet(outbox_path).select("message_id")
         fresh = fresh.join(existing, "message_id", "left_anti")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.text import spell_digits
 from switchyard.operators.handlers import apply_handlers
-from switchyard.operators.tables import OUTBOX_CONTENT, with_message_id
+from switchyard.operators.tables import OUTBOX_CONTENT, outbox_write, with_message_id
 from switchyard.plans import chat, mail as mailjobs, runs, tickets
 from switchyard.sources.tables import read_table
 
@@ -112,6 +112,12 @@ def outbox_messages(spark: SparkSession, root: str) -> DataFrame:
     return with_message_id(out).select("message_id", *OUTBOX_CONTENT)
 
 
+def publish_outbox(spark: SparkSession, root: str, outbox_path: str) -> None:
+    """Append this cycle's outgoing messages whose id the outbox lacks,
+    partitioned by channel."""
+    outbox_write(outbox_messages(spark, root).drop("message_id"), outbox_path)
+
+
 def ticket_notifications(spark: SparkSession, root: str, cc: str = tickets.DEFAULT_CC,
                          signature: str = "", digit_words=DIGIT_WORDS) -> DataFrame:
     """Chat posts and mails for tracker events.

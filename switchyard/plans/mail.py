@@ -150,17 +150,21 @@ def thread_replies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_messages(requests: DataFrame) -> DataFrame:
+    """New-issue outbox rows, keyed by the mail they came from."""
     return requests.select(
         F.lit("new_issue").alias("channel"), F.lit(None).cast("string").alias("recipient"),
         F.lit(None).cast("string").alias("cc"), F.col("summary").alias("subject"),
-        F.col("description").alias("body"), F.array().cast("array<string>").alias("attachments"))
+        F.col("description").alias("body"), F.array().cast("array<string>").alias("attachments"),
+        F.col("mail_id").alias("source_key"))
 
 
 def comment_messages(replies: DataFrame) -> DataFrame:
+    """Issue-comment outbox rows, keyed by the mail they came from."""
     return replies.select(
         F.lit("issue_comment").alias("channel"), F.col("ticket_key").alias("recipient"),
         F.lit(None).cast("string").alias("cc"), F.lit(None).cast("string").alias("subject"),
-        "body", F.array().cast("array<string>").alias("attachments"))
+        "body", F.array().cast("array<string>").alias("attachments"),
+        F.col("mail_id").alias("source_key"))
 
 
 def publish_triage(outcomes: DataFrame, mail: DataFrame, outcome_path: str,
@@ -171,7 +175,8 @@ def publish_triage(outcomes: DataFrame, mail: DataFrame, outcome_path: str,
 
     publish_version(outcomes, outcome_path, version)
     outbox_write(request_messages(requests_from(outcomes, mail))
-                 .unionByName(comment_messages(replies_from(outcomes, mail))), outbox_path)
+                 .unionByName(comment_messages(replies_from(outcomes, mail))), outbox_path,
+                 key_col="source_key")
 
 
 def route_requests_from(mail: DataFrame, folder: str = DEFAULT_REPORT_FOLDER,

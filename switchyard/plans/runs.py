@@ -18,6 +18,7 @@ from switchyard.functions.arith import ratio_or_null
 from switchyard.functions.text import last_nonblank_line
 from switchyard.functions.timefn import micros_of_day, ntz_literal, seconds_of_day, slots_at_or_before
 from switchyard.operators.schedule import DEFAULT_RULES, calendar_gate, rules_frame
+from switchyard.operators.tables import outbox_write
 from switchyard.sources.tables import read_table
 
 PERIOD_START = dt.date(2026, 1, 1)
@@ -67,6 +68,17 @@ def run_alerts(spark: SparkSession, root: str) -> DataFrame:
     return alerts_from(read_table(spark, root, "run_log"))
 
 
+def publish_run_alerts(alerts: DataFrame, outbox_path: str) -> None:
+    """Append alerts to the outbox for the chat channel, keyed by content
+    (run time, task and text), so a replayed log adds none twice."""
+    messages = alerts.select(
+        F.lit("chat").alias("channel"), F.lit(None).cast("string").alias("recipient"),
+        F.lit(None).cast("string").alias("cc"), F.lit(None).cast("string").alias("subject"),
+        F.col("message").alias("body"), F.array().cast("array<string>").alias("attachments"),
+        F.concat_ws("|", F.col("ts").cast("string"), "task", "message").alias("source_key"))
+    outbox_write(messages, outbox_path, key_col="source_key")
+
+
 def due_tasks_from(runs: DataFrame, rules_df: DataFrame, first: dt.datetime,
                    last: dt.datetime, substring_days: bool = False) -> DataFrame:
     """Tasks due at each full-hour instant from ``first`` to ``last``.

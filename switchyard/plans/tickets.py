@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from switchyard.functions import text as TX
 from switchyard.functions.text import RELAY_ACCOUNT_PREFIX, render_record, strip_markup
 from switchyard.functions.timefn import iso_date_prefix
-from switchyard.operators.tables import upsert_by_key
+from switchyard.operators.tables import publish_version, read_current, upsert_by_key
 from switchyard.sources.tables import read_table
 
 CLOSED = ("Done", "Закрыто")
@@ -143,6 +143,37 @@ def apply_sync(archive: DataFrame, changes: DataFrame) -> DataFrame:
     return upsert_by_key(archive, changes.select(*RECORD_COLUMNS), "id")
 
 
+def archive_changes(archive: DataFrame, current: DataFrame,
+                    closed: Sequence[str] = CLOSED) -> DataFrame:
+    """Open archived tickets whose current record changed (resolution date or
+    digest), as refreshed records keeping the archived customer."""
+    pair = archive.alias("old").join(current.alias("cur"), "id", "inner")
+    changed = pair.where(is_open(F.col("old.status"), closed) & _changed("old", "cur"))
+    return changed.select(*[F.col("id") if c == "id" else
+                            F.col("old.customer").alias("customer") if c == "customer" else
+                            F.col(f"cur.{c}").alias(c) for c in RECORD_COLUMNS])
+
+
+def sync_archive(spark: SparkSession, root: str, archive_dir: str,
+                 closed: Sequence[str] = CLOSED) -> DataFrame:
+    """Bring the stored ticket archive up to the latest snapshots.
+
+    New tickets are inserted; changed open tickets are upserted by id; the
+    result is published as a new archive version.  Returns the changes
+    found, so a second run on the same snapshots returns none.
+    """
+    current = latest_snapshots(read_table(spark, root, "issue_snapshots")).select(*record_columns())
+    archive = read_current(spark, archive_dir)
+    if archive is None:
+        publish_version(current, archive_dir)
+        return current.where(F.lit(False))
+    archive = archive.select(*RECORD_COLUMNS)
+    changes = archive_changes(archive, current, closed)
+    new = current.join(archive.select("id"), "id", "left_anti")
+    publish_version(apply_sync(archive, changes).unionByName(new), archive_dir)
+    return changes
+
+
 def archive_replay_from(recs: DataFrame, closed: Sequence[str] = CLOSED) -> DataFrame:
     """Replay each key's snapshots in fetch order into an empty archive.
 

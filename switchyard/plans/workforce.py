@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.arith import ratio_or_null, safe_ratio
 from switchyard.operators import workforce as W
-from switchyard.operators.tables import replace_window, write_once
+from switchyard.operators.tables import publish_version, read_current, replace_window, write_once
 from switchyard.sources.tables import read_table
 
 
@@ -170,6 +170,19 @@ def workforce_mart_refresh(spark: SparkSession, root: str,
     return replace_window(target, batch, "mrf_target_id", "date", since=lo)
 
 
+def publish_mart(spark: SparkSession, root: str, mart_dir: str, as_of=W.DEFAULT_AS_OF,
+                 zone: str = W.DEFAULT_ZONE, skills: Sequence[int] = W.DEFAULT_SKILLS) -> str:
+    """Load the mart for ``as_of`` into the stored mart table: rows of the
+    batch's regions dated on or after its first date are replaced, and the
+    result is published whole as a new version partitioned by date."""
+    batch = workforce_mart(spark, root, as_of, zone, skills)
+    current = read_current(spark, mart_dir)
+    table = batch if current is None else replace_window(
+        current.select(*batch.columns), batch, "mrf_target_id", "date",
+        since=W.window_dates(as_of)[0])
+    return publish_version(table, mart_dir, partition_by=("date",))
+
+
 def _whole_period_queue_facts(star: _Star) -> DataFrame:
     return W.localize(star.queue_stats, star.zone)
 

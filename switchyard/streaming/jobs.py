@@ -219,7 +219,7 @@ def start_mail_triage(spark: SparkSession, root: str, outcome_dir: str, outbox_d
         write_batch(outcomes, outcome_dir, batch_id)
         messages = (mailjobs.request_messages(mailjobs.requests_from(outcomes, batch))
                     .unionByName(mailjobs.comment_messages(mailjobs.replies_from(outcomes, batch))))
-        outbox_write(messages, outbox_dir)
+        outbox_write(messages, outbox_dir, key_col="source_key")
         outcomes.unpersist()
         batch.unpersist()
 

@@ -1,6 +1,7 @@
 """Jobs that write tables: splits into clean and quarantine, versioned loads
 and outbox appends, each run twice to show replays add nothing."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from switchyard.operators.tables import (committed_attempt, committed_versions, read_current,
@@ -48,3 +49,55 @@ def test_triage_and_chat_publishing_is_replay_safe(spark, data_dir, tmp_root):
     assert read_current(spark, f"{tmp_root}/outcomes").count() == landed.count()
     queue = spark.read.parquet(f"{tmp_root}/queue")
     assert queue.count() == replies.where(F.col("kind") == "queued").count()
+
+
+def test_mart_publish_replaces_the_later_window(spark, data_dir, tmp_root):
+    import datetime as dt
+
+    from oracle import close, normalize
+
+    root = f"{data_dir}/sf0.01"
+    workforce.publish_mart(spark, root, f"{tmp_root}/mart", as_of=dt.date(2026, 3, 14))
+    workforce.publish_mart(spark, root, f"{tmp_root}/mart", as_of=dt.date(2026, 3, 16))
+    want = workforce.workforce_mart_refresh(spark, root)
+    got = read_current(spark, f"{tmp_root}/mart").select(*want.columns)
+    g, w = normalize(got.collect()), normalize(want.collect())
+    assert len(g) == len(w) and all(close(a, b) for a, b in zip(g, w))
+
+
+def test_second_archive_sync_finds_no_change(spark, data_dir, tmp_root):
+    from switchyard.plans import tickets
+
+    root = f"{data_dir}/odd"
+    first = tickets.sync_archive(spark, root, f"{tmp_root}/archive")
+    assert first.count() == 0
+    assert tickets.sync_archive(spark, root, f"{tmp_root}/archive").count() == 0
+
+
+def test_archive_sync_refreshes_changed_open_tickets(spark, data_dir, tmp_root):
+    from switchyard.plans import tickets
+    from switchyard.plans.tickets import RECORD_COLUMNS, ticket_sync
+    from switchyard.operators.tables import publish_version
+
+    root = f"{data_dir}/odd"
+    recs = tickets.snapshot_records(read_table(spark, root, "issue_snapshots"))
+    ranked = recs.withColumn("rn", F.row_number().over(
+        Window.partitionBy("id").orderBy(F.col("fetched_at").desc())))
+    older = ranked.where(F.col("rn") == 2).select(*RECORD_COLUMNS)
+    publish_version(older, f"{tmp_root}/archive")
+    changes = tickets.sync_archive(spark, root, f"{tmp_root}/archive")
+    assert sorted(r["id"] for r in changes.collect()) == \
+        sorted(r["id"] for r in ticket_sync(spark, root).collect())
+    assert tickets.sync_archive(spark, root, f"{tmp_root}/archive").count() == 0
+
+
+def test_alert_and_outbox_publishing(spark, data_dir, tmp_root):
+    from switchyard.plans import cycle, runs
+
+    root = f"{data_dir}/sf0.001"
+    for _ in range(2):
+        runs.publish_run_alerts(runs.run_alerts(spark, root), f"{tmp_root}/alerts")
+        cycle.publish_outbox(spark, root, f"{tmp_root}/box")
+    alerts = spark.read.parquet(f"{tmp_root}/alerts")
+    assert alerts.count() == runs.run_alerts(spark, root).distinct().count()
+    assert spark.read.parquet(f"{tmp_root}/box").count() == cycle.outbox_messages(spark, root).count()
