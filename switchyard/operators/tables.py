@@ -125,30 +125,33 @@ def upsert_by_key(target: DataFrame, changes: DataFrame, key: str | Sequence[str
             .unionByName(changes))
 
 
-def scope_days(scope: DataFrame, min_col: str = "min_date",
-               max_col: str = "max_date") -> DataFrame:
-    """One row per calendar day a scope's date range touches."""
+def scope_months(scope: DataFrame, min_col: str = "min_date",
+                 max_col: str = "max_date") -> DataFrame:
+    """One row per calendar month a scope's date range touches (months, not
+    days, so one far-off date in a batch adds a handful of rows)."""
+    first = F.trunc(F.to_date(F.col(min_col)), "month")
+    last = F.trunc(F.to_date(F.col(max_col)), "month")
     return scope.withColumn(
-        "scope_day", F.explode(F.sequence(F.to_date(F.col(min_col)), F.to_date(F.col(max_col)))))
+        "scope_month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
 
 
 def scope_match(rows: DataFrame, scopes: DataFrame, key_cols: Sequence[str],
                 set_cols: Sequence[str], date_col: str, extra: Column | None = None):
     """Join inputs for finding rows inside some scope: date within the scope's
     bounds and each key among the scope's values for it.  Returns the rows
-    (with a ``_day`` column), the exploded scopes and the join condition.
+    (with a ``_month`` column), the exploded scopes and the join condition.
 
     Scopes carry ``min_date``, ``max_date`` and one value array per key
-    (``set_cols``).  They are exploded by their first key and by day, so the
-    match is an equi-join on (first key, day) followed by exact checks; a row
-    only meets the scopes that name its first key on its day.
+    (``set_cols``).  They are exploded by their first key and by month, so
+    the match is an equi-join on (first key, month) followed by exact checks;
+    a row only meets the scopes that name its first key in its month.
     """
     k0, s0 = key_cols[0], set_cols[0]
-    exploded = (scope_days(scopes)
+    exploded = (scope_months(scopes)
                 .withColumn("_k0", F.explode(F.col(s0)))
                 .drop(s0))
-    r = rows.withColumn("_day", F.to_date(F.col(date_col)))
-    cond = [(r[k0] == exploded["_k0"]), (r["_day"] == exploded["scope_day"]),
+    r = rows.withColumn("_month", F.trunc(F.to_date(F.col(date_col)), "month"))
+    cond = [(r[k0] == exploded["_k0"]), (r["_month"] == exploded["scope_month"]),
             r[date_col].between(exploded["min_date"], exploded["max_date"])]
     for k, s in zip(key_cols[1:], set_cols[1:]):
         cond.append(F.array_contains(exploded[s], r[k]))
@@ -169,7 +172,7 @@ def replace_scope(target: DataFrame, batch: DataFrame, key_cols: Sequence[str],
     scope = batch.agg(F.min(date_col).alias("min_date"), F.max(date_col).alias("max_date"),
                       *[F.collect_set(k).alias(s) for k, s in zip(key_cols, set_cols)])
     r, exploded, cond = scope_match(target, scope, key_cols, set_cols, date_col)
-    kept = r.join(exploded, cond, "left_anti").drop("_day")
+    kept = r.join(exploded, cond, "left_anti").drop("_month")
     return kept.unionByName(batch)
 
 

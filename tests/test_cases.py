@@ -221,3 +221,13 @@ def test_report_window_ends_at_midnight(spark, tmp_root):
     assert [r["id"] for r in got] == [1, 3]
     assert got[0]["downtime"] == 240.0 and got[0]["colour"] == "FF9200"
     assert got[1]["duration"] is None
+
+
+def test_replace_scope_with_a_far_off_date(spark):
+    schema = "a string, b string, date timestamp_ntz, v int"
+    target = spark.createDataFrame([("A", "x", D(2030, 6, 1), 1), ("A", "x", D(2101, 1, 1), 2)],
+                                   schema)
+    batch = spark.createDataFrame([("A", "x", D(2026, 1, 1), 3), ("A", "x", D(2099, 12, 31), 4)],
+                                  schema)
+    got = sorted(r["v"] for r in replace_scope(target, batch, ["a", "b"], "date").collect())
+    assert got == [2, 3, 4]
