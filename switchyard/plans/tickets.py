@@ -331,6 +331,24 @@ WHERE o.status IS NOT NULL AND o.status NOT IN ('Done', 'Закрыто')
   AND (o.resolutiondate IS DISTINCT FROM c.resolutiondate OR o.comments IS DISTINCT FROM c.comments)
 """
 
+def _render_sql(cols) -> str:
+    parts = [f"'{c}: ' || COALESCE(replace(CAST({c} AS VARCHAR), '#S', ''), 'None') || chr(10)"
+             for c in cols]
+    return " || ".join(parts)
+
+
+TICKET_CHANGE_MAIL_SQL = f"""
+WITH s AS ({TICKET_SYNC_SQL}),
+a AS (SELECT key AS id, list_sort(list_distinct(list_filter(
+        list_transform(attachments, lambda x: x.filename),
+        lambda f: f IS NOT NULL AND list_contains(
+          list_transform(comments, lambda c: translate(c.body, '[]!^', '')), f)))) AS files
+      FROM {_LATEST_SQL})
+SELECT s.id, s.customer AS recipient, 'reports-archive@corp.example' AS cc, s.summary AS subject,
+  {_render_sql(RECORD_COLUMNS)} AS body, COALESCE(a.files, []) AS attachments
+FROM s LEFT JOIN a USING (id)
+"""
+
 REFERENCED_ATTACHMENTS_SQL = f"""
 SELECT DISTINCT key AS id, a.filename FROM (SELECT key, UNNEST(attachments) AS a, comments FROM {_LATEST_SQL})
 WHERE list_contains(list_transform(comments, lambda c: translate(c.body, '[]!^', '')), a.filename)
