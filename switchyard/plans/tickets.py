@@ -349,6 +349,27 @@ SELECT s.id, s.customer AS recipient, 'reports-archive@corp.example' AS cc, s.su
 FROM s LEFT JOIN a USING (id)
 """
 
+def _replay_sql() -> str:
+    fields = [c for c in RECORD_COLUMNS if c not in ("id", "customer")]
+    repl = ("(f.status IS NOT NULL AND f.status NOT IN ('Done', 'Закрыто') AND "
+            "(f.resolutiondate IS DISTINCT FROM n.resolutiondate "
+            "OR f.comments IS DISTINCT FROM n.comments))")
+    step = ", ".join(f"CASE WHEN {repl} THEN n.{c} ELSE f.{c} END" for c in fields)
+    return f"""
+WITH RECURSIVE r AS (SELECT {_RECORD_SQL}, fetched_at,
+        row_number() OVER (PARTITION BY key ORDER BY fetched_at) AS rn FROM {_DISTINCT_SQL}),
+f(id, rn, {", ".join(fields)}, customer, changes) AS (
+  SELECT id, rn, {", ".join(fields)}, customer, 0 FROM r WHERE rn = 1
+  UNION ALL
+  SELECT f.id, n.rn, {step}, f.customer, f.changes + CAST({repl} AS INTEGER)
+  FROM f JOIN r n ON n.id = f.id AND n.rn = f.rn + 1)
+SELECT {", ".join(RECORD_COLUMNS)}, CAST(changes AS INTEGER) AS changes FROM f
+QUALIFY rn = max(rn) OVER (PARTITION BY id)
+"""
+
+
+TICKET_ARCHIVE_REPLAY_SQL = _replay_sql()
+
 REFERENCED_ATTACHMENTS_SQL = f"""
 SELECT DISTINCT key AS id, a.filename FROM (SELECT key, UNNEST(attachments) AS a, comments FROM {_LATEST_SQL})
 WHERE list_contains(list_transform(comments, lambda c: translate(c.body, '[]!^', '')), a.filename)
