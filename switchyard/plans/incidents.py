@@ -160,6 +160,12 @@ WHERE event_start BETWEEN TIMESTAMP '2026-03-08 00:00:00' AND TIMESTAMP '2026-03
 ORDER BY event_start DESC, id
 """
 
+INCIDENT_REPORT_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", CAST(least(33, greatest(length('{c}'), "
+    f"COALESCE(max(length(COALESCE(CAST({c} AS VARCHAR), ''))), 0))) AS INTEGER) AS width "
+    f"FROM ({INCIDENT_REPORT_SQL.replace('ORDER BY event_start DESC, id', '')})"
+    for c in REPORT_COLUMNS)
+
 INCIDENT_WEEKLY_SUMMARY_SQL = """
 WITH r AS (SELECT *, (epoch_us(event_end) - epoch_us(event_start)) / 60000000.0 AS duration
            FROM incidents)
