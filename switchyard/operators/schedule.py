@@ -58,11 +58,23 @@ RULE_SCHEMA = T.StructType([
 ])
 
 
+def _rule_struct(r: Rule) -> Column:
+    return F.struct(
+        F.lit(r.task).alias("task"), F.lit(r.period).alias("period"),
+        F.array(*[F.lit(w) for w in r.weekdays]).cast("array<string>").alias("weekdays"),
+        F.array(*[F.lit(d) for d in r.days_of_month]).cast("array<int>").alias("days_of_month"),
+        F.lit(r.start_s).cast("int").alias("start_s"), F.lit(r.end_s).cast("int").alias("end_s"),
+        F.lit(r.step_s).cast("int").alias("step_s"))
+
+
 def rules_frame(spark: SparkSession, rules=DEFAULT_RULES) -> DataFrame:
-    """The rule parameters as a small table, with each rule's slot count."""
-    rows = [(r.task, r.period, list(r.weekdays), list(r.days_of_month),
-             r.start_s, r.end_s, r.step_s) for r in rules]
-    df = spark.createDataFrame(rows, RULE_SCHEMA)
+    """The rule parameters as a small table (literals, planned in the JVM),
+    with each rule's slot count."""
+    rules = list(rules)
+    if not rules:
+        df = spark.createDataFrame([], RULE_SCHEMA)
+    else:
+        df = spark.range(1).select(F.inline(F.array(*[_rule_struct(r) for r in rules])))
     return df.withColumn("n_slots", slot_count(F.col("start_s"), F.col("end_s"), F.col("step_s")))
 
 
