@@ -1,62 +1,49 @@
-"""Bot API poll responses: declared JSON schema and the unnesting scan."""
+"""Bot API poll responses: declared update fields and the unnesting scan."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from switchyard.functions.timefn import epoch_seconds_to_ntz
 
-_MESSAGE = T.StructType([
-    T.StructField("message_id", T.LongType()),
-    T.StructField("from", T.StructType([
-        T.StructField("id", T.LongType()),
-        T.StructField("is_bot", T.BooleanType()),
-        T.StructField("first_name", T.StringType())])),
-    T.StructField("chat", T.StructType([
-        T.StructField("id", T.LongType()),
-        T.StructField("type", T.StringType())])),
-    T.StructField("date", T.LongType()),
-    T.StructField("text", T.StringType()),
-])
-
-UPDATE = T.StructType([
-    T.StructField("update_id", T.LongType()),
-    T.StructField("message", _MESSAGE),
-    T.StructField("edited_message", _MESSAGE),
-])
+UPDATE_COLUMNS = ("update_id", "message_id", "user_id", "first_name", "chat_id", "sent_at", "text")
 
-POLL_RESPONSE = T.StructType([
-    T.StructField("ok", T.BooleanType()),
-    T.StructField("result", T.ArrayType(UPDATE)),
-])
 
-UPDATE_COLUMNS = ("update_id", "message_id", "user_id", "first_name", "chat_id", "sent_at", "text")
+# Declared fields of a text message update: (column, JSON path, type).
+UPDATE_FIELDS = (
+    ("update_id", "$.update_id", "bigint"),
+    ("message_id", "$.message.message_id", "bigint"),
+    ("user_id", "$.message.from.id", "bigint"),
+    ("first_name", "$.message.from.first_name", "string"),
+    ("chat_id", "$.message.chat.id", "bigint"),
+    ("date", "$.message.date", "bigint"),
+    ("text", "$.message.text", "string"),
+)
 
 
 def chat_update_scan(polls: DataFrame) -> DataFrame:
     """One row per text message update of every well-formed, successful poll.
 
-    A response that is not valid JSON is skipped (``try_parse_json`` is NULL
-    for it), as is one whose ``ok`` is not true; parsing uses the declared
-    schema.  Updates repeated across polls are not merged here.
+    Each response is parsed once (``try_parse_json``: NULL for text that is
+    not valid JSON, so a truncated response is skipped); ``ok`` must be the
+    JSON value true; fields are read with the declared types above, and an
+    update counts only when its ``message`` holds a JSON string ``text``
+    (edited messages and non-text messages are skipped).  Updates repeated
+    across polls are not merged here.
     """
-    parsed = polls.select(
-        "poll_id", F.try_parse_json("response").isNotNull().alias("valid"),
-        F.from_json("response", POLL_RESPONSE).alias("r"))
-    good = parsed.where(F.col("valid") & F.coalesce(F.col("r.ok"), F.lit(False)))
-    updates = good.select("poll_id", F.explode("r.result").alias("u"))
-    msg = F.col("u.message")
-    return (updates.where(msg.isNotNull() & msg["text"].isNotNull())
-            .select("poll_id",
-                    F.col("u.update_id").alias("update_id"),
-                    msg["message_id"].alias("message_id"),
-                    msg["from"]["id"].alias("user_id"),
-                    msg["from"]["first_name"].alias("first_name"),
-                    msg["chat"]["id"].alias("chat_id"),
-                    epoch_seconds_to_ntz(msg["date"]).alias("sent_at"),
-                    msg["text"].alias("text")))
+    parsed = polls.select("poll_id", F.try_parse_json("response").alias("v"))
+    ok = F.try_variant_get("v", "$.ok", "variant")
+    good = parsed.where((F.schema_of_variant(ok) == "BOOLEAN")
+                        & F.coalesce(F.try_variant_get("v", "$.ok", "boolean"), F.lit(False)))
+    updates = good.select("poll_id", F.explode(
+        F.try_variant_get("v", "$.result", "array<variant>")).alias("u"))
+    text = F.try_variant_get("u", "$.message.text", "variant")
+    fields = {name: F.try_variant_get("u", path, dtype) for name, path, dtype in UPDATE_FIELDS}
+    return (updates.where(F.coalesce(F.schema_of_variant(text) == "STRING", F.lit(False)))
+            .select("poll_id", *[fields[c].alias(c) for c in UPDATE_COLUMNS if c != "sent_at"],
+                    epoch_seconds_to_ntz(fields["date"]).alias("sent_at"))
+            .select("poll_id", *UPDATE_COLUMNS))
 
 
 def distinct_updates(updates: DataFrame) -> DataFrame:

@@ -231,3 +231,20 @@ def test_replace_scope_with_a_far_off_date(spark):
                                   schema)
     got = sorted(r["v"] for r in replace_scope(target, batch, ["a", "b"], "date").collect())
     assert got == [2, 3, 4]
+
+
+def test_chat_scan_skips_bad_responses_and_non_text(spark):
+    from switchyard.sources.chat import chat_update_scan
+
+    # Made-up bot responses: one good message, one numeric text, an edited
+    # message, a string "true", a truncated body and a failed call.
+    msg = '{"update_id": %d, "message": {"message_id": 1, "from": {"id": 5, "first_name": "A"}, ' \
+          '"chat": {"id": 9}, "date": 0, "text": %s}}'
+    polls = spark.createDataFrame([
+        (1, D(2026, 1, 1), '{"ok": true, "result": [%s, %s, {"update_id": 3, "edited_message": '
+                           '{"text": "x"}}]}' % (msg % (1, '"hi"'), msg % (2, "12"))),
+        (2, D(2026, 1, 1), '{"ok": "true", "result": [%s]}' % (msg % (4, '"s"'))),
+        (3, D(2026, 1, 1), '{"ok": true, "result": [%s' % (msg % (5, '"t"'))),
+        (4, D(2026, 1, 1), '{"ok": false, "error_code": 502}')], SCHEMAS["chat_polls"])
+    rows = chat_update_scan(polls).collect()
+    assert [(r["update_id"], r["text"], r["sent_at"]) for r in rows] == [(1, "hi", D(1970, 1, 1))]
