@@ -259,42 +259,72 @@ def sheet_replacement_audit(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("replaced", F.col("loaded") - F.col("kept"))
 
 
+def _header_of(layout: str, name: str) -> str:
+    return next(h for h, n in LAYOUTS[layout]["headers"] if n == name)
+
+
+def _reason_for(layout: str) -> Column:
+    """Reject reason of a line of ``layout``: a NULL key, else a bad date."""
+    null_key = F.lit(False)
+    for k in LAYOUTS[layout]["keys"]:
+        null_key = null_key | cell(_header_of(layout, k)).isNull()
+    return (F.when(null_key, F.lit("null_key"))
+            .when(parse_sheet_date(cell(DATE_HEADER)).isNull(), F.lit("bad_date")))
+
+
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Lines of accepted sheets that pass the NULL-date (and, for timesheets,
+    NULL-project) filters, with their reject reason, both layouts in one pass."""
+    is_ts = F.col("layout") == "timesheet"
+    kept = lines.where(F.col("layout").isin(list(LAYOUTS)) & cell(DATE_HEADER).isNotNull()
+                       & (~is_ts | cell(PROJECT_HEADER).isNotNull()))
+    reason = F.when(is_ts, _reason_for("timesheet")).otherwise(_reason_for("call_stats"))
+    return kept.withColumn("reason", reason)
+
+
 def sheet_rejects_from(grid: DataFrame) -> DataFrame:
     headers = classify_layouts(sheet_headers_from(grid))
     bad_header = headers.where(F.col("layout") == "rejected").select(
         "file", "sheet", F.lit(None).cast("int").alias("row_no"), F.lit("bad_header").alias("reason"))
-    lines = sheet_lines(grid)
-    bad_lines = [typed_lines(lines, layout).where(F.col("reason").isNotNull())
-                 .select("file", "sheet", "row_no", "reason") for layout in LAYOUTS]
-    out = bad_header
-    for part in bad_lines:
-        out = out.unionByName(part)
-    return out
+    bad_lines = (checked_lines(sheet_lines(grid)).where(F.col("reason").isNotNull())
+                 .select("file", "sheet", "row_no", "reason"))
+    return bad_header.unionByName(bad_lines)
 
 
 def sheet_rejects(spark: SparkSession, root: str) -> DataFrame:
     return sheet_rejects_from(read_grid(spark, root))
 
 
+_SET_HEADERS = {"sites": ("Площадка", None), "regions": ("МРФ", "call_stats"),
+                "services": ("Служба", "call_stats"),
+                "service_groups": ("Служба_групп", "call_stats"),
+                "projects": ("Проект", "timesheet"),
+                "categories": ("Категория персонала", "timesheet")}
+
+
 def sheet_batch_scope(spark: SparkSession, root: str) -> DataFrame:
     """Scope of every accepted sheet; a sheet with no loadable line has
-    ``rows`` 0 and NULL bounds and arrays."""
+    ``rows`` 0 and NULL bounds and arrays.  Both layouts in one pass."""
     grid = read_grid(spark, root)
     accepted = classify_layouts(sheet_headers_from(grid)).where(F.col("layout") != "rejected")
-    lines = sheet_lines(grid)
-    parts = []
-    for layout in LAYOUTS:
-        loaded = typed_lines(lines, layout).where(F.col("reason").isNull())
-        scope = batch_scopes(loaded, layout)
-        for s in SCOPE_SETS:
-            if s not in scope.columns:
-                scope = scope.withColumn(s, F.lit(None).cast("array<string>"))
-        parts.append(scope.select("file", "sheet", "rows", "min_date", "max_date", *SCOPE_SETS))
-    scopes = parts[0].unionByName(parts[1])
+    loaded = (checked_lines(sheet_lines(grid)).where(F.col("reason").isNull())
+              .select("file", "sheet", parse_sheet_date(cell(DATE_HEADER)).alias("date"),
+                      *[cell(h).alias(name) for name, (h, _) in _SET_HEADERS.items()]))
+    scopes = loaded.groupBy("file", "sheet").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("date").alias("min_date"),
+        F.max("date").alias("max_date"),
+        *[F.array_sort(F.collect_set(name)).alias(name) for name in _SET_HEADERS])
     out = accepted.select("file", "sheet", "layout").join(scopes, ["file", "sheet"], "left")
+    def scoped(name, only):
+        present = F.col("rows").isNotNull()
+        if only is not None:
+            present = present & (F.col("layout") == only)
+        return F.when(present, F.col(name)).alias(name)
+
+    sets = [scoped(name, only) for name, (_, only) in _SET_HEADERS.items()]
     return out.select("file", "sheet", "layout",
                       F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-                      "min_date", "max_date", *SCOPE_SETS)
+                      "min_date", "max_date", *sets)
 
 
 def site_daily_service(spark: SparkSession, root: str) -> DataFrame:
