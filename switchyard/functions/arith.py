@@ -24,15 +24,20 @@ def sum_when_all(*cols: Column) -> Column:
     return out
 
 
-def contains_any(text: Column, fragments) -> Column:
+def contains_any(text: Column, fragments, exact_domain: bool = False) -> Column:
     """True when ``text`` contains any fragment (case-sensitive).
 
     An empty fragment list admits nothing; a NULL text is never admitted.
+    With ``exact_domain`` a fragment such as ``@corp.example`` must end the
+    address (case-insensitively), so look-alike domains are refused.
     """
     fragments = list(fragments)
     if not fragments:
         return F.lit(False)
     cond = F.lit(False)
     for frag in fragments:
-        cond = cond | text.contains(frag)
+        if exact_domain:
+            cond = cond | F.lower(text).endswith(frag.lower())
+        else:
+            cond = cond | text.contains(frag)
     return F.coalesce(cond, F.lit(False))

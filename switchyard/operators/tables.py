@@ -164,12 +164,17 @@ def scope_match(rows: DataFrame, scopes: DataFrame, key_cols: Sequence[str],
 
 
 def replace_scope(target: DataFrame, batch: DataFrame, key_cols: Sequence[str],
-                  date_col: str) -> DataFrame:
+                  date_col: str, first_day_only: bool = False) -> DataFrame:
     """Delete target rows dated within the batch's date bounds whose keys each
     occur among the batch's values for that key (a product of value sets, not
-    tuples), then append the batch."""
+    tuples), then append the batch.
+
+    ``first_day_only`` reproduces the legacy delete whose upper bound was the
+    batch's first date, so reloading a multi-day batch duplicates later days.
+    """
     set_cols = [f"_set_{k}" for k in key_cols]
-    scope = batch.agg(F.min(date_col).alias("min_date"), F.max(date_col).alias("max_date"),
+    upper = F.min(date_col) if first_day_only else F.max(date_col)
+    scope = batch.agg(F.min(date_col).alias("min_date"), upper.alias("max_date"),
                       *[F.collect_set(k).alias(s) for k, s in zip(key_cols, set_cols)])
     r, exploded, cond = scope_match(target, scope, key_cols, set_cols, date_col)
     kept = r.join(exploded, cond, "left_anti").drop("_month")

@@ -200,8 +200,13 @@ def calendar_spine_from(bridge: DataFrame, queue_skills: DataFrame, as_of,
             .select("date", "interval", F.explode("s").alias("skill_name")))
 
 
-def mart_columns(k: str = "k", f: str = "f", p: str = "p", a: str = "a") -> list[Column]:
-    """The 23 mart columns from the aligned measure sets."""
+def mart_columns(k: str = "k", f: str = "f", p: str = "p", a: str = "a",
+                 swap_acw: bool = False) -> list[Column]:
+    """The 23 mart columns from the aligned measure sets.
+
+    ``swap_acw`` puts the after-call values under the names that describe
+    them (actual total as ``fact_talk_time_acw_s``, forecast per call as
+    ``forecasted_talk_time_acw_s``)."""
     def c(alias, name):
         return F.col(f"{alias}.{name}")
     answered = c(k, "answered")
@@ -221,8 +226,10 @@ def mart_columns(k: str = "k", f: str = "f", p: str = "p", a: str = "a") -> list
         # The after-call columns keep the published mart's naming: the actual
         # total sits under the forecast name and the forecast per-call value
         # under the actual name.
-        c(k, "after_call_work_s").alias("forecasted_talk_time_acw_s"),
-        c(f, "after_call_per_call_s").alias("fact_talk_time_acw_s"),
+        *( [c(f, "after_call_per_call_s").alias("forecasted_talk_time_acw_s"),
+            c(k, "after_call_work_s").alias("fact_talk_time_acw_s")] if swap_acw else
+           [c(k, "after_call_work_s").alias("forecasted_talk_time_acw_s"),
+            c(f, "after_call_per_call_s").alias("fact_talk_time_acw_s")]),
         c(p, "forecast").alias("forecasted_resources_rm"),
         c(p, "forecast").alias("forecasted_resources_absents"),
         c(p, "forecast_incl_shrinkage").alias("forecasted_resources_rm_incl_shrinkage"),

@@ -61,12 +61,17 @@ def with_outage_minutes(incidents: DataFrame) -> DataFrame:
             .withColumn("downtime", F.col("duration") * F.col("staff")))
 
 
-def report_rows(incidents: DataFrame, as_of) -> DataFrame:
-    """Incidents started from (as_of - 8) 00:00 to (as_of - 1) 00:00 inclusive."""
+def report_rows(incidents: DataFrame, as_of, whole_end_day: bool = False) -> DataFrame:
+    """Incidents started from (as_of - 8) 00:00 to (as_of - 1) 00:00 inclusive,
+    so the last day counts only at midnight; ``whole_end_day`` keeps all of
+    that day instead."""
     day = as_date(as_of)
     start = ntz_literal(day - dt.timedelta(days=8))
-    end = ntz_literal(day - dt.timedelta(days=1))
-    kept = with_outage_minutes(incidents.where(F.col("event_start").between(start, end)))
+    if whole_end_day:
+        window = (F.col("event_start") >= start) & (F.col("event_start") < ntz_literal(day))
+    else:
+        window = F.col("event_start").between(start, ntz_literal(day - dt.timedelta(days=1)))
+    kept = with_outage_minutes(incidents.where(window))
     return kept.select(
         F.to_date("event_start").alias("date"),
         F.weekofyear("event_start").alias("week"),
@@ -80,9 +85,11 @@ def report_order() -> tuple:
     return F.col("event_start").desc(), F.col("id").asc()
 
 
-def incident_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def incident_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+                    whole_end_day: bool = False) -> DataFrame:
     """Weekly outage report, newest first."""
-    return report_rows(read_table(spark, root, "incidents"), as_of).orderBy(*report_order())
+    return (report_rows(read_table(spark, root, "incidents"), as_of, whole_end_day)
+            .orderBy(*report_order()))
 
 
 def export_incident_report(spark: SparkSession, root: str, path: str,

@@ -86,7 +86,7 @@ def thread_targets(snapshots: DataFrame, closed: Sequence[str] = THREAD_CLOSED)
 def triage_from(mail: DataFrame, lexicon: DataFrame, snapshots: DataFrame,
                 allow: Sequence[str] = DEFAULT_ALLOW, mailbox: str = DEFAULT_MAILBOX,
                 ignored: Sequence[str] = DEFAULT_IGNORED,
-                minimum: int = DEFAULT_MINIMUM) -> DataFrame:
+                minimum: int = DEFAULT_MINIMUM, exact_domain: bool = False) -> DataFrame:
     """One outcome row per mail: mail_id, sender, subj, outcome, ticket_key, score.
 
     A single pass over the mail: the early outcomes are column tests, only
@@ -98,7 +98,7 @@ def triage_from(mail: DataFrame, lexicon: DataFrame, snapshots: DataFrame,
                  normalize_subject(F.col("subject"), passes=2).alias("subj")))
     targets = thread_targets(snapshots)
     m = m.join(targets, m["subj"] == targets["summary"], "left").drop("summary")
-    early = (F.when(~contains_any(F.col("sender"), allow), F.lit("untrusted"))
+    early = (F.when(~contains_any(F.col("sender"), allow, exact_domain), F.lit("untrusted"))
              .when(~F.coalesce(F.col("to").contains(mailbox), F.lit(False)), F.lit("not_addressed"))
              .when(F.coalesce(F.col("sender").isin(list(ignored)), F.lit(False)), F.lit("ignored"))
              .when(F.col("ticket_key").isNotNull(), F.lit("comment")))
@@ -119,9 +119,11 @@ def _triage(spark: SparkSession, root: str, **params) -> DataFrame:
 
 
 def mail_triage(spark: SparkSession, root: str, allow=DEFAULT_ALLOW, mailbox=DEFAULT_MAILBOX,
-                ignored=DEFAULT_IGNORED, minimum=DEFAULT_MINIMUM) -> DataFrame:
+                ignored=DEFAULT_IGNORED, minimum=DEFAULT_MINIMUM,
+                exact_domain: bool = False) -> DataFrame:
     """Triage outcome of every landed mail."""
-    return _triage(spark, root, allow=allow, mailbox=mailbox, ignored=ignored, minimum=minimum)
+    return _triage(spark, root, allow=allow, mailbox=mailbox, ignored=ignored, minimum=minimum,
+                   exact_domain=exact_domain)
 
 
 def requests_from(outcomes: DataFrame, mail: DataFrame) -> DataFrame:

@@ -118,10 +118,17 @@ def due_tasks_from(runs: DataFrame, rules_df: DataFrame, first: dt.datetime,
 
 def due_tasks(spark: SparkSession, root: str, rules=DEFAULT_RULES,
               first: dt.datetime = dt.datetime(2026, 1, 1, 0),
-              last: dt.datetime = dt.datetime(2026, 3, 31, 23)) -> DataFrame:
-    """Audit of the run log at every full hour: which tasks were due."""
-    return due_tasks_from(read_table(spark, root, "run_log"), rules_frame(spark, rules),
-                          first, last)
+              last: dt.datetime = dt.datetime(2026, 3, 31, 23),
+              successes_only: bool = False) -> DataFrame:
+    """Audit of the run log at every full hour: which tasks were due.
+
+    Every run counts as the last run, whatever its outcome; with
+    ``successes_only`` only ``Done`` runs do, so a failed slot stays due and
+    is retried."""
+    log = read_table(spark, root, "run_log")
+    if successes_only:
+        log = log.where(F.col("status") == "Done")
+    return due_tasks_from(log, rules_frame(spark, rules), first, last)
 
 
 def missed_slots_from(runs: DataFrame, rules_df: DataFrame, first: dt.date,

@@ -344,11 +344,14 @@ def site_daily_occupancy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_sheet_load(spark: SparkSession, root: str, table_dir: str, layout: str,
-                       rejects_dir: str | None = None) -> str:
+                       rejects_dir: str | None = None, strict: bool = False) -> str:
     """Load every sheet of ``layout`` and publish the table as a new version
     (readers never see half a table); rejects go to their own table.
-    Reloading the same files publishes the same rows."""
+    Reloading the same files publishes the same rows.  With ``strict`` a
+    load with any rejected sheet or line raises instead of publishing."""
     grid = read_grid(spark, root)
+    if strict and sheet_rejects_from(grid).limit(1).count() > 0:
+        raise ValueError("sheet load has rejected sheets or lines; see sheet_rejects")
     path = publish_version(load_layout(grid, layout), table_dir)
     if rejects_dir:
         publish_version(sheet_rejects_from(grid), rejects_dir)

@@ -121,21 +121,21 @@ def _align(base: DataFrame, f: DataFrame, staff: DataFrame) -> DataFrame:
             .join(staff.alias("p"), keys, "left"))
 
 
-def mart_for(star: _Star, as_of, skills, dates=None) -> DataFrame:
+def mart_for(star: _Star, as_of, skills, dates=None, swap_acw: bool = False) -> DataFrame:
     """The mart of the window ending at ``as_of`` (or of the local dates
     ``dates = (first, last)``)."""
     k, f, staff = _measures(star, as_of, skills, dates)
     targets = W.skill_targets(star.queue_skills, skills).drop("skill_name")
     base = k.alias("k").join(targets, "skill_id", "inner")
-    return _align(base, f, staff).select(*W.mart_columns(a="p"))
+    return _align(base, f, staff).select(*W.mart_columns(a="p", swap_acw=swap_acw))
 
 
 def workforce_mart(spark: SparkSession, root: str, as_of=W.DEFAULT_AS_OF,
                    zone: str = W.DEFAULT_ZONE,
-                   skills: Sequence[int] = W.DEFAULT_SKILLS) -> DataFrame:
+                   skills: Sequence[int] = W.DEFAULT_SKILLS, swap_acw: bool = False) -> DataFrame:
     """Interval mart: actuals with their forecasts and staffing per local
     date, half hour and mapped skill; cells without actual calls give no row."""
-    return mart_for(_Star(spark, root, zone), as_of, skills)
+    return mart_for(_Star(spark, root, zone), as_of, skills, swap_acw=swap_acw)
 
 
 def workforce_mart_dense(spark: SparkSession, root: str, as_of=W.DEFAULT_AS_OF,

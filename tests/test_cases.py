@@ -248,3 +248,39 @@ def test_chat_scan_skips_bad_responses_and_non_text(spark):
         (4, D(2026, 1, 1), '{"ok": false, "error_code": 502}')], SCHEMAS["chat_polls"])
     rows = chat_update_scan(polls).collect()
     assert [(r["update_id"], r["text"], r["sent_at"]) for r in rows] == [(1, "hi", D(1970, 1, 1))]
+
+
+def test_legacy_and_strict_switches(spark, data_dir, tmp_root):
+    import pytest
+
+    from switchyard.plans import sheets
+
+    root = f"{data_dir}/sf0.01"
+    narrow = incidents.incident_report(spark, root).count()
+    wide = incidents.incident_report(spark, root, whole_end_day=True).count()
+    assert wide >= narrow
+    mart = workforce.workforce_mart(spark, root).collect()
+    swapped = workforce.workforce_mart(spark, root, swap_acw=True).collect()
+    def key(r):
+        return r["date"], r["interval"], r["skill_target_id"]
+    plain = {key(r): r for r in mart}
+    for r in swapped:
+        assert r["fact_talk_time_acw_s"] == plain[key(r)]["forecasted_talk_time_acw_s"]
+    retry = runs.due_tasks(spark, root, successes_only=True).count()
+    assert retry >= runs.due_tasks(spark, root).count()
+    exact = {r["mail_id"]: r for r in mail.mail_triage(spark, root, exact_domain=True).collect()}
+    for r in exact.values():
+        if r["sender"] and r["sender"].endswith(".evil"):
+            assert r["outcome"] == "untrusted"
+        if r["sender"] and r["sender"].lower().endswith("@corp.example"):
+            assert r["outcome"] != "untrusted"
+    with pytest.raises(ValueError):
+        sheets.publish_sheet_load(spark, root, f"{tmp_root}/t", "call_stats", strict=True)
+
+
+def test_first_day_only_duplicates_a_reloaded_second_day(spark):
+    schema = "a string, b string, date timestamp_ntz, v int"
+    batch = spark.createDataFrame([("A", "x", D(2026, 1, 1), 1), ("A", "x", D(2026, 1, 2), 2)], schema)
+    fixed = replace_scope(batch, batch, ["a", "b"], "date")
+    legacy = replace_scope(batch, batch, ["a", "b"], "date", first_day_only=True)
+    assert fixed.count() == 2 and legacy.count() == 3
