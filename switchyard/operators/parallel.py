@@ -3,8 +3,8 @@
 A small input can arrive as one file with one row group, which Spark reads
 as a single task; text tokenizing, JSON parsing and sheet parsing would then
 run on one core.  ``spread`` round-robins such an input over the default
-parallelism.  Large inputs already have at least that many splits and are
-returned unchanged, so no shuffle is added at scale.
+parallelism when it has fewer splits than a quarter of the cores.  Larger
+inputs keep their splits, so no shuffle of a big table is added at scale.
 
 Call it on a scan (with filters and projections only): counting the
 partitions of a plan that holds a shuffle would make adaptive execution run
@@ -24,4 +24,4 @@ def spread(df: DataFrame) -> DataFrame:
         splits = df.rdd.getNumPartitions()
     except Exception:  # sessions without RDD access keep the scan as it is
         return df
-    return df.repartition(target) if splits < target else df
+    return df.repartition(target) if splits * 4 < target else df

@@ -126,3 +126,11 @@ def test_commands_collapse_repeats_within_a_batch_only(spark, src, tmp_root):
     assert handed.agg(F.sum("requests")).first()[0] == queued.count()
     per_batch = handed.groupBy("batch_id", "task").count().agg(F.max("count")).first()[0]
     assert per_batch in (None, 1)
+
+
+def test_chat_updates_with_bounded_dedup_state(spark, src, tmp_root):
+    land_dir, out, ck = f"{tmp_root}/land", f"{tmp_root}/out", f"{tmp_root}/ck"
+    os.makedirs(land_dir)
+    land(src, land_dir, "chat_polls", 0, 3, 3, sort_by="poll_id")
+    J._drain(J.start_chat_updates(spark, land_dir, out, ck, lateness="30 days", max_files=1))
+    same(spark.read.parquet(out), chat.chat_updates(spark, src))
