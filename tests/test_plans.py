@@ -32,3 +32,26 @@ def test_triage_reads_mail_once_and_only_needed_columns(spark, data_dir):
              if path.endswith("mail.parquet")]
     assert len(scans) == 1
     assert "body" in scans[0] and "folder" not in scans[0] and "attachments" not in scans[0]
+
+
+def test_mart_dimensions_are_broadcast(spark, data_dir):
+    text = plan(workforce.workforce_mart(spark, f"{data_dir}/sf0.01"))
+    assert text.count("BroadcastHashJoin") >= 6
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_report_window_reaches_the_scan(spark, data_dir):
+    from switchyard.plans import incidents
+
+    text = plan(incidents.incident_report(spark, f"{data_dir}/sf0.01"))
+    assert re.search(r"PushedFilters: \[[^\]]*event_start", text)
+
+
+def test_spine_and_audits_plan_no_cross_joins(spark, data_dir):
+    from switchyard.plans import runs
+
+    root = f"{data_dir}/sf0.01"
+    for df in (workforce.calendar_spine(spark, root), runs.due_tasks(spark, root),
+               runs.missed_slots(spark, root), sheets.sheet_load_timesheets(spark, root)):
+        text = plan(df)
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
