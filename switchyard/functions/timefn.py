@@ -1,7 +1,10 @@
 """Date and time expressions.
 
 Timestamps are naive local wall times (``TIMESTAMP_NTZ``).  Every expression
-here is independent of the session time zone.
+here is independent of the session time zone: differences and times of day
+are computed from the wall-time fields, never by routing a naive time
+through the session zone (where a wall time inside a daylight-saving gap
+would shift by an hour).
 """
 
 from __future__ import annotations
@@ -14,8 +17,6 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86400
 LAST_SECOND_OF_DAY = SECONDS_PER_DAY - 1
 
-_EPOCH_NTZ = dt.datetime(1970, 1, 1)
-
 
 def as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):
@@ -47,9 +48,25 @@ def trailing_window(col: Column, as_of, days: int, lag: int = 0) -> Column:
     return col.between(F.lit(start), F.lit(end))
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a naive wall time, read as UTC."""
+    utc = F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+                           F.date_part(F.lit("SECOND"), ts), F.lit("UTC"))
+    return F.unix_micros(utc)
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Wall-clock microseconds from ``start`` to ``end``."""
+    return epoch_micros(end) - epoch_micros(start)
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Fractional minutes from ``start`` to ``end``; negative if end is earlier."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(60_000_000.0)
+    return micros_between(start, end) / F.lit(60_000_000.0)
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    return micros_between(start, end) / F.lit(3_600_000_000.0)
 
 
 def iso_date_prefix(text: Column) -> Column:
@@ -59,22 +76,23 @@ def iso_date_prefix(text: Column) -> Column:
 
 def epoch_seconds_to_ntz(seconds: Column) -> Column:
     """UTC wall time of epoch seconds as ``TIMESTAMP_NTZ``."""
-    return F.timestamp_add("SECOND", seconds, ntz_literal(_EPOCH_NTZ))
+    day = F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
+    rest = F.pmod(seconds, F.lit(SECONDS_PER_DAY))
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                F.floor(rest / 3600), F.floor(F.pmod(rest, F.lit(3600)) / 60),
+                                F.pmod(rest, F.lit(60)))
 
 
 def instant_of(ts: Column) -> Column:
     """The wall time read as UTC, as a ``TIMESTAMP`` instant (for watermarks)."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ntz_literal(_EPOCH_NTZ), ts))
-
-
-def midnight(day: Column) -> Column:
-    """``TIMESTAMP_NTZ`` midnight at the start of a DATE."""
-    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
-                                F.lit(0), F.lit(0), F.lit(0))
+    return F.timestamp_micros(epoch_micros(ts))
 
 
 def micros_of_day(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", midnight(F.to_date(ts)), ts)
+    """Microseconds since the wall-time midnight of the same day."""
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (F.hour(ts).cast("long") * 3_600_000_000 + F.minute(ts).cast("long") * 60_000_000
+            + (seconds * 1_000_000).cast("long"))
 
 
 def seconds_of_day(ts: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from switchyard.functions import text as TX
 from switchyard.functions.text import RELAY_ACCOUNT_PREFIX, render_record, strip_markup
-from switchyard.functions.timefn import iso_date_prefix
+from switchyard.functions.timefn import hours_between, iso_date_prefix
 from switchyard.operators.tables import publish_version, read_current, upsert_by_key
 from switchyard.sources.tables import read_table
 
@@ -279,8 +279,7 @@ def ticket_status_durations(spark: SparkSession, root: str) -> DataFrame:
     w = Window.partitionBy("key").orderBy("fetched_at")
     spans = (snaps.withColumn("nxt", F.lead("fetched_at").over(w))
              .where(F.col("nxt").isNotNull())
-             .withColumn("hours", F.timestamp_diff("MICROSECOND", F.col("fetched_at"), F.col("nxt"))
-                         / F.lit(3_600_000_000.0)))
+             .withColumn("hours", hours_between(F.col("fetched_at"), F.col("nxt"))))
     return spans.groupBy("status").agg(
         F.countDistinct("key").alias("tickets"), F.count(F.lit(1)).alias("spans"),
         F.sum("hours").alias("total_hours"), F.avg("hours").alias("avg_hours"))

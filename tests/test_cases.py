@@ -284,3 +284,23 @@ def test_first_day_only_duplicates_a_reloaded_second_day(spark):
     fixed = replace_scope(batch, batch, ["a", "b"], "date")
     legacy = replace_scope(batch, batch, ["a", "b"], "date", first_day_only=True)
     assert fixed.count() == 2 and legacy.count() == 3
+
+
+def test_time_helpers_ignore_the_session_zone(spark):
+    from switchyard.functions.timefn import epoch_seconds_to_ntz, instant_of, micros_of_day
+
+    key = "spark.sql.session.timeZone"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "America/New_York")
+    try:
+        # 02:30 on 2026-03-08 does not exist in New York (clocks jump from 02:00 to 03:00).
+        df = spark.sql("SELECT timestamp_ntz'2026-03-08 01:30:00' AS a, "
+                       "timestamp_ntz'2026-03-08 02:30:00.5' AS b, 1772946000L AS s")
+        row = df.select(minutes_between(F.col("a"), F.col("b")).alias("m"),
+                        micros_of_day(F.col("b")).alias("u"),
+                        epoch_seconds_to_ntz(F.col("s")).alias("t"),
+                        F.unix_micros(instant_of(F.col("b"))).alias("i")).first()
+    finally:
+        spark.conf.set(key, old)
+    assert abs(row["m"] - (60 + 0.5 / 60)) < 1e-9 and row["u"] == 9_000_500_000
+    assert row["t"] == D(2026, 3, 8, 5, 0) and row["i"] == 1772937000500000
