@@ -282,14 +282,19 @@ def _make_sync(closed):
         return status is not None and status not in closed
 
     def sync_key(key, frames, state):
-        pdf = pd.concat(list(frames), ignore_index=True).sort_values("fetched_at", kind="stable")
+        frames = list(frames)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(pdf) > 1:
+            pdf = pdf.sort_values("fetched_at", kind="stable")
         if state.exists:
             archived, last_us, changes = _from_state(state.get)
         else:
             archived, last_us, changes = None, None, 0
         files = None
         out = []
-        for row in pdf.to_dict("records"):
+        names = list(pdf.columns)
+        for values in zip(*(pdf[c] for c in names)):
+            row = dict(zip(names, values))
             fetched = pd.Timestamp(row["fetched_at"])
             us = fetched.value // 1000
             if last_us is not None and us <= last_us:
