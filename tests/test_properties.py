@@ -80,3 +80,42 @@ def test_triage_gives_one_outcome_per_mail_whatever_the_partitioning(spark, tmp_
     many = mail.triage_from(m.repartition(7), lex, snaps).collect()
     assert len(one) == len(rows) == len({r["mail_id"] for r in one})
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
+
+
+RULES = st.lists(st.tuples(st.integers(0, 86399), st.integers(0, 86399),
+                           st.sampled_from([0, 60, 900, 1800, 3600, 5400])),
+                 min_size=1, max_size=3)
+RUNS = st.lists(st.tuples(st.integers(0, 2), st.integers(0, 2 * 86400 - 1),
+                          st.integers(0, 999_999)), max_size=25)
+
+
+@SETTINGS
+@given(RULES, RUNS)
+def test_due_tasks_match_a_brute_force(spark, rules, runs_spec):
+    from switchyard.operators.schedule import Rule, rules_frame
+    from switchyard.plans.runs import due_tasks_from
+
+    day0 = dt.datetime(2026, 1, 5)
+    rule_objs = [Rule(f"t{i}", "daily", a, b, c) for i, (a, b, c) in enumerate(rules)]
+    log_rows = [(day0 + dt.timedelta(seconds=sec, microseconds=us), f"t{task}", "w", "Done",
+                 None, "s", None, None) for task, sec, us in runs_spec]
+    log = spark.createDataFrame(log_rows, SCHEMAS["run_log"])
+    first, last = day0, day0 + dt.timedelta(hours=47)
+    got = {(r["instant"], r["task"]): r["slots_due"]
+           for r in due_tasks_from(log, rules_frame(spark, rule_objs), first, last).collect()}
+    want = {}
+    for h in range(48):
+        t = first + dt.timedelta(hours=h)
+        t_s = t.hour * 3600
+        for r in rule_objs:
+            prior = [ts for ts, task, *_ in log_rows
+                     if task == r.task and ts.date() == t.date() and ts <= t]
+            last_s = None
+            if prior:
+                lr = max(prior)
+                last_s = lr.hour * 3600 + lr.minute * 60 + lr.second
+            n = sum(1 for s in py_slots(r.start_s, r.end_s, r.step_s)
+                    if s <= t_s and (last_s is None or s > last_s))
+            if n:
+                want[(t, r.task)] = n
+    assert got == want
