@@ -119,3 +119,30 @@ def test_due_tasks_match_a_brute_force(spark, rules, runs_spec):
             if n:
                 want[(t, r.task)] = n
     assert got == want
+
+
+@SETTINGS
+@given(RULES, RUNS)
+def test_missed_slots_match_a_brute_force(spark, rules, runs_spec):
+    from switchyard.operators.schedule import Rule, rules_frame
+    from switchyard.plans.runs import missed_slots_from
+
+    day0 = dt.datetime(2026, 1, 5)
+    rule_objs = [Rule(f"t{i}", "daily", a, b, c) for i, (a, b, c) in enumerate(rules)]
+    log_rows = [(day0 + dt.timedelta(seconds=sec, microseconds=us), f"t{task}", "w", "Error",
+                 None, "s", None, None) for task, sec, us in runs_spec]
+    log = spark.createDataFrame(log_rows, SCHEMAS["run_log"])
+    got = {(r["task"], r["date"], r["slot_s"]) for r in
+           missed_slots_from(log, rules_frame(spark, rule_objs), day0.date(),
+                             day0.date() + dt.timedelta(days=1)).collect()}
+    want = set()
+    for d in range(2):
+        day = day0 + dt.timedelta(days=d)
+        for r in rule_objs:
+            slots = py_slots(r.start_s, r.end_s, r.step_s)
+            for i, s in enumerate(slots):
+                lo = day + dt.timedelta(seconds=s)
+                hi = day + dt.timedelta(seconds=slots[i + 1] if i + 1 < len(slots) else 86400)
+                if not any(task == r.task and lo <= ts < hi for ts, task, *_ in log_rows):
+                    want.add((r.task, day.date(), s))
+    assert got == want
