@@ -27,20 +27,22 @@ def bigrams(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
-def _passages(text: Column) -> Column:
-    """Normalised lines, and the whole text and its paragraphs if they have several lines."""
-    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+def _passages(plain: Column) -> Column:
+    """Lines of a normalised text, and the whole text and its paragraphs if they have several lines."""
     parts = F.split(plain, r"\n *\n")
     return F.concat(F.split(plain, "\n"), F.when(F.instr(plain, "\n") > 0, F.array(plain)).otherwise(F.array()),
                     F.when(F.size(parts) > 1, parts).otherwise(F.array()))
 
 
 def probes(grams: list[str], threshold: float) -> list[str]:
-    """Bigrams of which any passage that reaches the threshold has at least
-    one: it lacks fewer of the template's bigrams than these.  Long bigrams are
-    rare, so they come first."""
+    """Words of which any passage that reaches the threshold has at least one.
+
+    Such a passage lacks fewer of the template's bigrams than are chosen here,
+    so it has one of them, and with it the longer of its words.  Long words are
+    rare, so their bigrams come first."""
     needed = math.ceil(len(grams) * threshold / (2 - threshold) - 1e-9)
-    return sorted(grams, key=lambda g: (-len(g), g))[:len(grams) - needed + 1]
+    longer = sorted((max(g.split(), key=len) for g in grams), key=lambda w: (-len(w), w))
+    return sorted(set(longer[:len(grams) - needed + 1]))
 
 
 def licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
@@ -64,15 +66,17 @@ def licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, thre
         [(size, [n for n, _, _ in near], sorted({p for _, _, g in near for p in probes(g, threshold)}))
          for size, near in sorted(by_size.items())], "size int, numbers array<int>, probes array<string>"))
     known = F.broadcast(spark.createDataFrame(rows, "number int, name string, grams array<string>"))
-    passages = (docs.select("doc_id", F.explode(_passages(F.col("text"))).alias("passage"))
+    plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\n]+", " ")
+    passages = (docs.select("doc_id", plain.alias("plain"))
+                .select("doc_id", F.explode(_passages(F.col("plain"))).alias("passage"))
                 .select("doc_id", F.trim(F.when(F.instr("passage", "\n") > 0, F.regexp_replace("passage", r"\s+", " "))
                                          .otherwise(F.col("passage"))).alias("passage"))
                 .withColumn("size", F.length("passage") - F.length(F.replace("passage", F.lit(" "), F.lit(""))))
-                .join(sizes, "size").withColumn("words", F.split("passage", " ")))
+                .join(sizes, "size").withColumn("words", F.split("passage", " "))
+                .where(F.arrays_overlap("words", "probes")))
     pairs = F.zip_with(F.slice("words", F.lit(1), F.col("size")), F.slice("words", F.lit(2), F.col("size")),
                        lambda a, b: F.concat(a, F.lit(" "), b))
-    met = (passages.select("doc_id", "numbers", "probes", pairs.alias("pairs")).where(F.arrays_overlap("pairs", "probes"))
-           .select("doc_id", F.array_distinct("pairs").alias("pairs"), F.explode("numbers").alias("number")).join(known, "number"))
+    met = (passages.select("doc_id", F.array_distinct(pairs).alias("pairs"), F.explode("numbers").alias("number")).join(known, "number"))
     dice = 2 * F.size(F.array_intersect("pairs", "grams")) / (F.size("pairs") + F.size("grams"))
     found = (met.select("doc_id", "name", dice.alias("dice")).where(F.col("dice") >= threshold)
              .groupBy("doc_id").agg(F.max(F.struct("dice", "name")).alias("best"), F.sort_array(F.collect_set("name")).alias("found")))
