@@ -7,9 +7,9 @@ within the bound, which is then verified on their words.  The earliest of near
 lines stays, in the order of document id and line number.
 
 Lines within one edit share their first or their last half, so only lines
-that share a half with another line emit variants.  Keys only meet in ``min``
-and ``count``, so a line or template that fills a third of the corpus is never
-gathered.
+that share a half with another line emit variants, and only for the other
+half.  Within a batch the earliest line of a key stands for all, so a line or
+template that fills a third of the corpus meets once per batch.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from switchyard.llm.corpus import keep, read
@@ -41,29 +41,60 @@ def line_keys(docs: DataFrame, min_words: int) -> DataFrame:
              .where(F.size("words") >= min_words))
     n = F.size("words")
 
-    def halves(h: Column) -> list[Column]:
-        return [F.xxhash64(F.lit(0), h, F.slice("words", F.lit(1), h)),
-                F.xxhash64(F.lit(1), h, F.slice("words", n - h + 1, h))]
-
     shorter, own = F.floor((n - 1) / 2).cast("int"), F.floor(n / 2).cast("int")
+
+    def front(h: Column) -> Column:
+        return F.xxhash64(F.lit(0), h, F.slice("words", F.lit(1), h))
+
+    def back(h: Column) -> Column:
+        return F.xxhash64(F.lit(1), h, F.slice("words", n - h + 1, h))
+
     return lines.select("doc_id", "line_no", F.xxhash64(F.lit(0), "words").alias("k1"), F.xxhash64(F.lit(1), "words").alias("k2"),
-                        F.array_distinct(F.array(*halves(own), *halves(shorter))).alias("halves"))
+                        front(own).alias("front1"), front(shorter).alias("front2"), back(own).alias("back1"), back(shorter).alias("back2"))
 
 
-def variant_keys(line: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def variant_keys(line: str, front: bool, back: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """128-bit keys of a line's words without each one word, and of the whole
-    line last; and for each the position of the missing word."""
+    line last; and for each the position of the missing word.  Where only the
+    ``front`` is shared with another line the edit lies behind it, and where
+    only the ``back`` is, before it."""
     words = np.array([xxhash.xxh3_64_intdigest(w) for w in line.lower().encode("utf-8", "replace").split()], np.uint64)
     n = len(words)
+    half = (n - 1) // 2
+    gaps = np.arange(0 if back else half, n if front else min(n, n - half + 1))
     out = []
     for odd in ODD:
-        power = np.cumprod(np.full(n + 1, odd, np.uint64)) * (odd | np.uint64(1))
+        power = np.cumprod(np.full(n + 1, odd, np.uint64))
         mixed = (words ^ (words >> np.uint64(29))) * odd
         head = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed * power[:n], dtype=np.uint64)])
         # A word behind the gap moves one place forward.
         tail = np.concatenate([np.cumsum((mixed[1:] * power[:n - 1])[::-1], dtype=np.uint64)[::-1], np.zeros(1, np.uint64)])
-        out.append(np.append(head[:n] + tail[:n], head[n]).view(np.int64))
-    return out[0], out[1], np.append(np.arange(n), -1)
+        out.append(np.append(head[gaps] + tail[gaps], head[n]).view(np.int64))
+    return out[0], out[1], np.append(gaps, -1)
+
+
+def _emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keys of each line.  Lines of one batch that share a key and a gap are
+    near: only the earliest of them travels on, the others are known to repeat it."""
+    for batch in batches:
+        for at in range(0, len(batch), 4000):
+            part = batch.iloc[at:at + 4000].sort_values(["doc_id", "line_no"])
+            keys = [variant_keys(*row) for row in zip(part["line"], part["front"], part["back"])]
+            row = np.repeat(np.arange(len(part)), [len(k[0]) for k in keys])
+            v1, v2, gap = (np.concatenate([k[i] for k in keys]) for i in range(3))
+            order = np.lexsort((row, gap, v2, v1))
+            v1, v2, gap, row = v1[order], v2[order], gap[order], row[order]
+            head = np.concatenate([[True], (v1[1:] != v1[:-1]) | (v2[1:] != v2[:-1]) | (gap[1:] != gap[:-1])])
+            least = row[np.flatnonzero(head)[np.cumsum(head) - 1]]
+            ids, numbers = part["doc_id"].to_numpy(), part["line_no"].to_numpy()
+            late, first = np.unique(row[~head], return_index=True)
+            early = least[~head][first]
+            yield pd.DataFrame({
+                "v1": np.append(v1[head], v1[~head][first]), "v2": np.append(v2[head], v2[~head][first]),
+                "gap": np.append(gap[head], np.full(len(late), -2)).astype("int32"),
+                "doc_id": np.append(ids[row[head]], ids[late]), "line_no": np.append(numbers[row[head]], numbers[late]),
+                "early_id": np.append(np.zeros(head.sum(), "int64"), ids[early]),
+                "early_no": np.append(np.zeros(head.sum(), "int32"), numbers[early])})
 
 
 def within_one_edit(a: str, b: str) -> bool:
@@ -77,64 +108,54 @@ def within_one_edit(a: str, b: str) -> bool:
 
 def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """``(k1, k2)`` of the distinct lines that have an earlier line within one edit."""
-    halves = distinct.select("k1", "first", F.explode("halves").alias("half"))
+    sides = F.explode(F.array_distinct(F.array(*[
+        F.struct(F.col(c).alias("half"), F.lit(c[:-1] == "front").alias("is_front")) for c in ("front1", "front2", "back1", "back2")])))
+    halves = distinct.select("k1", "doc_id", "line_no", sides.alias("side")).select("k1", "doc_id", "line_no", "side.*")
     shared = halves.groupBy("half").agg(F.min("k1").alias("lo"), F.max("k1").alias("hi")).where("lo <> hi").select("half")
-    wanted = (halves.join(shared, "half", "left_semi").select("first.doc_id", "first.line_no").distinct()
-              .groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted")))
-
+    wanted = (halves.drop("k1").join(shared, "half", "left_semi").groupBy("doc_id", "line_no")
+              .agg(F.max("is_front").alias("front"), F.min("is_front").alias("front_only"))
+              .groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "front", (~F.col("front_only")).alias("back"))).alias("wanted")))
     lines = keep(docs.select("doc_id", "text").join(wanted, "doc_id")
-                 .select("doc_id", F.split("text", LINE_BREAK).alias("lines"), F.explode("wanted").alias("line_no"))
-                 .select(F.struct("doc_id", "line_no").alias("first"), F.get("lines", F.col("line_no")).alias("line")))
-
-    def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at:at + 1000]
-                keys = [variant_keys(line) for line in part["line"]]
-                if not keys:
-                    continue
-                sizes = [len(k[0]) for k in keys]
-                yield pd.DataFrame({
-                    "doc_id": np.repeat(part["doc_id"].to_numpy(), sizes), "line_no": np.repeat(part["line_no"].to_numpy(), sizes),
-                    "v1": np.concatenate([k[0] for k in keys]), "v2": np.concatenate([k[1] for k in keys]),
-                    "gap": np.concatenate([k[2] for k in keys]).astype("int32")})
-
-    variants = (lines.select("first.*", "line").mapInPandas(emit, "doc_id long, line_no int, v1 long, v2 long, gap int")
-                .select("v1", "v2", "gap", F.struct("doc_id", "line_no").alias("first")))
+                 .select("doc_id", F.split("text", LINE_BREAK).alias("lines"), F.explode("wanted").alias("at"))
+                 .select("doc_id", "at.*", F.get("lines", F.col("at.line_no")).alias("line")))
+
+    keys = lines.mapInPandas(_emit, "v1 long, v2 long, gap int, doc_id long, line_no int, early_id long, early_no int")
+    place = F.struct("doc_id", "line_no")
     # Replaced word: the same gap in both lines.  Missing word: a whole line meets a variant with any gap.
-    replaced = variants.where("gap >= 0").groupBy("v1", "v2", "gap").agg(
-        F.min("first").alias("early"), F.max("first").alias("late")).where("early < late")
-    whole = F.when(F.col("gap") < 0, F.col("first"))
-    longer = F.when(F.col("gap") >= 0, F.col("first"))
-    missing = variants.groupBy("v1", "v2").agg(F.min(whole).alias("whole"), F.min(longer).alias("longer")).where(
-        "whole is not null and longer is not null")
-    met = variants.join(replaced.select("v1", "v2", "gap", "early"), ["v1", "v2", "gap"], "left").join(
-        missing, ["v1", "v2"], "left")
-    partner = F.least("early", F.when(F.col("gap") < 0, F.col("longer")).otherwise(F.col("whole")))
-    pairs = (met.select("first", partner.alias("earlier")).where("earlier < first")
-             .groupBy("first").agg(F.min("earlier").alias("earlier")))
+    same_gap, any_gap = Window.partitionBy("v1", "v2", "gap"), Window.partitionBy("v1", "v2")
+    met = (keys.repartition("v1", "v2").withColumn("replaced", F.min(place).over(same_gap))
+           .withColumn("whole", F.min(F.when(F.col("gap") == -1, place)).over(any_gap))
+           .withColumn("longer", F.min(F.when(F.col("gap") >= 0, place)).over(any_gap)))
+    partner = (F.when(F.col("gap") == -2, F.struct(F.col("early_id").alias("doc_id"), F.col("early_no").alias("line_no")))
+               .when(F.col("gap") == -1, F.col("longer")).otherwise(F.least("replaced", "whole")))
+    pairs = (met.select("doc_id", "line_no", partner.alias("early"))
+             .where(F.col("early") < place)
+             .groupBy("doc_id", "line_no").agg(F.min("early").alias("early"))
+             .select("doc_id", "line_no", F.col("early.doc_id").alias("early_id"), F.col("early.line_no").alias("early_no")))
 
     @F.pandas_udf("boolean")
     def verified(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([within_one_edit(x, y) for x, y in zip(a, b)], dtype="bool")
 
-    other = lines.select(F.col("first").alias("earlier"), F.col("line").alias("earlier_line"))
-    found = pairs.join(lines, "first").join(other, "earlier").where(verified("line", "earlier_line")).select("first")
-    return distinct.join(found, "first", "left_semi").select("k1", "k2")
+    own = lines.select("doc_id", "line_no", "line")
+    found = (pairs.join(own, ["doc_id", "line_no"]).join(own.toDF("early_id", "early_no", "early_line"), ["early_id", "early_no"])
+             .where(verified("line", "early_line")).select("doc_id", "line_no"))
+    return distinct.join(found, ["doc_id", "line_no"], "left_semi").select("k1", "k2")
 
 
 def removed_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``(doc_id, removed)``: the numbers of the lines that repeat an earlier
     line exactly or within one word."""
     keys = keep(line_keys(docs, min_words))
-    distinct = keep(keys.groupBy("k1", "k2").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"),
-        F.first("halves").alias("halves")))
+    sides = ["front1", "front2", "back1", "back2"]
+    distinct = keep(keys.groupBy("k1", "k2", *sides).agg(
+        F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"))
+        .select("k1", "k2", *sides, "copies", "first.*"))
     near = near_lines(docs, distinct).withColumn("near", F.lit(True))
-    bad = distinct.join(near, ["k1", "k2"], "left").where("copies > 1 or near").select("k1", "k2", "first", "near")
-    place = F.struct("doc_id", "line_no")
-    return (keys.select("doc_id", "line_no", "k1", "k2").join(bad, ["k1", "k2"])
-            .where(F.coalesce("near", F.lit(False)) | (place > F.col("first")))
+    bad = distinct.join(near, ["k1", "k2"], "left").where("copies > 1 or near").select(
+        "k1", "k2", F.col("doc_id").alias("first_id"), F.col("line_no").alias("first_no"), F.coalesce("near", F.lit(False)).alias("near"))
+    later = (F.col("doc_id") > F.col("first_id")) | (F.col("line_no") > F.col("first_no"))
+    return (keys.select("doc_id", "line_no", "k1", "k2").join(bad, ["k1", "k2"]).where(F.col("near") | later)
             .groupBy("doc_id").agg(F.collect_set("line_no").alias("removed")))
 
 
