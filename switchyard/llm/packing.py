@@ -22,6 +22,8 @@ from switchyard.llm.words import word_tokenizer
 
 WINDOW = 4096
 END_ID = 2
+#: Documents tokenized together, so that a new word is learned once for all.
+DOCS_AT_ONCE = 500
 K1, B = 1.2, 0.75
 PIECES = ("doc_id long, start long, length long, tokens binary, doc_tokens long, "
           "shard int, sequence long, offset long")
@@ -122,7 +124,9 @@ def pack(docs: DataFrame, tokenizer: str, docs_per_shard: int = 1000, window: in
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         words, end = word_tokenizer(tokenizer), np.array([END_ID], "<u4").tobytes()
         for text in batches:
-            yield text.map(lambda t: words.encode(t or "") + end)
+            texts = [t or "" for t in text]
+            yield pd.Series([ids + end for at in range(0, len(texts), DOCS_AT_ONCE)
+                             for ids in words.encode_all(texts[at:at + DOCS_AT_ONCE])], dtype="object")
 
     def fill(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("doc_id", kind="stable")

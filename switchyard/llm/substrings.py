@@ -3,8 +3,9 @@
 A window is ``WINDOW`` consecutive words.  Its minimiser is the smallest hash
 among its ``GRAM``-word runs, so equal windows have equal minimisers.
 Consecutive windows with one minimiser travel together as one packed string of
-words to the minimiser's place, where sorting brings equal windows together
-and finds the first document of each.
+words to the minimiser's bucket, where sorting brings equal windows together
+and finds the first document of each.  A batch compresses what it sends to a
+bucket, and the number of buckets follows the size of the corpus.
 
 Windows that a batch of documents already holds in an earlier document are
 settled before anything travels, so a passage that very many documents share
@@ -18,12 +19,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.llm.corpus import read
 
-WINDOW, GRAM = 13, 3
+WINDOW, GRAM = 13, 2
+#: Characters of text for each bucket.
+BUCKET_CHARS = 4_000_000
 #: Words handled at once in a task.
 BATCH_WORDS = 1_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -88,9 +92,9 @@ def _windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return row, begin[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def _pack(ids: list[int], texts: list[list[bytes]]) -> pd.DataFrame:
-    """Packed strings of the windows still open, and the word ranges already
-    known to repeat (which carry no words)."""
+def _pack(ids: list[int], texts: list[list[bytes]], buckets: int) -> pd.DataFrame:
+    """A row for each bucket with the packed strings of the windows still
+    open, and one without words for the ranges already known to repeat."""
     sizes = np.array([len(t) for t in texts], np.int64)
     words = [w for t in texts for w in t]
     number, known = _numbered(words)
@@ -99,75 +103,73 @@ def _pack(ids: list[int], texts: list[list[bytes]]) -> pd.DataFrame:
     doc, begin = np.asarray(ids, np.int64)[row], (np.cumsum(sizes) - sizes)[row]
     settled = first_owner(number, start, doc) < doc
     grams = _rolled(hashed[number], GRAM)
-    span = WINDOW - GRAM + 1
-    least = np.lib.stride_tricks.sliding_window_view(grams, span).min(axis=1) if len(grams) >= span else grams[:0]
-    least = least[start].view(np.int64)
-    lo, hi = _runs(settled, row)
-    ranges = pd.DataFrame({"minimiser": doc[lo], "doc_id": doc[lo], "start": start[lo] - begin[lo],
-                           "stop": start[hi] - begin[hi] + WINDOW, "words": None})
-    lo, hi = _runs(~settled, row, least)
+    least = np.lib.stride_tricks.sliding_window_view(grams, WINDOW - GRAM + 1).min(axis=1)[start]
     joined = b" ".join(words)
     place = np.concatenate([[0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)])
-    packed = [joined[a:b] for a, b in zip(place[start[lo]].tolist(), (place[start[hi] + WINDOW] - 1).tolist())]
-    sent = pd.DataFrame({"minimiser": least[lo], "doc_id": doc[lo], "start": start[lo] - begin[lo],
-                         "stop": start[hi] - begin[hi] + WINDOW, "words": packed})
-    return pd.concat([ranges, sent]) if len(ranges) else sent
-
-
-def _pack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        ids, texts, size = [], [], 0
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            words = text.encode("utf-8", "replace").split()
-            if len(words) < WINDOW:
-                continue
-            ids.append(doc_id)
-            texts.append(words)
-            size += len(words)
-            if size >= BATCH_WORDS:
-                yield _pack(ids, texts)
-                ids, texts, size = [], [], 0
-        if ids:
-            yield _pack(ids, texts)
+    pack, rows = zstandard.ZstdCompressor(level=3).compress, []
+
+    def add(bucket: int, lo: np.ndarray, hi: np.ndarray, data: bytes | None) -> None:
+        spans = np.stack([doc[lo], start[lo] - begin[lo], start[hi] - begin[hi] + WINDOW])
+        rows.append((bucket, pack(spans.tobytes()), data))
+
+    lo, hi = _runs(settled, row)
+    if len(lo):
+        add(int(doc[0]) % buckets, lo, hi, None)
+    lo, hi = _runs(~settled, row, least)
+    bucket = ((least[lo] >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    heads = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    for part in np.split(order, heads[1:]) if len(order) else []:
+        spans = zip(place[start[lo[part]]].tolist(), (place[start[hi[part]] + WINDOW] - 1).tolist())
+        add(int(bucket[part[0]]), lo[part], hi[part], pack(b" ".join([joined[a:b] for a, b in spans])))
+    return pd.DataFrame(rows, columns=["bucket", "spans", "words"])
+
+
+def _pack_batches(buckets: int):
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids, texts, size = [], [], 0
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                words = text.encode("utf-8", "replace").split()
+                if len(words) < WINDOW:
+                    continue
+                ids.append(doc_id)
+                texts.append(words)
+                size += len(words)
+                if size >= BATCH_WORDS:
+                    yield _pack(ids, texts, buckets)
+                    ids, texts, size = [], [], 0
+            if ids:
+                yield _pack(ids, texts, buckets)
+
+    return pack
 
 
 def _settle(rows: pd.DataFrame) -> pd.DataFrame:
-    """Word ranges of the windows that start in an earlier document."""
-    done = rows["words"].isna().to_numpy()
-    out, rows = rows.loc[done, ["doc_id", "start", "stop"]], rows[~done]
-    if not len(rows):
-        return out
-    sizes = (rows["stop"] - rows["start"]).to_numpy()
-    number, _ = _numbered(b" ".join(rows["words"]).split())
+    """Word ranges of a bucket's windows that start in an earlier document."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    done = rows["words"].isna()
+    spans = [np.concatenate([np.frombuffer(unpack(s), np.int64).reshape(3, -1) for s in part], axis=1) if len(part)
+             else np.zeros((3, 0), np.int64) for part in (rows["spans"][done], rows["spans"][~done])]
+    ids, begin, end = spans[1]
+    sizes = end - begin
+    number, _ = _numbered(b" ".join([unpack(w) for w in rows["words"][~done]]).split())
     row, start = _windows(sizes)
-    doc = rows["doc_id"].to_numpy()[row]
+    doc = ids[row]
     lo, hi = _runs(first_owner(number, start, doc) < doc, row)
-    shift = (rows["start"].to_numpy() - (np.cumsum(sizes) - sizes))[row]
-    found = pd.DataFrame({"doc_id": doc[lo], "start": start[lo] + shift[lo], "stop": start[hi] + shift[hi] + WINDOW})
-    return pd.concat([out, found]) if len(out) else found
-
-
-def _settle_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Batches come sorted by minimiser; one that may go on waits for the next batch."""
-    waiting: list[pd.DataFrame] = []
-    for batch in batches:
-        last = batch["minimiser"].iloc[-1] if len(batch) else None
-        cut = int(batch["minimiser"].searchsorted(last)) if len(batch) else 0
-        if cut or (waiting and len(batch) and waiting[-1]["minimiser"].iloc[-1] != last):
-            yield _settle(pd.concat([*waiting, batch.iloc[:cut]]))
-            waiting = []
-        waiting.append(batch.iloc[cut:])
-    if waiting:
-        yield _settle(pd.concat(waiting))
+    shift = (begin - (np.cumsum(sizes) - sizes))[row]
+    found = np.stack([doc[lo], start[lo] + shift[lo], start[hi] + shift[hi] + WINDOW])
+    return pd.DataFrame(np.concatenate([spans[0], found], axis=1).T, columns=["doc_id", "start", "stop"])
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``(doc_id, ranges)``: the word ranges of each document that are covered
     by windows starting in a document with a smaller id."""
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    buckets = max(64, chars // BUCKET_CHARS)
     packed = docs.where("text is not null and doc_id is not null").select("doc_id", "text").mapInPandas(
-        _pack_batches, "minimiser long, doc_id long, start long, stop long, words binary")
-    settled = packed.repartition("minimiser").sortWithinPartitions("minimiser").mapInPandas(
-        _settle_batches, "doc_id long, start long, stop long")
+        _pack_batches(buckets), "bucket long, spans binary, words binary")
+    settled = packed.groupBy("bucket").applyInPandas(_settle, "doc_id long, start long, stop long")
     return settled.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
 
 

@@ -17,12 +17,12 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 class WordTokenizer:
     """Encodes each distinct word once.
 
-    Words repeat, so the little-endian 32-bit ids of every white-space
-    separated chunk and of every word in it are remembered, up to ``limit``
-    of each; then the memory starts afresh.
+    Words repeat, so the little-endian 32-bit ids of up to ``limit``
+    words and half as many white-space separated chunks are remembered; then
+    the memory starts afresh.
     """
 
-    def __init__(self, path: str, limit: int = 700_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -43,7 +43,7 @@ class WordTokenizer:
     def _learn_words(self, words: list[str]) -> None:
         for start in range(0, len(words), 1000):
             group = words[start:start + 1000]
-            ids = np.asarray(self.tokenizer.encode(" ".join(group), add_special_tokens=False).ids, "<u4")
+            ids = np.asarray(self.tokenizer.encode_batch_fast([" ".join(group)], add_special_tokens=False)[0].ids, "<u4")
             ends = np.flatnonzero(self.word_end[ids]) + 1
             if len(ends) != len(group):
                 for word in group:
@@ -55,24 +55,30 @@ class WordTokenizer:
                 self.words[word] = data[4 * begin:4 * end]
                 begin = end
 
+    def _learn(self, chunks: set[bytes]) -> None:
+        if len(self.words) > self.limit:
+            self.words.clear()
+        split = {chunk: self._split(chunk) for chunk in chunks}
+        self._learn_words(list({w for words in split.values() for w in words if w not in self.words}))
+        for chunk, words in split.items():
+            self.chunks[chunk] = b"".join([self.words[w] for w in words])
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        split = [text.encode("utf-8", "replace").split() for text in texts]
+        distinct = set().union(*split)
+        if len(self.chunks) > self.limit // 2:
+            self.chunks.clear()
+        self._learn(distinct.difference(self.chunks))
+        known = self.chunks.__getitem__
+        return [self._with_special(text) if any(token in text for token in self.special) else b"".join(map(known, chunks))
+                for text, chunks in zip(texts, split)]
+
     def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        if any(token in text for token in self.special):
-            return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        chunks = text.encode("utf-8", "replace").split()
-        known = self.chunks
-        new = {chunk for chunk in chunks if chunk not in known}
-        if new:
-            if len(known) + len(new) > self.limit:
-                known.clear()
-                new = set(chunks)
-            if len(self.words) > self.limit:
-                self.words.clear()
-            split = {chunk: self._split(chunk) for chunk in new}
-            self._learn_words(list({w for words in split.values() for w in words if w not in self.words}))
-            for chunk, words in split.items():
-                known[chunk] = b"".join([self.words[w] for w in words])
-        return b"".join([known[chunk] for chunk in chunks])
+        return self.encode_all([text])[0]
+
+    def _with_special(self, text: str) -> bytes:
+        return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 _LOADED: dict[str, WordTokenizer] = {}
