@@ -98,13 +98,13 @@ def render_record(fields: list[tuple[str, Column]], drop: str = RELAY_TAG) -> Co
 
 def spell_digits(text: Column, words: list[str], suffix: str = "") -> Column:
     """Replace each decimal digit of ``text`` by ``words[d]`` and a space,
-    drop other characters, and append ``suffix``."""
+    keep other characters, and append ``suffix``."""
     if len(words) != 10:
         raise ValueError("spell_digits needs one word per digit 0-9")
     mapping = F.create_map(*[x for d, w in enumerate(words)
                              for x in (F.lit(str(d)), F.lit(w + " "))])
     chars = F.split(text, "", -1)
-    spelled = F.transform(chars, lambda ch: F.try_element_at(mapping, ch))
+    spelled = F.transform(chars, lambda ch: F.coalesce(F.try_element_at(mapping, ch), ch))
     return F.concat(F.array_join(spelled, ""), F.lit(suffix))
 
 

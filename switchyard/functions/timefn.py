@@ -71,7 +71,7 @@ def hours_between(start: Column, end: Column) -> Column:
 
 def iso_date_prefix(text: Column) -> Column:
     """DATE of the first ten characters of an ISO timestamp string, NULL if invalid."""
-    return F.substring(text, 1, 10).try_cast("date")
+    return F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.substring(text, 1, 10).try_cast("date"))
 
 
 def epoch_seconds_to_ntz(seconds: Column) -> Column:

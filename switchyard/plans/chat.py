@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.fs import path_exists
-from switchyard.operators.parallel import spread
 from switchyard.operators.tables import append_table, outbox_write
 from switchyard.sources.chat import chat_update_scan, distinct_updates
 from switchyard.sources.tables import read_table
@@ -49,7 +48,7 @@ def chat_updates_from(polls: DataFrame) -> DataFrame:
 
 def chat_updates(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct text message of the bot's poll responses."""
-    return chat_updates_from(spread(read_table(spark, root, "chat_polls")))
+    return chat_updates_from(read_table(spark, root, "chat_polls"))
 
 
 def classify_commands(updates: DataFrame, catalogue: Sequence[str] = DEFAULT_CATALOGUE,
@@ -96,14 +95,15 @@ def publish_chat_replies(replies: DataFrame, queue_path: str, outbox_path: str)
     if path_exists(spark, queue_path):
         queued = queued.join(spark.read.parquet(queue_path).select("seq"), "seq", "left_anti")
     append_table(queued, queue_path)
-    outbox_write(reply_messages(replies), outbox_path)
+    outbox_write(reply_messages(replies), outbox_path, key_col="source_key")
 
 
 def reply_messages(replies: DataFrame) -> DataFrame:
     return replies.select(
         F.lit("chat_reply").alias("channel"), F.col("chat_id").cast("string").alias("recipient"),
         F.lit(None).cast("string").alias("cc"), F.lit(None).cast("string").alias("subject"),
-        F.col("reply").alias("body"), F.array().cast("array<string>").alias("attachments"))
+        F.col("reply").alias("body"), F.array().cast("array<string>").alias("attachments"),
+        F.col("update_id").alias("source_key"))
 
 
 def requested_tasks(spark: SparkSession, root: str) -> DataFrame:

@@ -25,11 +25,10 @@ DIGIT_WORDS = ("ноль", "один", "два", "три", "четыре", "пя
 
 # Texts of tracker notices: new-ticket chat post, receipt mail, relayed
 # comment chat post and change mail.
-NEW_TICKET_POST = "Вам заявочка пришла, "
-RECEIPT_TEXT = "По вашему обращению зарегистрирована задача: "
-COMMENT_POST = "Пользователь пишет: , "
-COMMENT_POST_KEY = "\nЗаявочка: "
-CHANGE_TEXT = "Обновление по заявке: "
+NEW_TICKET_POST = "Новая заявка "
+RECEIPT_TEXT = "Обращение принято, номер задачи: "
+COMMENT_POST_KEY = "\nК задаче "
+CHANGE_TEXT = "Изменилась заявка "
 
 
 def merged_requests_from(mail_requests: DataFrame, chat_replies: DataFrame,
@@ -113,9 +112,19 @@ def outbox_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_outbox(spark: SparkSession, root: str, outbox_path: str) -> None:
-    """Append this cycle's outgoing messages whose id the outbox lacks,
-    partitioned by channel."""
-    outbox_write(outbox_messages(spark, root).drop("message_id"), outbox_path)
+    """Append this cycle's outgoing messages that the outbox lacks, under the
+    same source keys as the jobs that write one channel each."""
+    mail = read_table(spark, root, "mail")
+    outcomes = mailjobs.mail_triage(spark, root)
+    changes = tickets.ticket_sync_from(read_table(spark, root, "issue_snapshots"), with_files=True)
+    parts = [mailjobs.request_messages(mailjobs.requests_from(outcomes, mail)),
+             mailjobs.comment_messages(mailjobs.replies_from(outcomes, mail)), tickets.change_messages(changes),
+             runs.alert_messages(runs.run_alerts(spark, root)), chat.reply_messages(chat.chat_replies(spark, root))]
+    keyed = [p.withColumn("source_key", F.col("source_key").cast("string")) for p in parts]
+    out = keyed[0]
+    for p in keyed[1:]:
+        out = out.unionByName(p)
+    outbox_write(out, outbox_path, key_col="source_key")
 
 
 def ticket_notifications(spark: SparkSession, root: str, cc: str = tickets.DEFAULT_CC,
@@ -145,7 +154,7 @@ def ticket_notifications(spark: SparkSession, root: str, cc: str = tickets.DEFAU
         body=F.concat(F.lit(RECEIPT_TEXT), F.col("request_id"), F.lit("\n\n"), F.lit(signature)))
     comment_post = _message(
         replies, "chat_post",
-        body=F.concat(F.lit(COMMENT_POST), F.col("body"), F.lit(COMMENT_POST_KEY),
+        body=F.concat(F.col("body"), F.lit(COMMENT_POST_KEY),
                       spell_digits(F.col("ticket_key"), words)))
     record = tickets.change_mail_from(changes, cc, "")
     change_mail = _message(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.functions.timefn import as_date, iso_week_year, minutes_between, ntz_literal
-from switchyard.operators.tables import export_report, write_once
+from switchyard.operators.tables import export_report, publish_version
 from switchyard.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2026, 3, 16)
@@ -147,11 +147,11 @@ def incident_quality(spark: SparkSession, root: str) -> DataFrame:
     return checked.select("id", F.explode("reasons").alias("reason"))
 
 
-def quarantine_incidents(spark: SparkSession, root: str, path: str) -> None:
-    """Write incidents failing a check, with their reasons, to ``path``
-    (once: a committed earlier write is kept)."""
+def quarantine_incidents(spark: SparkSession, root: str, path: str, version: int | None = None) -> None:
+    """Publish incidents failing a check, with their reasons, as a new version
+    of ``path``; a replay that names its ``version`` again adds nothing."""
     checked = quality_reasons(read_table(spark, root, "incidents"))
-    write_once(checked.where(F.size("reasons") > 0), path)
+    publish_version(checked.where(F.size("reasons") > 0), path, version)
 
 
 INCIDENT_REPORT_SQL = """

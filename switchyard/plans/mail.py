@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.arith import contains_any
 from switchyard.functions.text import normalize_subject, relay_comment, resolve_sender, tokenize
-from switchyard.operators.parallel import spread
 from switchyard.operators.tables import outbox_write
 from switchyard.plans.tickets import THREAD_CLOSED, is_open, latest_snapshots
 from switchyard.sources.tables import read_table
@@ -69,18 +68,19 @@ def scores_of(mail: DataFrame, lexicon: DataFrame, carry: Sequence[str] = ()) ->
 
 
 def keyword_score(spark: SparkSession, root: str) -> DataFrame:
-    return scores_of(spread(read_table(spark, root, "mail")), read_table(spark, root, "lexicon"))
+    return scores_of(read_table(spark, root, "mail"), read_table(spark, root, "lexicon"))
 
 
 def thread_targets(snapshots: DataFrame, closed: Sequence[str] = THREAD_CLOSED) -> DataFrame:
     """Open ticket per summary for threading replies: the key with the
-    smallest number among each summary's open tickets."""
+    smallest number among each summary's open tickets; keys without a number
+    come last, in the order of their text."""
     latest = latest_snapshots(snapshots.select("key", "fetched_at", "fields"))
     open_ = latest.where(is_open(F.col("fields.status.name"), closed)).select(
         F.col("fields.summary").alias("summary"), "key",
         F.regexp_extract("key", r"SD-(\d+)", 1).try_cast("bigint").alias("num"))
     return (open_.where(F.col("summary").isNotNull())
-            .groupBy("summary").agg(F.min_by("key", "num").alias("ticket_key")))
+            .groupBy("summary").agg(F.min_by("key", F.struct(F.col("num").isNull(), "num", "key")).alias("ticket_key")))
 
 
 def triage_from(mail: DataFrame, lexicon: DataFrame, snapshots: DataFrame,
@@ -114,7 +114,7 @@ def triage_from(mail: DataFrame, lexicon: DataFrame, snapshots: DataFrame,
 
 
 def _triage(spark: SparkSession, root: str, **params) -> DataFrame:
-    return triage_from(spread(read_table(spark, root, "mail")), read_table(spark, root, "lexicon"),
+    return triage_from(read_table(spark, root, "mail"), read_table(spark, root, "lexicon"),
                        read_table(spark, root, "issue_snapshots"), **params)
 
 

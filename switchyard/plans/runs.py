@@ -68,15 +68,20 @@ def run_alerts(spark: SparkSession, root: str) -> DataFrame:
     return alerts_from(read_table(spark, root, "run_log"))
 
 
-def publish_run_alerts(alerts: DataFrame, outbox_path: str) -> None:
-    """Append alerts to the outbox for the chat channel, keyed by content
-    (run time, task and text), so a replayed log adds none twice."""
-    messages = alerts.select(
+def alert_messages(alerts: DataFrame) -> DataFrame:
+    """Outbox rows for the chat channel, keyed by run time, task, text and the
+    number among equal alerts, so repeated runs each send one."""
+    equal = Window.partitionBy("ts", "task", "message").orderBy("ts")
+    return alerts.withColumn("copy", F.row_number().over(equal)).select(
         F.lit("chat").alias("channel"), F.lit(None).cast("string").alias("recipient"),
         F.lit(None).cast("string").alias("cc"), F.lit(None).cast("string").alias("subject"),
         F.col("message").alias("body"), F.array().cast("array<string>").alias("attachments"),
-        F.concat_ws("|", F.col("ts").cast("string"), "task", "message").alias("source_key"))
-    outbox_write(messages, outbox_path, key_col="source_key")
+        F.concat_ws("|", F.col("ts").cast("string"), "task", "message", F.col("copy").cast("string")).alias("source_key"))
+
+
+def publish_run_alerts(alerts: DataFrame, outbox_path: str) -> None:
+    """Append alerts to the outbox; a replayed log adds none twice."""
+    outbox_write(alert_messages(alerts), outbox_path, key_col="source_key")
 
 
 def due_tasks_from(runs: DataFrame, rules_df: DataFrame, first: dt.datetime,

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.functions.arith import ratio_or_null, safe_ratio, sum_when_all
-from switchyard.operators.parallel import spread
-from switchyard.operators.tables import publish_version, scope_match
+from switchyard.operators.tables import publish_version, read_current, scope_match
 from switchyard.sources.tables import read_table
 
 READ_SHEETS = ("источник", "ФВР_new")
@@ -76,7 +75,7 @@ LAYOUTS = {
 SCOPE_SETS = ("sites", "regions", "services", "service_groups", "projects", "categories")
 
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-_ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
 _DOTTED_DATE = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4})$"
 
 
@@ -170,7 +169,7 @@ def sheet_lines(grid: DataFrame) -> DataFrame:
         "file", "sheet", "header_row", "layout",
         *[(F.array_position(F.col("header"), F.lit(h)) - 1).cast("int").alias(c)
           for h, c in _POSITION.items()])
-    lines = spread(grid).join(info, ["file", "sheet"], "inner")
+    lines = grid.join(info, ["file", "sheet"], "inner")
     lines = lines.where((F.col("row_no") != 0) & (F.col("row_no") != F.col("header_row")))
     site = cell(ANCHOR)
     return lines.where(site.isNotNull() & (site != TOTAL_LABEL))
@@ -345,14 +344,22 @@ def site_daily_occupancy(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_sheet_load(spark: SparkSession, root: str, table_dir: str, layout: str,
                        rejects_dir: str | None = None, strict: bool = False) -> str:
-    """Load every sheet of ``layout`` and publish the table as a new version
-    (readers never see half a table); rejects go to their own table.
+    """Load every sheet of ``layout`` into the stored table and publish it as
+    a new version (readers never see half a table).  Stored rows that the new
+    sheets cover are replaced, all others stay; rejects go to their own table.
     Reloading the same files publishes the same rows.  With ``strict`` a
     load with any rejected sheet or line raises instead of publishing."""
     grid = read_grid(spark, root)
     if strict and sheet_rejects_from(grid).limit(1).count() > 0:
         raise ValueError("sheet load has rejected sheets or lines; see sheet_rejects")
-    path = publish_version(load_layout(grid, layout), table_dir)
+    table, stored = load_layout(grid, layout), read_current(spark, table_dir)
+    if stored is not None:
+        spec = LAYOUTS[layout]
+        loaded = typed_lines(sheet_lines(grid), layout).where(F.col("reason").isNull()).drop("reason")
+        rows, exploded, covered = scope_match(stored, batch_scopes(loaded, layout).drop("rows", "file", "sheet"),
+                                              spec["keys"], spec["sets"], "date")
+        table = rows.join(exploded, covered, "left_anti").select(*table.columns).unionByName(table)
+    path = publish_version(table, table_dir)
     if rejects_dir:
         publish_version(sheet_rejects_from(grid), rejects_dir)
     return path

@@ -130,7 +130,7 @@ def ticket_sync_from(snapshots: DataFrame, closed: Sequence[str] = CLOSED,
                     F.col("old.customer").alias("customer") if c == "customer" else
                     F.col(f"cur.{c}").alias(c))
     if with_files:
-        cols.append(F.col("cur.files").alias("files"))
+        cols += [F.col("cur.files").alias("files"), F.col("cur.fetched_at").alias("fetched_at")]
     return changed.select(*cols)
 
 
@@ -218,13 +218,24 @@ def referenced_attachments(spark: SparkSession, root: str) -> DataFrame:
                          .alias("filename"))
 
 
-def change_mail_from(changes: DataFrame, cc: str = DEFAULT_CC, signature: str = "") -> DataFrame:
-    """Change notice mails from refreshed records carrying ``files``."""
+def change_mail_from(changes: DataFrame, cc: str = DEFAULT_CC, signature: str = "",
+                     extra: Sequence[str] = ()) -> DataFrame:
+    """Change notice mails from refreshed records carrying ``files``, with the
+    ``extra`` columns of the records."""
     body = F.concat(render_record([(c, F.col(c)) for c in RECORD_COLUMNS]), F.lit(signature))
     return changes.select(
         "id", F.col("customer").alias("recipient"), F.lit(cc).alias("cc"),
         F.col("summary").alias("subject"), body.alias("body"),
-        F.coalesce(F.col("files"), F.array().cast("array<string>")).alias("attachments"))
+        F.coalesce(F.col("files"), F.array().cast("array<string>")).alias("attachments"), *extra)
+
+
+def change_messages(changes: DataFrame, cc: str = DEFAULT_CC) -> DataFrame:
+    """Outbox rows of change notices, keyed by the ticket and the poll that
+    showed the change, so a ticket that returns to an earlier state is
+    announced again."""
+    return change_mail_from(changes, cc, extra=("fetched_at",)).select(
+        F.lit("mail").alias("channel"), "recipient", "cc", "subject", "body", "attachments",
+        F.concat_ws("|", "id", F.col("fetched_at").cast("string")).alias("source_key"))
 
 
 def ticket_change_mail(spark: SparkSession, root: str, cc: str = DEFAULT_CC,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.arith import ratio_or_null, safe_ratio
 from switchyard.operators import workforce as W
-from switchyard.operators.tables import publish_version, read_current, replace_window, write_once
+from switchyard.operators.tables import publish_version, read_current, replace_window
 from switchyard.sources.tables import read_table
 
 
@@ -318,14 +318,14 @@ def queue_stats_validation(spark: SparkSession, root: str,
 
 
 def split_queue_stats(spark: SparkSession, root: str, clean_path: str, quarantine_path: str,
-                      zone: str = W.DEFAULT_ZONE) -> None:
+                      zone: str = W.DEFAULT_ZONE, version: int | None = None) -> None:
     """Write rows failing no check to ``clean_path`` and failing rows, with
-    their reasons, to ``quarantine_path`` (each once: a committed earlier
-    write is kept)."""
+    their reasons, to ``quarantine_path``.  Each run publishes a new version
+    of both; a replay that names its ``version`` again adds nothing."""
     star = _Star(spark, root, zone)
     checked = queue_stats_checks(star.queue_stats, star.zone, star.queue_skills)
-    write_once(checked.where(F.size("reasons") == 0).drop("reasons"), clean_path)
-    write_once(checked.where(F.size("reasons") > 0), quarantine_path)
+    publish_version(checked.where(F.size("reasons") == 0).drop("reasons"), clean_path, version)
+    publish_version(checked.where(F.size("reasons") > 0), quarantine_path, version)
 
 
 # Reference SQL (DuckDB) for the default parameters: as_of 2026-03-16, zone

@@ -32,7 +32,11 @@ def chat_update_scan(polls: DataFrame) -> DataFrame:
     (edited messages and non-text messages are skipped).  Updates repeated
     across polls are not merged here.
     """
-    parsed = polls.select("poll_id", F.try_parse_json("response").alias("v"))
+    # The parser ignores text behind a value, so the response is read as the
+    # first of two list elements: with anything behind it, the 0 is not second and last.
+    listed = polls.select("poll_id", F.try_parse_json(F.concat(F.lit("["), "response", F.lit(",0]"))).alias("all"))
+    whole = (F.try_variant_get("all", "$[1]", "int") == 0) & F.try_variant_get("all", "$[2]", "variant").isNull()
+    parsed = listed.where(whole).select("poll_id", F.try_variant_get("all", "$[0]", "variant").alias("v"))
     ok = F.try_variant_get("v", "$.ok", "variant")
     good = parsed.where((F.schema_of_variant(ok) == "BOOLEAN")
                         & F.coalesce(F.try_variant_get("v", "$.ok", "boolean"), F.lit(False)))

@@ -32,7 +32,7 @@ from switchyard.operators.tables import (committed_attempt, committed_versions,
 from switchyard.plans import mail as mailjobs
 from switchyard.plans.chat import classify_commands
 from switchyard.plans.runs import alerts_from
-from switchyard.plans.tickets import CLOSED, RECORD_COLUMNS, change_mail_from, record_columns, \
+from switchyard.plans.tickets import CLOSED, RECORD_COLUMNS, change_messages, record_columns, \
     referenced_files
 from switchyard.session import run_folder
 from switchyard.sources.chat import UPDATE_COLUMNS, chat_update_scan
@@ -378,9 +378,7 @@ def start_ticket_sync(spark: SparkSession, root: str, archive_dir: str, outbox_d
         write_batch(batch.where(F.col("kind") == "archive").select(*RECORD_COLUMNS, "changes"),
                     f"{archive_dir}/updates", batch_id)
         notices = batch.where(F.col("kind") == "notice")
-        mails = change_mail_from(notices, **({"cc": cc} if cc else {}))
-        outbox_write(mails.select(F.lit("mail").alias("channel"), "recipient", "cc", "subject",
-                                  "body", "attachments"), outbox_dir)
+        outbox_write(change_messages(notices, **({"cc": cc} if cc else {})), outbox_dir, key_col="source_key")
         if compact_every and batch_id % compact_every == compact_every - 1:
             publish_version(_archive_as_of(spark, archive_dir, batch_id),
                             f"{archive_dir}/compacted", version=batch_id)

@@ -4,17 +4,16 @@ and outbox appends, each run twice to show replays add nothing."""
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from switchyard.operators.tables import (committed_attempt, committed_versions, read_current,
-                                         version_path)
-from switchyard.plans import chat, incidents, mail, sheets, workforce
+from switchyard.operators.tables import committed_versions, read_current, version_path
+from switchyard.plans import chat, incidents, mail, runs, sheets, workforce
 from switchyard.sources.tables import read_table
 
 
 def test_queue_stats_split(spark, data_dir, tmp_root):
     root = f"{data_dir}/odd"
     workforce.split_queue_stats(spark, root, f"{tmp_root}/clean", f"{tmp_root}/bad")
-    clean = spark.read.parquet(committed_attempt(spark, f"{tmp_root}/clean"))
-    bad = spark.read.parquet(committed_attempt(spark, f"{tmp_root}/bad"))
+    clean = read_current(spark, f"{tmp_root}/clean")
+    bad = read_current(spark, f"{tmp_root}/bad")
     assert clean.count() + bad.count() == read_table(spark, root, "queue_stats").count()
     assert bad.where(F.size("reasons") == 0).count() == 0
 
@@ -22,7 +21,7 @@ def test_queue_stats_split(spark, data_dir, tmp_root):
 def test_incident_quarantine(spark, data_dir, tmp_root):
     root = f"{data_dir}/odd"
     incidents.quarantine_incidents(spark, root, f"{tmp_root}/q")
-    got = spark.read.parquet(committed_attempt(spark, f"{tmp_root}/q")).select("id").distinct().count()
+    got = read_current(spark, f"{tmp_root}/q").select("id").distinct().count()
     assert got == incidents.incident_quality(spark, root).select("id").distinct().count()
 
 
@@ -95,9 +94,56 @@ def test_alert_and_outbox_publishing(spark, data_dir, tmp_root):
     from switchyard.plans import cycle, runs
 
     root = f"{data_dir}/sf0.001"
+    sizes = []
     for _ in range(2):
         runs.publish_run_alerts(runs.run_alerts(spark, root), f"{tmp_root}/alerts")
         cycle.publish_outbox(spark, root, f"{tmp_root}/box")
+        sizes.append(spark.read.parquet(f"{tmp_root}/box").count())
     alerts = spark.read.parquet(f"{tmp_root}/alerts")
-    assert alerts.count() == runs.run_alerts(spark, root).distinct().count()
-    assert spark.read.parquet(f"{tmp_root}/box").count() == cycle.outbox_messages(spark, root).count()
+    assert alerts.count() == runs.run_alerts(spark, root).count()
+    content = spark.read.parquet(f"{tmp_root}/box").select("channel", "recipient", "subject", "body", "attachments").distinct()
+    assert sizes[0] == sizes[1]
+    assert content.count() == cycle.outbox_messages(spark, root).count()
+
+
+def test_files_loaded_in_two_parts_equal_one_load(spark, data_dir, tmp_root):
+    grid = read_table(spark, f"{data_dir}/sf0.01", "sheet_cells")
+    middle = sorted(r.file for r in grid.select("file").distinct().collect())
+    middle = middle[len(middle) // 2]
+    grid.where(F.col("file") < middle).write.parquet(f"{tmp_root}/a/sheet_cells.parquet")
+    grid.where(F.col("file") >= middle).write.parquet(f"{tmp_root}/b/sheet_cells.parquet")
+    for layout in sheets.LAYOUTS:
+        whole = sheets.load_layout(grid, layout)
+        for part in "abb":
+            sheets.publish_sheet_load(spark, f"{tmp_root}/{part}", f"{tmp_root}/{layout}", layout)
+        stored = read_current(spark, f"{tmp_root}/{layout}")
+        assert stored.count() == whole.count() > 0
+        assert stored.exceptAll(whole).isEmpty()
+
+
+def test_second_split_stores_new_rows(spark, data_dir, tmp_root):
+    for part in ("sf0.001", "odd"):
+        workforce.split_queue_stats(spark, f"{data_dir}/{part}", f"{tmp_root}/clean", f"{tmp_root}/bad")
+        stored = read_current(spark, f"{tmp_root}/clean").count() + read_current(spark, f"{tmp_root}/bad").count()
+        assert stored == read_table(spark, f"{data_dir}/{part}", "queue_stats").count()
+
+
+def test_every_reply_and_alert_is_stored_once(spark, data_dir, tmp_root):
+    root = f"{data_dir}/odd"
+    replies, alerts = chat.chat_replies(spark, root), runs.run_alerts(spark, root)
+    for _ in range(2):
+        chat.publish_chat_replies(replies, f"{tmp_root}/queue", f"{tmp_root}/outbox")
+        runs.publish_run_alerts(alerts, f"{tmp_root}/outbox")
+    assert spark.read.parquet(f"{tmp_root}/outbox").count() == replies.count() + alerts.count()
+
+
+def test_two_writers_share_one_outbox(spark, data_dir, tmp_root):
+    from switchyard.plans import cycle
+
+    root = f"{data_dir}/sf0.001"
+    cycle.publish_outbox(spark, root, f"{tmp_root}/outbox")
+    before = spark.read.parquet(f"{tmp_root}/outbox").count()
+    mail.publish_triage(mail.mail_triage(spark, root), read_table(spark, root, "mail"), f"{tmp_root}/outcomes", f"{tmp_root}/outbox")
+    chat.publish_chat_replies(chat.chat_replies(spark, root), f"{tmp_root}/queue", f"{tmp_root}/outbox")
+    runs.publish_run_alerts(runs.run_alerts(spark, root), f"{tmp_root}/outbox")
+    assert spark.read.parquet(f"{tmp_root}/outbox").count() == before > 0
