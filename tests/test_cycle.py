@@ -78,4 +78,8 @@ def test_notifications_cover_every_event(spark, data_dir):
     assert counts.get(("comment", "chat_post"), 0) == n_replies
     assert counts.get(("change", "mail"), 0) == n_changes
     posts = notes.where((F.col("event") == "comment")).select("body").collect()
-    assert all("Заявочка: " in r["body"] for r in posts)
+    def spelled(key):
+        return "".join(cycle.DIGIT_WORDS[int(c)] + " " if c.isdigit() else c for c in key)
+
+    replies = mail.replies_from(outcomes, landed).collect()
+    assert sorted(r["body"] for r in posts) == sorted(f"{r['body']}\nК задаче {spelled(r['ticket_key'])}" for r in replies)
