@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from switchyard.session import checkpoint_root
+from switchyard.session import checkpoint_root, run_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -19,3 +19,11 @@ def keep(df: DataFrame) -> DataFrame:
     lost executor never forces its inputs to be computed again."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def store(df: DataFrame) -> DataFrame:
+    """``df`` written once as a compressed table in the shared checkpoint
+    folder and read from there."""
+    path = run_folder(df.sparkSession, "corpus")
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.parquet(path)

@@ -19,38 +19,76 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import zstandard
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from switchyard.llm.corpus import keep, read
+from switchyard.llm.corpus import read, store
 
 MIN_WORDS = 5
 LINE_BREAK = "\n"
+LINES_AT_ONCE = 20_000
+SIDES = ("front1", "front2", "back1", "back2")
 ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def _words(line: Column) -> Column:
-    return F.split(F.lower(F.trim(F.regexp_replace(line, r"\s+", " "))), " ")
+def _keys_of(line: str, min_words: int) -> tuple[bytes, int, int, int, int] | None:
+    words = line.lower().encode("utf-8", "replace").split()
+    n = len(words)
+    if n < min_words:
+        return None
+    own, shorter = n // 2, (n - 1) // 2
+    front, back = (b" ".join(words[:own]), b" ".join(words[n - own:]))
+    front1, back1 = xxhash.xxh3_64_intdigest(front), xxhash.xxh3_64_intdigest(back, 1)
+    front2 = back2 = 0
+    if own != shorter:
+        front2 = xxhash.xxh3_64_intdigest(b" ".join(words[:shorter]))
+        back2 = xxhash.xxh3_64_intdigest(b" ".join(words[n - shorter:]), 1)
+    return xxhash.xxh3_128_digest(b" ".join(words)), front1, front2, back1, back2
 
 
 def line_keys(docs: DataFrame, min_words: int) -> DataFrame:
     """One row per line of at least ``min_words`` words: its place, a 128-bit
-    key of its words and the hashes of its halves."""
-    lines = (docs.select("doc_id", F.posexplode(F.split("text", LINE_BREAK)).alias("line_no", "line"))
-             .select("doc_id", "line_no", _words(F.col("line")).alias("words"))
-             .where(F.size("words") >= min_words))
-    n = F.size("words")
-
-    shorter, own = F.floor((n - 1) / 2).cast("int"), F.floor(n / 2).cast("int")
-
-    def front(h: Column) -> Column:
-        return F.xxhash64(F.lit(0), h, F.slice("words", F.lit(1), h))
-
-    def back(h: Column) -> Column:
-        return F.xxhash64(F.lit(1), h, F.slice("words", n - h + 1, h))
-
-    return lines.select("doc_id", "line_no", F.xxhash64(F.lit(0), "words").alias("k1"), F.xxhash64(F.lit(1), "words").alias("k2"),
-                        front(own).alias("front1"), front(shorter).alias("front2"), back(own).alias("back1"), back(shorter).alias("back2"))
+    key of its words and the hashes of its halves, 0 where a half has no second length."""
+    def frame(places: list, keys: list) -> pd.DataFrame:
+        whole = np.frombuffer(b"".join([k[0] for k in keys]), "<i8").reshape(-1, 2)
+        halves = np.array([k[1:] for k in keys], np.uint64).reshape(-1, 4).view(np.int64)
+        ids, numbers = zip(*places)
+        return pd.DataFrame({"doc_id": ids, "line_no": numbers, "k1": whole[:, 0], "k2": whole[:, 1],
+                             **{side: halves[:, i] for i, side in enumerate(SIDES)}})
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        places, keys = [], []
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
+                for number, line in enumerate(text.split(LINE_BREAK)):
+                    key = _keys_of(line, min_words)
+                    if key is not None:
+                        places.append((doc_id, number))
+                        keys.append(key)
+                    if len(keys) == LINES_AT_ONCE:
+                        yield frame(places, keys)
+                        places, keys = [], []
+        if keys:
+            yield frame(places, keys)
+
+    return docs.where("doc_id is not null and text is not null").select("doc_id", "text").mapInPandas(
+        scan, "doc_id long, line_no int, k1 long, k2 long, " + ", ".join(f"{side} long" for side in SIDES))
+
+
+@F.pandas_udf(T.BinaryType())
+def packed(text: pd.Series) -> pd.Series:
+    """Texts compressed for their way through a shuffle."""
+    press = zstandard.ZstdCompressor(level=1)
+    return pd.Series([None if t is None else press.compress(t.encode("utf-8", "replace")) for t in text], dtype="object")
+
+
+@F.pandas_udf(T.StringType())
+def unpacked(data: pd.Series) -> pd.Series:
+    """The texts that ``packed`` compressed."""
+    press = zstandard.ZstdDecompressor()
+    return pd.Series([None if d is None else press.decompress(d).decode() for d in data], dtype="object")
 
 
 def variant_keys(line: str, front: bool, back: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,17 +144,18 @@ def within_one_edit(a: str, b: str) -> bool:
     return x[at + (len(x) == len(y)):] == y[at + 1:]
 
 
-def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``(k1, k2)`` of the distinct lines that have an earlier line within one edit."""
-    sides = F.explode(F.array_distinct(F.array(*[
-        F.struct(F.col(c).alias("half"), F.lit(c[:-1] == "front").alias("is_front")) for c in ("front1", "front2", "back1", "back2")])))
-    halves = distinct.select("k1", "doc_id", "line_no", sides.alias("side")).select("k1", "doc_id", "line_no", "side.*")
+def near_lines(texts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``(k1, k2)`` of the distinct lines that have an earlier line within one
+    edit.  ``texts(doc_id, data)`` holds the compressed texts."""
+    sides = F.explode(F.array(*[
+        F.struct(F.col(c).alias("half"), F.lit(c[:-1] == "front").alias("is_front")) for c in SIDES]))
+    halves = distinct.select("k1", "doc_id", "line_no", sides.alias("side")).select("k1", "doc_id", "line_no", "side.*").where("half <> 0")
     shared = halves.groupBy("half").agg(F.min("k1").alias("lo"), F.max("k1").alias("hi")).where("lo <> hi").select("half")
     wanted = (halves.drop("k1").join(shared, "half", "left_semi").groupBy("doc_id", "line_no")
               .agg(F.max("is_front").alias("front"), F.min("is_front").alias("front_only"))
               .groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "front", (~F.col("front_only")).alias("back"))).alias("wanted")))
-    lines = keep(docs.select("doc_id", "text").join(wanted, "doc_id")
-                 .select("doc_id", F.split("text", LINE_BREAK).alias("lines"), F.explode("wanted").alias("at"))
+    lines = store(texts.join(wanted, "doc_id")
+                 .select("doc_id", F.split(unpacked("data"), LINE_BREAK).alias("lines"), F.explode("wanted").alias("at"))
                  .select("doc_id", "at.*", F.get("lines", F.col("at.line_no")).alias("line")))
 
     keys = lines.mapInPandas(_emit, "v1 long, v2 long, gap int, doc_id long, line_no int, early_id long, early_no int")
@@ -143,15 +182,15 @@ def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     return distinct.join(found, ["doc_id", "line_no"], "left_semi").select("k1", "k2")
 
 
-def removed_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def removed_lines(docs: DataFrame, texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``(doc_id, removed)``: the numbers of the lines that repeat an earlier
-    line exactly or within one word."""
-    keys = keep(line_keys(docs, min_words))
-    sides = ["front1", "front2", "back1", "back2"]
-    distinct = keep(keys.groupBy("k1", "k2", *sides).agg(
+    line exactly or within one word.  ``texts`` holds the texts of ``docs``
+    compressed."""
+    keys = store(line_keys(docs, min_words))
+    distinct = store(keys.groupBy("k1", "k2", *SIDES).agg(
         F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"))
-        .select("k1", "k2", *sides, "copies", "first.*"))
-    near = near_lines(docs, distinct).withColumn("near", F.lit(True))
+        .select("k1", "k2", *SIDES, "copies", "first.*"))
+    near = near_lines(texts, distinct).withColumn("near", F.lit(True))
     bad = distinct.join(near, ["k1", "k2"], "left").where("copies > 1 or near").select(
         "k1", "k2", F.col("doc_id").alias("first_id"), F.col("line_no").alias("first_no"), F.coalesce("near", F.lit(False)).alias("near"))
     later = (F.col("doc_id") > F.col("first_id")) | (F.col("line_no") > F.col("first_no"))
@@ -164,13 +203,15 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
     White space and case do not count.  Lines of fewer than ``min_words``
     words always stay.  A null text stays null with 0 lines.  Rows that repeat
-    a document id share the lines removed from any of them.  Every other
-    column is returned as it came.
+    a document id share the lines removed from any of them; rows without an id
+    keep their text and are compared with none.  Every other column is
+    returned as it came.
     """
     kept = F.filter(F.split("text", LINE_BREAK), lambda x, i: ~F.array_contains("removed", i))
     names = [c for c in docs.columns if c not in ("doc_id", "text")]
-    joined = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *names).alias("rest")).join(
-        removed_lines(docs.select("doc_id", "text"), min_words), "doc_id", "left")
+    texts = docs.select("doc_id", packed("text").alias("data"), F.struct(F.lit(0).alias("_"), *names).alias("rest"))
+    removed = removed_lines(docs.select("doc_id", "text"), texts.select("doc_id", "data"), min_words)
+    joined = texts.join(removed, "doc_id", "left").select("doc_id", unpacked("data").alias("text"), "rest", "removed")
     return joined.select(
         "doc_id", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, LINE_BREAK)).alias("text"),
         *[F.col("rest")[n].alias(n) for n in names],
