@@ -12,6 +12,7 @@ import regex
 WORD_END = "</w>"
 #: What the tokenizer's own pre-tokenizer keeps of a lower-cased text.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+CHUNK_END = "\n"
 
 
 class WordTokenizer:
@@ -30,12 +31,13 @@ class WordTokenizer:
         vocab = self.tokenizer.get_vocab()
         self.word_end = np.zeros(max(vocab.values()) + 1, bool)
         self.word_end[[i for token, i in vocab.items() if token.endswith(WORD_END)]] = True
-        self.pattern = regex.compile(WORD_PATTERN)
+        self.pattern = regex.compile(f"{WORD_PATTERN}|{CHUNK_END}")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.limit, self.chunks, self.words = limit, {}, {}
 
-    def _split(self, chunk: bytes) -> list[str]:
-        text = unicodedata.normalize("NFC", chunk.decode())
+    def _split(self, chunks: list[bytes]) -> list[str]:
+        """The words of all chunks, a line break behind each chunk."""
+        text = unicodedata.normalize("NFC", (b"\n".join(chunks) + b"\n").decode())
         # The tokenizer lowers letter by letter, which differs for a final sigma.
         text = "".join(map(str.lower, text)) if "\u03a3" in text else text.lower()
         return self.pattern.findall(text)
@@ -55,13 +57,16 @@ class WordTokenizer:
                 self.words[word] = data[4 * begin:4 * end]
                 begin = end
 
-    def _learn(self, chunks: set[bytes]) -> None:
+    def _learn(self, chunks: list[bytes]) -> None:
         if len(self.words) > self.limit:
             self.words.clear()
-        split = {chunk: self._split(chunk) for chunk in chunks}
-        self._learn_words(list({w for words in split.values() for w in words if w not in self.words}))
-        for chunk, words in split.items():
-            self.chunks[chunk] = b"".join([self.words[w] for w in words])
+        words = self._split(chunks) if chunks else []
+        self._learn_words(list(set(words).difference(self.words, [CHUNK_END])))
+        self.words[CHUNK_END] = b""
+        ids, begin = [self.words[w] for w in words], 0
+        for chunk, end in zip(chunks, [i for i, w in enumerate(words) if w == CHUNK_END]):
+            self.chunks[chunk] = ids[begin] if end == begin + 1 else b"".join(ids[begin:end])
+            begin = end + 1
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
@@ -69,7 +74,7 @@ class WordTokenizer:
         distinct = set().union(*split)
         if len(self.chunks) > self.limit // 2:
             self.chunks.clear()
-        self._learn(distinct.difference(self.chunks))
+        self._learn(list(distinct.difference(self.chunks)))
         known = self.chunks.__getitem__
         return [self._with_special(text) if any(token in text for token in self.special) else b"".join(map(known, chunks))
                 for text, chunks in zip(texts, split)]
