@@ -7,7 +7,7 @@ import pytest
 
 from oracle import assert_matches
 
-MODULES = ("workforce", "incidents", "runs", "chat", "mail", "tickets", "sheets", "cycle")
+MODULES = ("workforce", "incidents", "runs", "chat", "mail", "tickets", "sheets", "cycle", "operations")
 
 
 def _cases():
