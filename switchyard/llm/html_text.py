@@ -5,7 +5,9 @@ votes for the deepest one that holds nearly all of it.  A container is named by
 its path of tags and classes with the digits taken out, so pages of one template vote
 for the same path.  Spark adds up the votes per host; each page is then
 extracted again from the containers on its host's winning paths, or from its
-own choice where those hold too little of its text.
+own choice where those hold too little of its text.  What is extracted reaches
+out to the enclosing main or article element, or to the outermost container of
+the page's body, so a headline or a section beside the chosen one is kept.
 """
 
 from __future__ import annotations
@@ -36,6 +38,9 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 ASIDE = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "head", "fieldset"}
 #: Elements that a sibling of the same name closes.
 CLOSING = {"li", "td", "th", "tr", "dt", "dd", "option"}
+#: Elements that hold the whole page.
+OUTER = {"", "html", "body"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "search", "complementary", "form", "dialog", "alert", "menu"}
 ASIDE_NAME = re.compile(
     r"(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|adsense|banners?|promos?|promotions?|sponsors?|sponsored|menus?|nav|"
@@ -52,7 +57,7 @@ class Page:
     """Blocks of readable text and the containers that hold them."""
 
     def __init__(self, html: str | None):
-        self.parents, self.paths = [-1], [0]
+        self.parents, self.paths, self.tags = [-1], [0], [""]
         self.blocks: list[tuple[int, str]] = []
         self._read(html or "")
 
@@ -130,6 +135,7 @@ class Page:
             label = f"{name}.{re.sub(r'[0-9]+', '#', ' '.join(sorted(found.get('class', '').lower().split())))}"
             parent = stack[-1][1]
             self.parents.append(parent)
+            self.tags.append(name)
             self.paths.append(xxhash.xxh3_64_intdigest(label.encode("utf-8", "replace"), self.paths[parent]))
             push(name, len(self.parents) - 1, False)
         flush()
@@ -160,8 +166,27 @@ class Page:
         size = self.sizes()
         return int(np.flatnonzero(size >= MAIN_SHARE * size[0])[-1]) if size[0] else 0
 
+    def _wholes(self) -> list[int]:
+        """For each container the one that holds the whole of its text: the
+        outermost main element around it, else the outermost article, else the
+        outermost container inside the body."""
+        wholes = [0]
+        for node in range(1, len(self.tags)):
+            whole = wholes[self.parents[node]]
+            tag, around = self.tags[node], self.tags[whole]
+            inner = around in OUTER or around != "main" and (tag == "main" or tag == "article" != around)
+            wholes.append(node if inner else whole)
+        return wholes
+
+    def _loose(self) -> list[int]:
+        """Headlines, and on pages without a main or article element also the
+        text and headings that stand directly in the body."""
+        marked = not {"main", "article"}.isdisjoint(self.tags)
+        return [node for node, tag in enumerate(self.tags) if tag == "h1" or not marked and (
+            tag in OUTER or tag in HEADINGS and self.tags[self.parents[node]] in OUTER)]
+
     def text(self, paths: list[int]) -> str:
-        """Text on the first of the paths that holds enough of it, else of the page's own choice."""
+        """Text around the first of the paths that holds enough of it, else around the page's own choice."""
         size, path = self.sizes(), np.array(self.paths, np.uint64)
         chosen = np.zeros(len(path), bool)
         for wanted in paths:
@@ -170,8 +195,10 @@ class Page:
                 break
         else:
             chosen = np.arange(len(path)) == self.main()
+        chosen[np.array(self._wholes())[chosen]] = True
         for node in range(1, len(path)):
             chosen[node] |= chosen[self.parents[node]]
+        chosen[self._loose()] = True
         return " ".join([block for node, block in self.blocks if chosen[node]])
 
 

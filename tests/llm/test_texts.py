@@ -75,6 +75,17 @@ def test_page_text_without_its_surroundings():
     assert html_text.Page(page).text([]) == "T & x Hello world two three a b"
 
 
+@pytest.mark.parametrize("page", [
+    "<article><h1>Title</h1><div class='content'>{}</div><div class='more'>End</div></article>",
+    "<main><h1>Title</h1><article><div>{}</div></article><section>End</section></main>",
+    "<div id='page'><h1>Title</h1><div class='content'>{}</div><div class='more'>End</div></div>",
+    "<h1>Title</h1><div class='content'>{}</div><p>End</p>"])
+def test_title_and_sections_beside_the_main_container(page):
+    story = ("story " * 50).strip()
+    found = html_text.Page(f"<body><nav>menu</nav>{page.format(story)}<footer>f</footer></body>")
+    assert found.text([]) == found.text([found.paths[found.main()]]) == f"Title {story} End"
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<!--", "<script>x", "</p></div>", "<div>" * 5000, "</x>" * 5000])
 def test_broken_pages(page):
     assert html_text.Page(page).text([]) in ("", "<")
