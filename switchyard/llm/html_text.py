@@ -31,10 +31,13 @@ MAIN_SHARE = 0.85
 PATH_SHARE = 0.5
 PATHS_PER_HOST = 3
 
-RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object", "canvas", "select"}
+RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "object", "canvas", "select",
+       "annotation", "annotation-xml"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
-          "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
+          "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
+          "math", "semantics", "mrow", "mi", "mn", "mo", "ms", "mtext", "mspace", "mstyle", "mpadded", "msup", "msub", "msubsup", "mfrac",
+          "msqrt", "mroot", "mover", "munder", "munderover"}
 ASIDE = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "head", "fieldset"}
 #: Elements that a sibling of the same name closes.
 CLOSING = {"li", "td", "th", "tr", "dt", "dd", "option"}
@@ -65,6 +68,7 @@ class Page:
         stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, set aside
         opened: Counter[str] = Counter()
         text: list[str] = []
+        unclosed: set[str] = set()
         at, end = 0, len(html)
 
         def flush() -> None:
@@ -106,10 +110,17 @@ class Page:
                 if opened[name]:
                     close_to(next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name))
                 continue
+            if name in ("svg", "math") and token[3].endswith("/"):
+                continue
             if name in RAW:
-                close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
-                at = close.end() if close else end
-                if name not in ("noscript", "svg", "math"):
+                close = None if name in unclosed else re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
+                if close:
+                    at = close.end()
+                elif name == "svg":
+                    unclosed.add(name)  # The page goes on behind a drawing that never ends.
+                else:
+                    at = end
+                if name not in ("noscript", "svg", "annotation", "annotation-xml"):
                     flush()
                 continue
             if name in VOID:

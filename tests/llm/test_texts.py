@@ -86,6 +86,12 @@ def test_title_and_sections_beside_the_main_container(page):
     assert found.text([]) == found.text([found.paths[found.main()]]) == f"Title {story} End"
 
 
+@pytest.mark.parametrize("icon", ["<svg class='i'/>", "<svg />", "<svg>", "<svg><text>x</text></svg>", "<math/>"])
+def test_text_behind_an_icon_and_in_a_formula(icon):
+    formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation>a=2</annotation></semantics></math>"
+    assert html_text.Page(f"<article><p>One {icon} two {formula} three</p><p>four</p></article>").text([]) == "One two a=2 three four"
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<!--", "<script>x", "</p></div>", "<div>" * 5000, "</x>" * 5000])
 def test_broken_pages(page):
     assert html_text.Page(page).text([]) in ("", "<")
