@@ -116,6 +116,13 @@ def test_licences(docs):
     assert all(got[i].licence is None and got[i].dice == 0 and got[i].found == [] for i in (50, 51, 52, 53))
 
 
+def test_licence_of_several_paragraphs_inside_a_document(docs):
+    mit = next(t for name, t in licences.TEMPLATES if name == "MIT" and "\n\n" in t)
+    around = "\n\n".join(f"Part {i} tells how to set up the tool and what each of its many options is for." for i in range(30))
+    got = {r.doc_id: r for r in licences.licences(docs((1, f"{around}\n\n{mit}"), (2, f"{mit}\n \n\n{around}"), (3, around))).collect()}
+    assert [(got[i].licence, got[i].dice) for i in (1, 2, 3)] == [("MIT", 1.0), ("MIT", 1.0), (None, 0.0)]
+
+
 def test_licence_words_cover_every_near_text():
     for _, text in licences.TEMPLATES:
         grams = licences.bigrams(text)
@@ -124,6 +131,15 @@ def test_licence_words_cover_every_near_text():
         assert 2 * len(free) / (len(free) + len(grams)) < 0.8
 
 
+def test_fewer_words_than_needed_never_reach_the_threshold():
+    grams = licences.bigrams("a b c d e a c")
+    words = sorted({w for g in grams for w in g.split()})
+    for mask in range(2 ** len(words)):
+        had = {w for i, w in enumerate(words) if mask >> i & 1}
+        held = sum(set(g.split()) <= had for g in grams)
+        assert len(had) >= licences.words_needed(grams, 0.8) or 2 * held / (held + len(grams)) < 0.8
+
+
 def test_fingerprints_add_up(docs):
     rows = [(1, "One. Two."), (2, "Two.\nOne."), (3, "One."), (4, "Two."), (5, None), (6, "")]
     marks = {r.doc_id: r.mark for r in fingerprints.fingerprints(docs(*rows), "text", "doc_id").collect()}
