@@ -123,6 +123,12 @@ def test_licence_of_several_paragraphs_inside_a_document(docs):
     assert [(got[i].licence, got[i].dice) for i in (1, 2, 3)] == [("MIT", 1.0), ("MIT", 1.0), (None, 0.0)]
 
 
+def test_complete_licences_have_templates():
+    names = {name for name, text in licences.TEMPLATES if "IN NO EVENT" in text.upper() or len(text) > 900}
+    assert names >= {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0",
+                     "MPL-2.0", "Unlicense", "CC0-1.0"}
+
+
 def test_licence_words_cover_every_near_text():
     for _, text in licences.TEMPLATES:
         grams = licences.bigrams(text)
