@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from switchyard.llm.corpus import store
 
 #: Runs of Latin letters; only A to Z are lower-cased.
-WORD = "[A-Za-zÀ-ÿ]+"
+LETTER = "[A-Za-zÀ-ÿ]"
 LOWER = str.maketrans({c: c + 32 for c in range(ord("A"), ord("Z") + 1)})
 MIN_LETTERS, MIN_COUNT, RATIO = 6, 5, 5
 #: Distinct words that a task counts before it passes the counts on.
-COUNTED = 400_000
+COUNTED = 100_000
 #: Letters of the words whose neighbourhoods are generated together.
-LETTERS_AT_ONCE = 10_000
+LETTERS_AT_ONCE = 20_000
 #: An odd base of the polynomial hash modulo 2^64, and its inverse.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -37,7 +37,7 @@ def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int
     """``word`` and its occurrences ``n`` in all texts of ``docs(text)``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        find, counts = re.compile(WORD).findall, Counter()
+        find, counts = re.compile(f"{LETTER}{{{min_letters},}}").findall, Counter()
         for batch in batches:
             for text in batch["text"]:
                 counts.update(find(text.translate(LOWER)))
@@ -47,7 +47,7 @@ def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int
         yield found(counts)
 
     def found(counts: Counter) -> pd.DataFrame:
-        return pd.DataFrame([(w, n) for w, n in counts.items() if len(w) >= min_letters], columns=["word", "n"])
+        return pd.DataFrame({"word": np.array(list(counts), object), "n": list(counts.values())})
 
     texts = docs.where(F.col("text").isNotNull()).select("text")
     total = texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -55,58 +55,62 @@ def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int
 
 
 class Reduction:
-    """Hashed keys of reduced words over ``symbols`` symbols."""
+    """Hashed keys of reduced words over ``symbols`` symbols.
 
-    def __init__(self, symbols: int, longest: int = 64):
-        self.symbols = np.arange(1, symbols + 1, dtype=np.uint64)
-        self.powers = self._powers(longest)
-
-    @staticmethod
-    def _powers(n: int) -> np.ndarray:
-        return np.cumprod(np.append(np.uint64(1), np.full(n, BASE, np.uint64)), dtype=np.uint64)
-
-    def reduce(self, word: str) -> np.ndarray:
-        """The symbol of each letter."""
-        letters = np.frombuffer(word.encode("utf-32-le"), np.uint32).astype(np.uint64)
-        return (letters * np.uint64(BASE) >> np.uint64(33)) % np.uint64(len(self.symbols)) + np.uint64(1)
-
-    def key(self, word: str) -> int:
-        """The key of the reduced word: the sum of symbol times base to the power of its place."""
-        return int(self._terms(self.reduce(word)).sum(dtype=np.uint64))
+    A key is the sum of each symbol times the base to the power of its place,
+    so the keys of all edits follow from the sums up to each place.  Words are
+    handled together by length.
+    """
 
-    def _terms(self, reduced: np.ndarray) -> np.ndarray:
-        if len(self.powers) < len(reduced) + 2:
-            self.powers = self._powers(2 * len(reduced))
-        return reduced * self.powers[:len(reduced)]
+    def __init__(self, symbols: int):
+        self.symbols = np.arange(1, symbols + 1, dtype=np.uint64)
 
-    def neighbourhood(self, word: str) -> np.ndarray:
-        """The keys of the reduced word and of every one that is one edit away."""
-        terms = self._terms(self.reduce(word))
-        until = np.append(np.uint64(0), np.cumsum(terms, dtype=np.uint64))
-        whole, places = until[-1], self.powers[:len(terms) + 1]
-        deleted = until[:-1] + (whole - until[1:]) * np.uint64(INVERSE)
-        replaced = (whole - terms)[:, None] + places[:-1, None] * self.symbols
-        inserted = (until + (whole - until) * np.uint64(BASE))[:, None] + places[:, None] * self.symbols
-        return np.unique(np.concatenate([deleted, replaced.ravel(), inserted.ravel(), [whole]]))
+    def _terms(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Symbol times power for each word and place, and the powers with one to spare."""
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), -1).astype(np.uint64)
+        reduced = (letters * np.uint64(BASE) >> np.uint64(33)) % np.uint64(len(self.symbols)) + np.uint64(1)
+        powers = np.cumprod(np.append(np.uint64(1), np.full(letters.shape[1], BASE, np.uint64)), dtype=np.uint64)
+        return reduced * powers[:-1], powers
+
+    def keys(self, words: list[str]) -> np.ndarray:
+        """The keys of the reduced words of ``words``, which are of one length."""
+        return self._terms(words)[0].sum(axis=1, dtype=np.uint64)
+
+    def neighbourhoods(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``words``, which are of one length, and the distinct keys of
+        the word's reduced word and of every one that is one edit away."""
+        terms, powers = self._terms(words)
+        until = np.pad(np.cumsum(terms, axis=1, dtype=np.uint64), ((0, 0), (1, 0)))
+        whole = until[:, -1:]
+        deleted = until[:, :-1] + (whole - until[:, 1:]) * np.uint64(INVERSE)
+        replaced = (whole - terms)[:, :, None] + powers[:-1, None] * self.symbols
+        inserted = (until + (whole - until) * np.uint64(BASE))[:, :, None] + powers[:, None] * self.symbols
+        found = np.sort(np.concatenate([whole, deleted, *(x.reshape(len(words), -1) for x in (replaced, inserted))], axis=1))
+        new = np.pad(found[:, 1:] != found[:, :-1], ((0, 0), (1, 0)), constant_values=True)
+        return np.nonzero(new)[0], found[new]
+
+
+def by_length(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows whose words are of one length, with a bounded number of letters."""
+    for batch in batches:
+        for letters, part in batch.groupby(batch["word"].str.len()):
+            size = max(1, LETTERS_AT_ONCE // letters)
+            for start in range(0, len(part), size):
+                yield part.iloc[start:start + size]
 
 
 def near_words(words: DataFrame, symbols: int) -> DataFrame:
     """Each ``word`` of ``words(id, word, n)`` with every ``near`` word one edit away and its ``near_n``."""
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        reduction = Reduction(symbols)
-        for batch in batches:
-            found = np.array([reduction.key(w) for w in batch["word"]], np.uint64)
-            yield pd.DataFrame({"key": found.view(np.int64), "near": batch["word"], "near_n": batch["n"]})
+        for part in by_length(batches):
+            found = Reduction(symbols).keys(part["word"].tolist())
+            yield pd.DataFrame({"key": found.view(np.int64), "near": part["word"], "near_n": part["n"]})
 
     def neighbourhoods(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        reduction = Reduction(symbols)
-        for batch in batches:
-            # A word has as many keys as letters, times a constant.
-            for _, part in batch.groupby(batch["word"].str.len().cumsum() // LETTERS_AT_ONCE):
-                found = [reduction.neighbourhood(w) for w in part["word"]]
-                yield pd.DataFrame({"id": np.repeat(part["id"].to_numpy(), [len(f) for f in found]),
-                                    "key": np.concatenate(found).view(np.int64)})
+        for part in by_length(batches):
+            at, found = Reduction(symbols).neighbourhoods(part["word"].tolist())
+            yield pd.DataFrame({"id": part["id"].to_numpy()[at], "key": found.view(np.int64)})
 
     known = words.mapInPandas(keys, "key long, near string, near_n long")
     asked = words.select("id", "word").mapInPandas(neighbourhoods, "id long, key long")

@@ -96,8 +96,8 @@ def frequent_words(docs: DataFrame, size: int = FREQUENT, share: int = SHARE) ->
                 if len(counts) > 10 * share:
                     # What is below the share so far can only come back by more than it loses here.
                     counts = Counter({w: n for w, n in counts.items() if n * share >= total})
-        found = [(w, n) for w, n in counts.items() if n * share >= total and len(w) <= LETTERS]
-        yield pd.DataFrame(found, columns=["word", "n"])
+        found = [w for w, n in counts.items() if n * share >= total and len(w) <= LETTERS]
+        yield pd.DataFrame({"word": pd.Series(found, dtype="object"), "n": [counts[w] for w in found]})
 
     parts = docs.where(F.col("text").isNotNull()).select("text").mapInPandas(count, "word string, n long")
     top = parts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
