@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,21 +37,21 @@ INVERSE = pow(BASE, -1, 1 << 64)
 def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT) -> DataFrame:
     """``word`` and its occurrences ``n`` in all texts of ``docs(text)``."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, counts = re.compile(f"{LETTER}{{{min_letters},}}").findall, Counter()
         for batch in batches:
-            for text in batch["text"]:
-                counts.update(find(text.translate(LOWER)))
+            for text in batch.column("text"):
+                counts.update(find(text.as_py().translate(LOWER)))
                 if len(counts) > COUNTED:
                     yield found(counts)
                     counts.clear()
         yield found(counts)
 
-    def found(counts: Counter) -> pd.DataFrame:
-        return pd.DataFrame({"word": np.array(list(counts), object), "n": list(counts.values())})
+    def found(counts: Counter) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
     texts = docs.where(F.col("text").isNotNull()).select("text")
-    total = texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    total = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return total.where(F.col("n") >= min_count)
 
 
