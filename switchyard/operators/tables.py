@@ -7,15 +7,21 @@ each write attempt goes to a fresh ``attempt=<id>`` folder, an attempt counts
 once Spark's job commit has written its ``_SUCCESS`` marker, and readers take
 the first committed attempt.  So readers never see half a table, and a
 replayed write of a version (or batch) that already committed is skipped.
+
+A version holds either all rows or a list of parts, such as one per day.
+``replace_parts`` writes only the parts that a load touches; the new version's
+list points to the files of earlier versions for all others.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from switchyard.fs import list_children, path_exists
 from switchyard.functions.text import content_digest
@@ -72,16 +78,60 @@ def version_path(spark: SparkSession, table_dir: str, version: int) -> str | Non
     return committed_attempt(spark, version_folder(table_dir, version))
 
 
-def read_current(spark: SparkSession, table_dir: str, schema=None,
-                 before: int | None = None) -> DataFrame | None:
+def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> int | None:
+    """The latest committed version (below ``before`` when given), or None."""
+    return max((v for v in committed_versions(spark, table_dir) if before is None or v < before), default=None)
+
+
+def read_version(spark: SparkSession, table_dir: str, version: int, schema=None,
+                 parts: Callable[[str], bool] | None = None) -> DataFrame:
+    """The rows of one committed version; of a version made of parts, only
+    those whose label passes ``parts``."""
+    path = version_path(spark, table_dir, version)
+    found = spark.read.parquet(path)
+    if found.columns != PART_LIST:
+        return spark.read.schema(schema).parquet(path) if schema is not None else found
+    # One row per part, such as a day, however many rows the table has.
+    listed = found.collect()
+    schema = schema or StructType.fromJson(json.loads(next(r.schema for r in listed if r.path is None)))
+    paths = [f"{table_dir.rstrip('/')}/{r.path}" for r in listed if r.path and (parts is None or parts(r.part))]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def read_current(spark: SparkSession, table_dir: str, schema=None, before: int | None = None,
+                 parts: Callable[[str], bool] | None = None) -> DataFrame | None:
     """The latest committed version of a versioned table (below ``before``
     when given), or None."""
-    versions = [v for v in committed_versions(spark, table_dir)
-                if before is None or v < before]
-    if not versions:
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version_path(spark, table_dir, versions[-1]))
+    version = latest_version(spark, table_dir, before)
+    return None if version is None else read_version(spark, table_dir, version, schema, parts)
+
+
+PART, PART_LIST = "_part", ["part", "path", "schema"]
+
+
+def replace_parts(rows: DataFrame, table_dir: str, label: Column, touched: Callable[[str], bool],
+                  version: int | None = None) -> str:
+    """Publish a version in which ``rows`` make up every part whose label is
+    ``touched``, and all other parts stay as they are.
+
+    ``label`` gives a row's part; every row must lie in a touched one.  Only
+    ``rows`` are written: the version lists the folders of the other parts,
+    which earlier versions wrote.  Until that list is committed, readers see
+    the version before.
+    """
+    spark, table_dir = rows.sparkSession, table_dir.rstrip("/")
+    if version is not None and (done := version_path(spark, table_dir, version)):
+        return done
+    latest = latest_version(spark, table_dir, version)
+    old = [] if latest is None else spark.read.parquet(version_path(spark, table_dir, latest)).collect()
+    kept = [(r.part, r.path, None) for r in old if r.path and not touched(r.part)]
+    folder = f"parts/{uuid.uuid4().hex}"
+    rows.withColumn(PART, label).write.partitionBy(PART).parquet(f"{table_dir}/{folder}")
+    new = [(name.removeprefix(f"{PART}="), f"{folder}/{name}", None)
+           for name, is_dir in list_children(spark, f"{table_dir}/{folder}") if is_dir and name.startswith(f"{PART}=")]
+    head = (None, None, rows.schema.json())
+    listed = spark.createDataFrame([head, *kept, *new], "part string, path string, schema string")
+    return publish_version(listed.coalesce(1), table_dir, version)
 
 
 def publish_version(df: DataFrame, table_dir: str, version: int | None = None,

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.functions.arith import ratio_or_null, safe_ratio, sum_when_all
-from switchyard.operators.tables import publish_version, read_current, scope_match
+from switchyard.operators.tables import publish_version, read_current, replace_parts, scope_match, scope_months
 from switchyard.sources.tables import read_table
 
 READ_SHEETS = ("источник", "ФВР_new")
@@ -212,26 +212,67 @@ def batch_scopes(loaded: DataFrame, layout: str) -> DataFrame:
         *[F.array_sort(F.collect_set(k)).alias(s) for k, s in zip(spec["keys"], spec["sets"])])
 
 
-def _loaded_and_survivors(grid: DataFrame, layout: str):
+def _covering(rows: DataFrame, scopes: DataFrame, layout: str, later: bool = True) -> tuple:
+    """``rows``, the scopes prepared for a join, and the condition that a
+    scope covers a row (and was loaded after it, if ``later``)."""
     spec = LAYOUTS[layout]
+    # Of equal scopes only the last can matter: it covers the same rows after every one that the others cover.
+    last = scopes.groupBy("min_date", "max_date", *spec["sets"]).agg(F.max("loaded").alias("replaced_at"))
+    rows, exploded, covered = scope_match(rows, last, spec["keys"], spec["sets"], "date")
+    return rows, exploded, covered & (exploded["replaced_at"] > rows["loaded"]) if later else covered
+
+
+def replay_loads(grid: DataFrame, layout: str, loads: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All lines that sheets of ``layout`` load, those still stored after the
+    last load, and every sheet's scope.
+
+    ``loads(load, file)`` orders the files; files load in text order without
+    it, and sheets of a file always do.  A file may load several times: its
+    last load deletes and appends all that the earlier ones did, so only that
+    one counts.  Deleting each sheet's scope and appending its lines in turn
+    then leaves the lines that no later scope covers, which one anti-join finds.
+    """
     loaded = typed_lines(sheet_lines(grid), layout).where(F.col("reason").isNull()).drop("reason")
-    scopes = (batch_scopes(loaded, layout).drop("rows")
-              .withColumnRenamed("file", "s_file").withColumnRenamed("sheet", "s_sheet"))
-    rows, exploded, cond = scope_match(loaded, scopes, spec["keys"], spec["sets"], "date")
-    later = (exploded["s_file"] > rows["file"]) | (
-        (exploded["s_file"] == rows["file"]) & (exploded["s_sheet"] > rows["sheet"]))
-    return loaded, rows.join(exploded, cond & later, "left_anti")
+    if loads is None:
+        loaded = loaded.withColumn("loaded", F.struct("file", "sheet"))
+    else:
+        last = loads.groupBy("file").agg(F.max("load").alias("load"))
+        loaded = loaded.join(last, "file").withColumn("loaded", F.struct("load", "sheet")).drop("load")
+    order = loaded.groupBy("file", "sheet").agg(F.max("loaded").alias("loaded"))
+    scopes = batch_scopes(loaded, layout).drop("rows").join(order, ["file", "sheet"])
+    rows, exploded, covered = _covering(loaded, scopes, layout)
+    return loaded, rows.join(exploded, covered, "left_anti"), scopes
 
 
 def load_layout(grid: DataFrame, layout: str) -> DataFrame:
-    """Apply every sheet of ``layout`` in (file, sheet) order to an empty
-    table: a line survives unless a later sheet's scope covers it.
+    """The table that the sheets of ``layout`` leave when they load one after
+    the other into an empty table."""
+    _, survivors, _ = replay_loads(grid, layout)
+    return survivors.select(*[name for _, name in LAYOUTS[layout]["headers"]])
+
+
+ORIGIN = ("file", "sheet", "row_no")
 
-    Equivalent to deleting each sheet's scope and appending its lines in
-    turn, computed in one anti-join against all later scopes.
+
+def store_loads(grid: DataFrame, table_dir: str, layout: str, loads: DataFrame | None = None,
+                origin: bool = False, version: int | None = None) -> str:
+    """Load the sheets of ``layout`` into the stored table, as one new version.
+
+    Stored rows that a sheet covers are replaced, all others stay.  The table
+    is kept in parts by month, and months that no sheet covers are neither
+    read nor written again.  With ``origin`` rows keep their file, sheet and line.
     """
-    _, survivors = _loaded_and_survivors(grid, layout)
-    return survivors.select(*[name for _, name in LAYOUTS[layout]["headers"]])
+    spec = LAYOUTS[layout]
+    columns = [*(ORIGIN if origin else ()), *[name for _, name in spec["headers"]]]
+    _, table, scopes = replay_loads(grid, layout, loads)
+    table = table.select(*columns)
+    months = {r.month for r in scope_months(scopes).select(
+        F.date_format("scope_month", "yyyy-MM").alias("month")).distinct().collect()}
+    stored = read_current(grid.sparkSession, table_dir, before=version, parts=months.__contains__)
+    if stored is not None:
+        rows, exploded, covered = _covering(stored, scopes, layout, later=False)
+        table = rows.join(exploded, covered, "left_anti").select(*columns).unionByName(table)
+    return replace_parts(table, table_dir, F.date_format("date", "yyyy-MM"), months.__contains__, version)
 
 
 def sheet_load_call_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -248,7 +289,7 @@ def sheet_replacement_audit(spark: SparkSession, root: str) -> DataFrame:
     grid = read_grid(spark, root)
     parts = []
     for layout in LAYOUTS:
-        loaded, survivors = _loaded_and_survivors(grid, layout)
+        loaded, survivors, _ = replay_loads(grid, layout)
         counts = (loaded.groupBy("file", "sheet").agg(F.count(F.lit(1)).alias("loaded"))
                   .join(survivors.groupBy("file", "sheet").agg(F.count(F.lit(1)).alias("kept")),
                         ["file", "sheet"], "left"))
@@ -352,14 +393,7 @@ def publish_sheet_load(spark: SparkSession, root: str, table_dir: str, layout: s
     grid = read_grid(spark, root)
     if strict and sheet_rejects_from(grid).limit(1).count() > 0:
         raise ValueError("sheet load has rejected sheets or lines; see sheet_rejects")
-    table, stored = load_layout(grid, layout), read_current(spark, table_dir)
-    if stored is not None:
-        spec = LAYOUTS[layout]
-        loaded = typed_lines(sheet_lines(grid), layout).where(F.col("reason").isNull()).drop("reason")
-        rows, exploded, covered = scope_match(stored, batch_scopes(loaded, layout).drop("rows", "file", "sheet"),
-                                              spec["keys"], spec["sets"], "date")
-        table = rows.join(exploded, covered, "left_anti").select(*table.columns).unionByName(table)
-    path = publish_version(table, table_dir)
+    path = store_loads(grid, table_dir, layout)
     if rejects_dir:
         publish_version(sheet_rejects_from(grid), rejects_dir)
     return path

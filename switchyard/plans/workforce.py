@@ -12,13 +12,15 @@ the mart grain before facts meet each other.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.functions.arith import ratio_or_null, safe_ratio
 from switchyard.operators import workforce as W
-from switchyard.operators.tables import publish_version, read_current, replace_window
+from switchyard.operators.tables import publish_version, read_current, read_version, replace_parts, replace_window
+from switchyard.session import run_folder
 from switchyard.sources.tables import read_table
 
 
@@ -171,16 +173,33 @@ def workforce_mart_refresh(spark: SparkSession, root: str,
 
 
 def publish_mart(spark: SparkSession, root: str, mart_dir: str, as_of=W.DEFAULT_AS_OF,
-                 zone: str = W.DEFAULT_ZONE, skills: Sequence[int] = W.DEFAULT_SKILLS) -> str:
+                 zone: str = W.DEFAULT_ZONE, skills: Sequence[int] = W.DEFAULT_SKILLS,
+                 version: int | None = None) -> str:
     """Load the mart for ``as_of`` into the stored mart table: rows of the
-    batch's regions dated on or after its first date are replaced, and the
-    result is published whole as a new version partitioned by date."""
-    batch = workforce_mart(spark, root, as_of, zone, skills)
-    current = read_current(spark, mart_dir)
+    batch's regions dated on or after its first date are replaced.
+
+    The result is a new version of the whole table.  Days before the batch are
+    neither read nor written again, and earlier versions stay readable."""
+    batch, since = workforce_mart(spark, root, as_of, zone, skills), W.window_dates(as_of)[0]
+
+    def from_since(day: str) -> bool:
+        return day >= str(since)
+
+    current = read_current(spark, mart_dir, before=version, parts=from_since)
     table = batch if current is None else replace_window(
-        current.select(*batch.columns), batch, "mrf_target_id", "date",
-        since=W.window_dates(as_of)[0])
-    return publish_version(table, mart_dir, partition_by=("date",))
+        current.select(*batch.columns), batch, "mrf_target_id", "date", since=since)
+    return replace_parts(table, mart_dir, F.date_format("date", "yyyy-MM-dd"), from_since, version)
+
+
+def mart_publish(spark: SparkSession, root: str,
+                 refreshes: Sequence = (W.shift_date(W.DEFAULT_AS_OF, -2), W.DEFAULT_AS_OF)) -> DataFrame:
+    """Every version of a mart table that is refreshed for one date after the other."""
+    mart_dir = run_folder(spark, "mart")
+    for version, as_of in enumerate(refreshes, 1):
+        publish_mart(spark, root, mart_dir, as_of, version=version)
+    versions = [read_version(spark, mart_dir, v).select(F.lit(v).alias("version"), "*")
+                for v in range(1, len(refreshes) + 1)]
+    return reduce(DataFrame.unionByName, versions)
 
 
 def _whole_period_queue_facts(star: _Star) -> DataFrame:
@@ -459,6 +478,11 @@ SELECT * FROM old WHERE NOT (date >= DATE '2026-03-14'
 UNION ALL SELECT * FROM new
 """
 
+MART_PUBLISH_SQL = f"""
+SELECT 1 AS version, * FROM ({_mart_sql("2026-03-12", "2026-03-14", dense=False)})
+UNION ALL SELECT 2, * FROM ({WORKFORCE_MART_REFRESH_SQL})
+"""
+
 _ZONE_BRIDGE = """SELECT date_id, interval_id, local_date, local_interval_name
   FROM interval_bridge WHERE time_zone_code = 'Russian Standard Time'"""
 

@@ -4,7 +4,7 @@ and outbox appends, each run twice to show replays add nothing."""
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from switchyard.operators.tables import committed_versions, read_current, version_path
+from switchyard.operators.tables import committed_versions, read_current, read_version
 from switchyard.plans import chat, incidents, mail, runs, sheets, workforce
 from switchyard.sources.tables import read_table
 
@@ -30,7 +30,7 @@ def test_sheet_reload_changes_nothing(spark, data_dir, tmp_root):
     for _ in range(2):
         sheets.publish_sheet_load(spark, root, f"{tmp_root}/calls", "call_stats", f"{tmp_root}/rej")
     assert committed_versions(spark, f"{tmp_root}/calls") == [0, 1]
-    v0 = spark.read.parquet(version_path(spark, f"{tmp_root}/calls", 0))
+    v0 = read_version(spark, f"{tmp_root}/calls", 0)
     v1 = read_current(spark, f"{tmp_root}/calls")
     assert v0.exceptAll(v1).count() == 0 and v1.exceptAll(v0).count() == 0
 
