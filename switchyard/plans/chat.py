@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.fs import path_exists
+from switchyard.operators.running import with_earlier_max
 from switchyard.operators.tables import append_table, outbox_write
-from switchyard.sources.chat import chat_update_scan, distinct_updates
+from switchyard.sources.chat import chat_update_scan, distinct_updates, read_polls
 from switchyard.sources.tables import read_table
 
 # Task names the bot accepts as commands.
@@ -128,6 +129,43 @@ def latest_chat_update(spark: SparkSession, root: str) -> DataFrame:
     return latest.select("chat_id", "m.update_id", "m.sent_at", "m.text")
 
 
+def poll_offsets_from(polls: DataFrame) -> DataFrame:
+    """What each poll brought beyond all earlier ones.
+
+    ``offset`` is the id to read on from, one after the largest that any
+    earlier poll brought.  ``updates`` counts the distinct ids of the poll,
+    ``fresh`` those from the offset on, and ``lost`` the ids missing between
+    the offset and the first fresh one.
+    """
+    ids = F.array_compact(F.array_distinct(F.transform(
+        "result", lambda u: F.try_variant_get(u, "$.update_id", "bigint"))))
+    brought = read_polls(polls).select("poll_id", "fetched_at", "state", F.coalesce(ids, F.array().cast("array<bigint>")).alias("ids"))
+    brought = brought.withColumn("newest", F.array_max("ids"))
+    after = with_earlier_max(brought, "newest", ("fetched_at", "poll_id"), "earlier")
+    after = after.withColumn("offset", F.col("earlier") + 1).withColumn(
+        "new", F.filter("ids", lambda i: F.col("offset").isNull() | (i >= F.col("offset"))))
+    return after.select(
+        "poll_id", "state", "offset", F.size("ids").alias("updates"), F.size("new").alias("fresh"),
+        F.coalesce(F.array_min("new") - F.col("offset"), F.lit(0)).alias("lost"))
+
+
+def chat_poll_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """For every bot poll, where to read on, what was new and what was lost before it."""
+    return poll_offsets_from(read_table(spark, root, "chat_polls"))
+
+
+CHAT_POLL_OFFSETS_SQL = """
+WITH p AS (SELECT poll_id, fetched_at, CASE WHEN NOT json_valid(response) THEN 'malformed'
+    WHEN json_type(response, '$.ok') = 'BOOLEAN' AND response->>'$.ok' = 'true' THEN 'ok' ELSE 'failed' END AS state, response
+  FROM chat_polls),
+b AS (SELECT poll_id, fetched_at, state, CASE WHEN state = 'ok' THEN
+    list_distinct(list_transform(json_extract(response, '$.result[*]'), lambda u: CAST(u->>'$.update_id' AS BIGINT))) ELSE [] END AS ids FROM p),
+o AS (SELECT *, 1 + MAX(list_max(ids)) OVER (ORDER BY fetched_at, poll_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS o FROM b),
+f AS (SELECT *, CASE WHEN o IS NULL THEN ids ELSE list_filter(ids, lambda i: i >= o) END AS new FROM o)
+SELECT poll_id, state, o AS "offset", CAST(len(ids) AS INTEGER) AS updates, CAST(len(new) AS INTEGER) AS fresh,
+  COALESCE(list_min(new) - o, 0) AS lost FROM f
+"""
+
 _UPDATES_SQL = """
   WITH p AS (SELECT poll_id, response FROM chat_polls
              WHERE json_valid(response) AND json_type(response, '$.ok') = 'BOOLEAN'

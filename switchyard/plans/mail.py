@@ -19,6 +19,7 @@ from switchyard.functions.arith import contains_any
 from switchyard.functions.text import normalize_subject, relay_comment, resolve_sender, tokenize
 from switchyard.operators.tables import outbox_write
 from switchyard.plans.tickets import THREAD_CLOSED, is_open, latest_snapshots
+from switchyard.sources.landed import mail_from_lines
 from switchyard.sources.tables import read_table
 
 # Sender address fragments trusted for triage and for report routing.
@@ -44,6 +45,11 @@ def with_sender(mail: DataFrame) -> DataFrame:
         F.col("sender_type"), F.col("sender_smtp"), F.col("sender_address")))
 
 
+def mail_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The mail table read from landed JSON lines."""
+    return mail_from_lines(read_table(spark, root, "mail_lines"))
+
+
 def effective_lexicon_from(lexicon: DataFrame) -> DataFrame:
     """One weight per distinct text: the row loaded last (largest seq) wins."""
     return lexicon.groupBy("text").agg(F.max_by("score", "seq").alias("score"))
@@ -253,6 +259,19 @@ def _strip_sql(expr: str, passes: int) -> str:
     return expr
 
 
+MAIL_SCAN_SQL = """
+WITH v AS (SELECT * FROM mail_lines WHERE json_valid(line)),
+c AS (SELECT * FROM v WHERE json_type(line) = 'OBJECT' AND json_type(line, '$.mail_id') IN ('UBIGINT', 'BIGINT')
+  QUALIFY row_number() OVER (PARTITION BY CAST(line->>'$.mail_id' AS BIGINT) ORDER BY line_id DESC) = 1)
+SELECT CAST(line->>'$.mail_id' AS BIGINT) AS mail_id, folder, line->>'$.sender_type' AS sender_type,
+  line->>'$.sender_address' AS sender_address, line->>'$.sender_smtp' AS sender_smtp, line->>'$.to' AS "to",
+  line->>'$.subject' AS subject, line->>'$.body' AS body,
+  CASE WHEN regexp_full_match(line->>'$.sent_on', '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+    THEN try_strptime(line->>'$.sent_on', '%Y-%m-%dT%H:%M:%S') END AS sent_on,
+  CAST(json_extract(line, '$.attachments') AS VARCHAR[]) AS attachments
+FROM c
+"""
+
 _SENDER_SQL = "CASE WHEN sender_type = 'EX' THEN sender_smtp ELSE sender_address END"
 
 _TRIAGE_SQL = f"""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.arith import ratio_or_null, safe_ratio
 from switchyard.operators import workforce as W
+from switchyard.operators.erlang import agents_needed
 from switchyard.operators.tables import publish_version, read_current, read_version, replace_parts, replace_window
 from switchyard.session import run_folder
 from switchyard.sources.tables import read_table
@@ -273,6 +274,29 @@ def staffing_gap(spark: SparkSession, root: str, zone: str = W.DEFAULT_ZONE,
     return sums.withColumn("gap_m", F.col("scheduled_m") - F.col("required_m"))
 
 
+def required_agents(spark: SparkSession, root: str, zone: str = W.DEFAULT_ZONE, scenario: int = 3,
+                    target: float = 0.8, within_s: float = 20) -> DataFrame:
+    """Agents that answer ``target`` of each half hour's forecast calls within
+    ``within_s`` seconds, against those scheduled."""
+    star, cell = _Star(spark, root, zone), ["date", "interval", "skill_id"]
+
+    def localized(fact: DataFrame) -> DataFrame:
+        return W.localize(fact.where(F.col("scenario_id") == scenario), star.zone).withColumns(
+            {"date": F.col("local_date"), "interval": F.col("local_interval_name")})
+
+    seconds = [F.coalesce(F.sum(c), F.lit(0.0)) for c in ("forecasted_talk_time_s", "forecasted_after_call_work_s")]
+    forecast = localized(star.workload_forecast).groupBy(*cell).agg(
+        F.sum("forecasted_calls").alias("calls"), (seconds[0] + seconds[1]).alias("work_s"))
+    scheduled = localized(star.staff_schedule).groupBy(*cell).agg((F.sum("scheduled_resources_m") / 30).alias("scheduled"))
+    busy = (F.col("calls") > 0) & (F.col("work_s") > 0)
+    need = forecast.select(*cell, "calls", F.when(busy, F.col("work_s") / F.col("calls")).alias("aht_s"),
+                           (F.col("work_s") / 1800).alias("load"))
+    need = need.withColumn("need", agents_needed(target, within_s)("load", "aht_s"))
+    return need.join(scheduled, cell, "left").select(
+        *cell, "calls", "aht_s", "load", "need.agents", "need.service_level", "scheduled",
+        (F.col("scheduled") - F.col("need.agents")).alias("gap"))
+
+
 def handle_time_quantiles(spark: SparkSession, root: str, accuracy: int = 100000) -> DataFrame:
     """Approximate median and 90th percentile of talk seconds per answered
     call, per skill.  ``percentile_approx`` merges per-partition sketches, so a
@@ -483,6 +507,26 @@ SELECT 1 AS version, * FROM ({_mart_sql("2026-03-12", "2026-03-14", dense=False)
 UNION ALL SELECT 2, * FROM ({WORKFORCE_MART_REFRESH_SQL})
 """
 
+#: The same formula by summation, started from the largest term so that nothing overflows.
+_ERLANG_TERMS = """list_sum(list_transform(generate_series(0, n - 1), lambda k:
+    exp(k * ln(load) - lgamma(k + 1) - n * ln(load) + lgamma(n + 1))))"""
+REQUIRED_AGENTS_SQL = f"""
+WITH z AS (SELECT date_id, interval_id, local_date, local_interval_name FROM interval_bridge WHERE time_zone_code = '{{zone}}'),
+f AS (SELECT local_date AS date, local_interval_name AS interval, skill_id, SUM(forecasted_calls) AS calls,
+    COALESCE(SUM(forecasted_talk_time_s), 0) + COALESCE(SUM(forecasted_after_call_work_s), 0) AS w
+  FROM workload_forecast JOIN z USING (date_id, interval_id) WHERE scenario_id = 3 GROUP BY ALL),
+s AS (SELECT local_date AS date, local_interval_name AS interval, skill_id, SUM(scheduled_resources_m) / 30 AS scheduled
+  FROM staff_schedule JOIN z USING (date_id, interval_id) WHERE scenario_id = 3 GROUP BY ALL),
+g AS (SELECT *, CASE WHEN calls > 0 AND w > 0 THEN w / calls END AS aht_s, w / 1800 AS load FROM f),
+n AS (SELECT *, UNNEST(generate_series(CAST(floor(load) AS BIGINT) + 1, CAST(ceil(load + 4 * sqrt(load)) AS BIGINT) + 4)) AS n
+  FROM (SELECT DISTINCT load, aht_s FROM g WHERE aht_s IS NOT NULL)),
+l AS (SELECT load, aht_s, n, 1 - (n / (n - load)) / (n / (n - load) + {_ERLANG_TERMS}) * exp(-20 * (n - load) / aht_s) AS level FROM n),
+b AS (SELECT load, aht_s, MIN(n) AS n, arg_min(level, n) AS level FROM l WHERE level >= 0.8 GROUP BY ALL)
+SELECT date, interval, skill_id, calls, g.aht_s, g.load, CAST(COALESCE(b.n, 0) AS INTEGER) AS agents,
+  b.level AS service_level, scheduled, scheduled - COALESCE(b.n, 0) AS gap
+FROM g LEFT JOIN b ON b.load = g.load AND b.aht_s = g.aht_s LEFT JOIN s USING (date, interval, skill_id)
+""".replace("{zone}", W.DEFAULT_ZONE)
+
 _ZONE_BRIDGE = """SELECT date_id, interval_id, local_date, local_interval_name
   FROM interval_bridge WHERE time_zone_code = 'Russian Standard Time'"""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from switchyard.functions.json_text import json_type_is, with_whole_json
 from switchyard.functions.timefn import epoch_seconds_to_ntz
 
 UPDATE_COLUMNS = ("update_id", "message_id", "user_id", "first_name", "chat_id", "sent_at", "text")
@@ -22,29 +23,32 @@ UPDATE_FIELDS = (
 )
 
 
+def read_polls(polls: DataFrame) -> DataFrame:
+    """Each poll with its ``state`` and the ``result`` list it brought.
+
+    A response that is not valid JSON as a whole is ``malformed``, one whose
+    ``ok`` is not the JSON value true is ``failed``; both bring NULL.
+    """
+    parsed = with_whole_json(polls, "response", "v").drop("response")
+    ok = F.try_variant_get("v", "$.ok", "variant")
+    good = json_type_is(ok, "BOOLEAN") & F.coalesce(F.try_variant_get("v", "$.ok", "boolean"), F.lit(False))
+    state = F.when(F.col("v").isNull(), "malformed").when(good, "ok").otherwise("failed")
+    return parsed.withColumn("state", state).withColumn(
+        "result", F.when(F.col("state") == "ok", F.try_variant_get("v", "$.result", "array<variant>"))).drop("v")
+
+
 def chat_update_scan(polls: DataFrame) -> DataFrame:
     """One row per text message update of every well-formed, successful poll.
 
-    Each response is parsed once (``try_parse_json``: NULL for text that is
-    not valid JSON, so a truncated response is skipped); ``ok`` must be the
-    JSON value true; fields are read with the declared types above, and an
+    Fields are read with the declared types above, and an
     update counts only when its ``message`` holds a JSON string ``text``
     (edited messages and non-text messages are skipped).  Updates repeated
     across polls are not merged here.
     """
-    # The parser ignores text behind a value, so the response is read as the
-    # first of two list elements: with anything behind it, the 0 is not second and last.
-    listed = polls.select("poll_id", F.try_parse_json(F.concat(F.lit("["), "response", F.lit(",0]"))).alias("all"))
-    whole = (F.try_variant_get("all", "$[1]", "int") == 0) & F.try_variant_get("all", "$[2]", "variant").isNull()
-    parsed = listed.where(whole).select("poll_id", F.try_variant_get("all", "$[0]", "variant").alias("v"))
-    ok = F.try_variant_get("v", "$.ok", "variant")
-    good = parsed.where((F.schema_of_variant(ok) == "BOOLEAN")
-                        & F.coalesce(F.try_variant_get("v", "$.ok", "boolean"), F.lit(False)))
-    updates = good.select("poll_id", F.explode(
-        F.try_variant_get("v", "$.result", "array<variant>")).alias("u"))
+    updates = read_polls(polls.select("poll_id", "response")).select("poll_id", F.explode("result").alias("u"))
     text = F.try_variant_get("u", "$.message.text", "variant")
     fields = {name: F.try_variant_get("u", path, dtype) for name, path, dtype in UPDATE_FIELDS}
-    return (updates.where(F.coalesce(F.schema_of_variant(text) == "STRING", F.lit(False)))
+    return (updates.where(json_type_is(text, "STRING"))
             .select("poll_id", *[fields[c].alias(c) for c in UPDATE_COLUMNS if c != "sent_at"],
                     epoch_seconds_to_ntz(fields["date"]).alias("sent_at"))
             .select("poll_id", *UPDATE_COLUMNS))

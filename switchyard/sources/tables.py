@@ -58,6 +58,8 @@ MAIL = _struct(
     ("sender_smtp", _S), ("to", _S), ("subject", _S), ("body", _S),
     ("sent_on", _TS), ("attachments", T.ArrayType(_S)))
 
+MAIL_LINES = _struct(("line_id", _L), ("folder", _S), ("file", _S), ("line", _S))
+
 LEXICON = _struct(("seq", _I), ("text", _S), ("score", _I))
 
 ISSUE_FIELDS = _struct(
@@ -87,6 +89,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "sheet_cells": SHEET_CELLS,
     "incidents": INCIDENTS,
     "mail": MAIL,
+    "mail_lines": MAIL_LINES,
     "lexicon": LEXICON,
     "issue_snapshots": ISSUE_SNAPSHOTS,
     "run_log": RUN_LOG,
