@@ -100,6 +100,12 @@ def seconds_of_day(ts: Column) -> Column:
     return F.floor(micros_of_day(ts) / F.lit(1_000_000)).cast("int")
 
 
+def check_of(ts: Column, first: dt.datetime, every_s: int) -> Column:
+    """Number of the first check at or after a wall time, for checks every
+    ``every_s`` seconds from ``first`` (number 0) on."""
+    return F.ceil(micros_between(ntz_literal(first), ts) / F.lit(every_s * 1_000_000)).cast("int")
+
+
 def iso_week_year(ts: Column) -> Column:
     """ISO-8601 week-numbering year of a date or timestamp."""
     return F.extract(F.lit("YEAROFWEEK"), ts).cast("int")

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.arith import ratio_or_null
 from switchyard.functions.text import last_nonblank_line
-from switchyard.functions.timefn import micros_of_day, ntz_literal, seconds_of_day, slots_at_or_before
+from switchyard.functions.timefn import check_of, micros_of_day, ntz_literal, seconds_of_day, slots_at_or_before
 from switchyard.operators.schedule import DEFAULT_RULES, calendar_gate, rules_frame
 from switchyard.operators.tables import outbox_write
 from switchyard.sources.tables import read_table
 
 PERIOD_START = dt.date(2026, 1, 1)
 PERIOD_END = dt.date(2026, 3, 31)
+# The scheduler looks every quarter hour over the period.
+FIRST_CHECK, LAST_CHECK, CHECK_EVERY_S = dt.datetime(2026, 1, 1), dt.datetime(2026, 3, 31, 23, 45), 900
 
 
 def last_run_per_day(spark: SparkSession, root: str) -> DataFrame:
@@ -84,48 +86,55 @@ def publish_run_alerts(alerts: DataFrame, outbox_path: str) -> None:
     outbox_write(alert_messages(alerts), outbox_path, key_col="source_key")
 
 
-def due_tasks_from(runs: DataFrame, rules_df: DataFrame, first: dt.datetime,
-                   last: dt.datetime, substring_days: bool = False) -> DataFrame:
-    """Tasks due at each full-hour instant from ``first`` to ``last``.
+def due_tasks_from(runs: DataFrame, rules_df: DataFrame, first: dt.datetime, last: dt.datetime,
+                   every_s: int = 3600, substring_days: bool = False, started: bool = False) -> DataFrame:
+    """Tasks due at each check, every ``every_s`` seconds from ``first`` to ``last``.
 
-    Due when the rule fires on the instant's date and a slot ``s`` of that
+    Due when the rule fires on the check's date and a slot ``s`` of that
     date has ``last_run < s <= instant``, where ``last_run`` is the task's
-    latest run that date up to the instant, cut to whole seconds.
+    latest run that date up to the check, cut to whole seconds.  ``first_slot_s`` is the
+    earliest such slot.
+
+    With ``started`` a due task starts at once and that start counts as a run
+    later on.  After a check no slot up to it is left, so only
+    slots since the day's previous check can be due.
     """
-    instants = (rules_df
-                .withColumn("instant", F.explode(F.sequence(
-                    ntz_literal(first), ntz_literal(last), F.expr("INTERVAL 1 HOUR"))))
-                .withColumn("date", F.to_date("instant"))
-                .where(calendar_gate(F.col("date"), substring_days))
-                .withColumn("hour", F.hour("instant"))
-                .withColumn("kind", F.lit(1)))
-    # A run at or before a full hour h counts from instant h on: its bucket is
-    # the ceiling of its time of day in hours.  One row per task, day and hour.
-    buckets = (runs.join(rules_df.select("task").distinct(), "task", "left_semi")
-               .withColumn("date", F.to_date("ts"))
-               .withColumn("hour", F.ceil(micros_of_day(F.col("ts")) / F.lit(3_600_000_000))
-                           .cast("int"))
-               .groupBy("task", "date", "hour").agg(F.max("ts").alias("run_ts"))
-               .withColumn("kind", F.lit(0)))
-    both = instants.unionByName(buckets, allowMissingColumns=True)
-    upto = (Window.partitionBy("task", "date").orderBy("hour", "kind")
+    checks = (rules_df
+              .select("*", F.posexplode(F.sequence(ntz_literal(first), ntz_literal(last),
+                                                   F.make_dt_interval(secs=F.lit(every_s)))).alias("check", "instant"))
+              .withColumn("date", F.to_date("instant"))
+              .where(calendar_gate(F.col("date"), substring_days))
+              .withColumn("kind", F.lit(1)))
+    # A run counts from the first check at or after it: one row per task, day and check.
+    seen = (runs.join(rules_df.select("task").distinct(), "task", "left_semi")
+            .withColumn("date", F.to_date("ts"))
+            .withColumn("check", check_of(F.col("ts"), first, every_s))
+            .groupBy("task", "date", "check").agg(F.max("ts").alias("run_ts"))
+            .withColumn("kind", F.lit(0)))
+    upto = (Window.partitionBy("task", "date").orderBy("check", "kind")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    seen = both.withColumn("last_run", F.max("run_ts").over(upto)).where(F.col("kind") == 1)
-    t_s = F.col("hour") * 3600
-    through_now = slots_at_or_before(t_s, F.col("start_s"), F.col("step_s"), F.col("n_slots"))
-    through_last = F.when(F.col("last_run").isNull(), F.lit(0)).otherwise(
-        slots_at_or_before(seconds_of_day(F.col("last_run")), F.col("start_s"),
-                           F.col("step_s"), F.col("n_slots")))
-    return (seen.select("instant", "task", (through_now - through_last).cast("int")
-                        .alias("slots_due"))
+    merged = (checks.unionByName(seen, allowMissingColumns=True)
+              .withColumn("last_run", F.max("run_ts").over(upto)).where(F.col("kind") == 1))
+
+    def slots_until(second):
+        return slots_at_or_before(second, F.col("start_s"), F.col("step_s"), F.col("n_slots"))
+
+    now = seconds_of_day(F.col("instant"))
+    handled = F.when(F.col("last_run").isNull(), F.lit(0)).otherwise(slots_until(seconds_of_day(F.col("last_run"))))
+    if started:
+        again = (F.col("check") > 0) & (now >= every_s)
+        handled = F.greatest(handled, F.when(again, slots_until(now - every_s)).otherwise(F.lit(0)))
+    return (merged.select("instant", "task", (slots_until(now) - handled).cast("int").alias("slots_due"),
+                          (F.col("start_s") + handled * F.col("step_s")).cast("int").alias("first_slot_s"))
             .where(F.col("slots_due") > 0))
 
 
 def due_tasks(spark: SparkSession, root: str, rules=DEFAULT_RULES,
               first: dt.datetime = dt.datetime(2026, 1, 1, 0),
-              last: dt.datetime = dt.datetime(2026, 3, 31, 23),
+              last: dt.datetime = dt.datetime(2026, 3, 31, 23), every_s: int = 3600,
               successes_only: bool = False) -> DataFrame:
-    """Audit of the run log at every full hour: which tasks were due.
+    """Audit of the run log at every full hour (or every ``every_s`` seconds):
+    which tasks were due.
 
     Every run counts as the last run, whatever its outcome; with
     ``successes_only`` only ``Done`` runs do, so a failed slot stays due and
@@ -133,7 +142,14 @@ def due_tasks(spark: SparkSession, root: str, rules=DEFAULT_RULES,
     log = read_table(spark, root, "run_log")
     if successes_only:
         log = log.where(F.col("status") == "Done")
-    return due_tasks_from(log, rules_frame(spark, rules), first, last)
+    return due_tasks_from(log, rules_frame(spark, rules), first, last, every_s).drop("first_slot_s")
+
+
+def scheduler_replay(spark: SparkSession, root: str, rules=DEFAULT_RULES, first: dt.datetime = FIRST_CHECK,
+                     last: dt.datetime = LAST_CHECK, every_s: int = CHECK_EVERY_S) -> DataFrame:
+    """What the scheduler would have started, had it looked every quarter hour."""
+    due = due_tasks_from(read_table(spark, root, "run_log"), rules_frame(spark, rules), first, last, every_s, started=True)
+    return due.select(F.col("instant").alias("started_at"), "task", "slots_due", "first_slot_s")
 
 
 def missed_slots_from(runs: DataFrame, rules_df: DataFrame, first: dt.date,
@@ -227,6 +243,27 @@ c AS (SELECT x.t AS instant, x.task, CAST(COUNT(*) AS INTEGER) AS slots_due
 SELECT instant, task, slots_due FROM c
 """
 
+SCHEDULER_REPLAY_SQL = f"""
+WITH RECURSIVE {_RULES_SQL},
+-- One check after the other: a start is the last run for the checks that follow.
+c AS (SELECT r.task, d.d, k.k * 900 AS t FROM rules r,
+    (SELECT CAST(UNNEST(generate_series(DATE '2026-01-01', DATE '2026-03-31', INTERVAL 1 DAY)) AS DATE) AS d) d,
+    (SELECT UNNEST(generate_series(0, 95)) AS k) k WHERE {_GATE_SQL.format(d='d.d')}),
+l AS (SELECT c.task, c.d, c.t, (SELECT MAX(floor(epoch(x.ts - CAST(c.d AS TIMESTAMP)))) FROM run_log x
+    WHERE x.task = c.task AND CAST(x.ts AS DATE) = c.d AND x.ts <= CAST(c.d AS TIMESTAMP) + to_seconds(c.t)) AS logged FROM c),
+s AS (SELECT task, d, t, slots, CASE WHEN len(slots) > 0 THEN t END AS started FROM (
+    SELECT l.*, (SELECT COALESCE(list(s ORDER BY s), []) FROM slots WHERE slots.task = l.task AND s <= l.t AND s > COALESCE(l.logged, -1)) AS slots
+    FROM l WHERE t = 0)
+  UNION ALL
+  SELECT task, d, t, slots, CASE WHEN len(slots) > 0 THEN t ELSE started END FROM (
+    SELECT l.task, l.d, l.t, p.started, (SELECT COALESCE(list(s ORDER BY s), []) FROM slots WHERE slots.task = l.task AND s <= l.t
+        AND s > greatest(COALESCE(l.logged, -1), COALESCE(p.started, -1))) AS slots
+    FROM s p JOIN l ON l.task = p.task AND l.d = p.d AND l.t = p.t + 900))
+SELECT CAST(d AS TIMESTAMP) + to_seconds(t) AS started_at, task, CAST(len(slots) AS INTEGER) AS slots_due,
+  CAST(slots[1] AS INTEGER) AS first_slot_s
+FROM s WHERE len(slots) > 0
+"""
+
 MISSED_SLOTS_SQL = f"""
 WITH {_RULES_SQL},
 days AS (SELECT CAST(UNNEST(generate_series(DATE '2026-01-01', DATE '2026-03-31', INTERVAL 1 DAY)) AS DATE) AS d),
