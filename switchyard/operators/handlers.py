@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import json
 import traceback
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from switchyard.sources.tables import RUN_LOG
 
@@ -64,16 +65,13 @@ def _run_rows(batches: Iterator[pd.DataFrame], handlers: Mapping[str, Handler],
             except Exception:
                 status.append("Error")
                 errors.append(traceback.format_exc())
-        yield pd.DataFrame({
-            "ts": pdf["requested_at"], "task": pdf["name"], "worker": worker,
-            "status": status, "customer": pdf["customer"], "system": pdf["origin"],
-            "error": errors, "push_it": pdf["push_it"],
-        })
+        yield pdf.assign(ts=pdf["requested_at"], task=pdf["name"], worker=worker, status=status,
+                         system=pdf["origin"], error=errors)
 
 
 def apply_handlers(requests: DataFrame, handlers: Mapping[str, Handler] | None = None,
-                   worker: str = "cycle") -> DataFrame:
-    """One run-log row per request.
+                   worker: str = "cycle", carry: Sequence[str] = ()) -> DataFrame:
+    """One run-log row per request, with the ``carry`` columns of the request behind it.
 
     ``requests`` needs ``origin, name, handler, customer, requested_at,
     params`` (JSON text) and ``push_it``.  Only these columns cross into
@@ -81,5 +79,6 @@ def apply_handlers(requests: DataFrame, handlers: Mapping[str, Handler] | None =
     """
     registry = dict(DEFAULT_HANDLERS if handlers is None else handlers)
     cols = requests.select("origin", "name", "handler", "customer", "requested_at",
-                           "params", F.col("push_it").cast("boolean").alias("push_it"))
-    return cols.mapInPandas(lambda it: _run_rows(it, registry, worker), RUN_LOG)
+                           "params", F.col("push_it").cast("boolean").alias("push_it"), *carry)
+    schema = StructType([*RUN_LOG, *[requests.schema[c] for c in carry]])
+    return cols.mapInPandas(lambda batches: (rows[schema.names] for rows in _run_rows(batches, registry, worker)), schema)

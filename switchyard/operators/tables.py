@@ -157,6 +157,20 @@ def append_table(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -
     writer.parquet(target)
 
 
+def not_stored(rows: DataFrame, target: str, key: str, part: str) -> DataFrame:
+    """The rows whose ``key`` the table at ``target`` lacks.
+
+    The table is partitioned by ``part``, which a key determines, so only the
+    partitions that ``rows`` touch are read.
+    """
+    spark = rows.sparkSession
+    if not path_exists(spark, target):
+        return rows
+    touched = [row[0] for row in rows.select(part).distinct().collect()]
+    stored = spark.read.parquet(target).where(F.col(part).isin(touched)).select(part, key)
+    return rows.join(stored, [part, key], "left_anti")
+
+
 def replace_window(target: DataFrame, batch: DataFrame, key: str, date_col: str,
                    since) -> DataFrame:
     """Drop target rows whose ``key`` occurs in the batch and whose date is on

@@ -3,6 +3,8 @@
 * ``merged_requests`` - one feed of task requests: routed mail, chat
   commands and due schedules (a task requested and due appears twice).
 * ``task_cycle`` - runs each request's handler and yields run-log rows.
+* ``work_off_requests`` - the same loop with a stored log: each request runs
+  once, and what ran is no longer due.
 * ``outbox_messages`` - every outgoing message of one cycle with a
   content-derived id, so a replayed cycle never sends twice.
 * ``ticket_notifications`` - chat posts and mails about tracker events.
@@ -10,12 +12,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchyard.functions.text import spell_digits
-from switchyard.operators.handlers import apply_handlers
-from switchyard.operators.tables import OUTBOX_CONTENT, outbox_write, with_message_id
+from switchyard.fs import path_exists
+from switchyard.functions.text import content_digest, spell_digits
+from switchyard.functions.timefn import check_of, ntz_literal
+from switchyard.operators.handlers import Handler, apply_handlers
+from switchyard.operators.schedule import DEFAULT_RULES, rules_frame
+from switchyard.operators.tables import OUTBOX_CONTENT, append_table, not_stored, outbox_write, with_message_id
 from switchyard.plans import chat, mail as mailjobs, runs, tickets
 from switchyard.sources.tables import read_table
 
@@ -77,6 +85,61 @@ def task_cycle(spark: SparkSession, root: str) -> DataFrame:
     return apply_handlers(cycle_requests(spark, root))
 
 
+LOGGED = "request_id string, ts timestamp_ntz, task string, origin string, source_id bigint, customer string, status string, error string, date date"
+
+
+def request_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The stored outcomes of all requests worked off so far."""
+    if not path_exists(spark, log_dir):
+        return spark.createDataFrame([], LOGGED)
+    return spark.read.schema(LOGGED).parquet(log_dir)
+
+
+def waiting_requests(spark: SparkSession, root: str, done: DataFrame, first: dt.datetime, last: dt.datetime,
+                     every_s: int, rules=DEFAULT_RULES) -> DataFrame:
+    """Every request that a check from ``first`` to ``last`` finds, with that check's time ``ts``.
+
+    Routed mail and chat commands are found by the first check after they
+    arrived, a command once per check however often it was given.  Tasks are due by the run
+    log and by the outcomes in ``done``.
+    """
+    def found(requests: DataFrame, arrived: str) -> DataFrame:
+        check = F.greatest(check_of(F.col(arrived), first, every_s), F.lit(0))
+        ts = ntz_literal(first) + F.make_dt_interval(secs=check * every_s)
+        return requests.withColumn("ts", ts).where(F.col("ts") <= ntz_literal(last))
+
+    mail = found(mailjobs.mail_requests(spark, root), "sent_on").select(
+        "ts", F.lit("mail").alias("origin"), "name", "handler", "customer", F.col("mail_id").alias("source_id"),
+        F.to_json(F.struct("subject", "attachments", "body")).alias("params"))
+    queued = chat.classify_commands(chat.chat_updates(spark, root)).where(F.col("kind") == "queued")
+    asked = found(queued, "sent_at").select("ts", F.lit("chat").alias("origin"), F.col("task").alias("name")).distinct()
+    runs_so_far = read_table(spark, root, "run_log").select("ts", "task").unionByName(done.select("ts", "task"))
+    due = runs.due_tasks_from(runs_so_far, rules_frame(spark, rules), first, last, every_s, started=True).select(
+        F.col("instant").alias("ts"), F.lit("due").alias("origin"), F.col("task").alias("name"))
+    plain = asked.unionByName(due).withColumn("handler", F.lit("acknowledge"))
+    return mail.unionByName(plain, allowMissingColumns=True)
+
+
+def work_off_requests(spark: SparkSession, root: str, log_dir: str, handlers: Mapping[str, Handler] | None = None,
+                      first: dt.datetime = runs.FIRST_CHECK, last: dt.datetime = runs.LAST_CHECK,
+                      every_s: int = runs.CHECK_EVERY_S, rules=DEFAULT_RULES) -> None:
+    """Run the handlers of all waiting requests and append each outcome to the
+    stored log once.
+
+    A request is known by its check, origin, task and source.  Requests in the
+    log are not run again, and a task that ran is no longer due, so a repeated
+    call appends nothing.
+    """
+    waiting = waiting_requests(spark, root, request_log(spark, log_dir), first, last, every_s, rules)
+    known = waiting.withColumns({
+        "request_id": content_digest(*[F.col(c).cast("string") for c in ("ts", "origin", "name", "source_id")]),
+        "date": F.to_date("ts"), "requested_at": F.col("ts"), "push_it": F.lit(False)})
+    new = not_stored(known, log_dir, "request_id", "date")
+    outcomes = apply_handlers(new, handlers, carry=("request_id", "source_id", "date"))
+    logged = outcomes.withColumnRenamed("system", "origin").select(*spark.createDataFrame([], LOGGED).columns)
+    append_table(logged.repartition("date"), log_dir, partition_by=("date",))
+
+
 def _message(df: DataFrame, channel: str, recipient=None, cc=None, subject=None, body=None,
              attachments=None) -> DataFrame:
     def text(c):
