@@ -8,9 +8,10 @@ once Spark's job commit has written its ``_SUCCESS`` marker, and readers take
 the first committed attempt.  So readers never see half a table, and a
 replayed write of a version (or batch) that already committed is skipped.
 
-A version holds either all rows or a list of parts, such as one per day.
-``replace_parts`` writes only the parts that a load touches; the new version's
-list points to the files of earlier versions for all others.
+A version holds either all rows or a list of parts, which may lie in the files
+of earlier versions.  ``replace_parts`` writes only the parts, such as days, that a load
+touches.  ``upsert_rows`` adds a part with the changed rows alone; readers take
+each key's newest row, and now and then the parts are merged into one.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,10 +94,22 @@ def read_version(spark: SparkSession, table_dir: str, version: int, schema=None,
     if found.columns != PART_LIST:
         return spark.read.schema(schema).parquet(path) if schema is not None else found
     # One row per part, such as a day, however many rows the table has.
-    listed = found.collect()
-    schema = schema or StructType.fromJson(json.loads(next(r.schema for r in listed if r.path is None)))
-    paths = [f"{table_dir.rstrip('/')}/{r.path}" for r in listed if r.path and (parts is None or parts(r.part))]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    head, *listed = sorted(found.collect(), key=lambda r: (r.path is not None, r.part or ""))
+    schema = schema or StructType.fromJson(json.loads(head.schema))
+    paths = [f"{table_dir.rstrip('/')}/{r.path}" for r in listed if parts is None or parts(r.part)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    if head.keys is None or len(paths) == 1:
+        return spark.read.schema(schema).parquet(*paths)
+    return newest_rows([spark.read.schema(schema).parquet(p) for p in paths], head.keys)
+
+
+def newest_rows(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the last layer that has one."""
+    numbered = [layer.withColumn("_layer", F.lit(i)) for i, layer in enumerate(layers)]
+    values = [c for c in layers[0].columns if c not in keys]
+    latest = reduce(DataFrame.unionByName, numbered).groupBy(*keys).agg(F.max_by(F.struct(*values), "_layer").alias("_row"))
+    return latest.select(*[c if c in keys else F.col(f"_row.{c}") for c in layers[0].columns])
 
 
 def read_current(spark: SparkSession, table_dir: str, schema=None, before: int | None = None,
@@ -106,7 +120,29 @@ def read_current(spark: SparkSession, table_dir: str, schema=None, before: int |
     return None if version is None else read_version(spark, table_dir, version, schema, parts)
 
 
-PART, PART_LIST = "_part", ["part", "path", "schema"]
+PART, PART_LIST = "_part", ["part", "path", "schema", "keys"]
+
+
+def _listed(spark: SparkSession, table_dir: str, before: int | None, keyed: bool) -> list[tuple]:
+    """The parts of the latest version; one that holds all rows is one part of a ``keyed`` table."""
+    latest = latest_version(spark, table_dir, before)
+    if latest is None:
+        return []
+    path = version_path(spark, table_dir, latest)
+    found = spark.read.parquet(path)
+    if found.columns == PART_LIST:
+        rows = found.collect()
+        if keyed == any(r.keys for r in rows):
+            return sorted((r.part, r.path, None, None) for r in rows if r.path)
+    elif keyed:
+        return [("000000", path.removeprefix(f"{table_dir}/"), None, None)]
+    raise ValueError(f"{table_dir} is stored in another way")
+
+
+def _publish_list(parts: list[tuple], like: DataFrame, table_dir: str, version: int | None, keys=None) -> str:
+    head = (None, None, like.schema.json(), keys)
+    schema = "part string, path string, schema string, keys array<string>"
+    return publish_version(like.sparkSession.createDataFrame([head, *parts], schema).coalesce(1), table_dir, version)
 
 
 def replace_parts(rows: DataFrame, table_dir: str, label: Column, touched: Callable[[str], bool],
@@ -122,16 +158,33 @@ def replace_parts(rows: DataFrame, table_dir: str, label: Column, touched: Calla
     spark, table_dir = rows.sparkSession, table_dir.rstrip("/")
     if version is not None and (done := version_path(spark, table_dir, version)):
         return done
-    latest = latest_version(spark, table_dir, version)
-    old = [] if latest is None else spark.read.parquet(version_path(spark, table_dir, latest)).collect()
-    kept = [(r.part, r.path, None) for r in old if r.path and not touched(r.part)]
+    kept = [r for r in _listed(spark, table_dir, version, keyed=False) if not touched(r[0])]
     folder = f"parts/{uuid.uuid4().hex}"
     rows.withColumn(PART, label).write.partitionBy(PART).parquet(f"{table_dir}/{folder}")
-    new = [(name.removeprefix(f"{PART}="), f"{folder}/{name}", None)
+    new = [(name.removeprefix(f"{PART}="), f"{folder}/{name}", None, None)
            for name, is_dir in list_children(spark, f"{table_dir}/{folder}") if is_dir and name.startswith(f"{PART}=")]
-    head = (None, None, rows.schema.json())
-    listed = spark.createDataFrame([head, *kept, *new], "part string, path string, schema string")
-    return publish_version(listed.coalesce(1), table_dir, version)
+    return _publish_list(kept + new, rows, table_dir, version)
+
+
+def upsert_rows(changes: DataFrame, table_dir: str, keys: Sequence[str], version: int | None = None,
+                merge_every: int = 20) -> str:
+    """Publish a version in which ``changes``, one row per key, replace the
+    rows of their keys.
+
+    Only the changes are written.  Every ``merge_every`` versions all parts
+    are merged into one, so that readers never meet more than that many.  Keys are not null.
+    """
+    spark, table_dir = changes.sparkSession, table_dir.rstrip("/")
+    if version is not None and (done := version_path(spark, table_dir, version)):
+        return done
+    parts = _listed(spark, table_dir, version, keyed=True)
+    if len(parts) + 1 >= merge_every:
+        stored = read_current(spark, table_dir, before=version).select(*changes.columns)
+        changes, parts = newest_rows([stored, changes], keys), []
+    folder = f"parts/{uuid.uuid4().hex}"
+    changes.write.parquet(f"{table_dir}/{folder}")
+    number = int(parts[-1][0]) + 1 if parts else 0
+    return _publish_list(sorted([*parts, (f"{number:06d}", folder, None, None)]), changes, table_dir, version, list(keys))
 
 
 def publish_version(df: DataFrame, table_dir: str, version: int | None = None,

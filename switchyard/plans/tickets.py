@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from switchyard.functions import text as TX
 from switchyard.functions.text import RELAY_ACCOUNT_PREFIX, render_record, strip_markup
 from switchyard.functions.timefn import hours_between, iso_date_prefix
-from switchyard.operators.tables import publish_version, read_current, upsert_by_key
+from switchyard.operators.tables import read_current, upsert_by_key, upsert_rows
 from switchyard.sources.tables import read_table
 
 CLOSED = ("Done", "Закрыто")
@@ -158,51 +158,73 @@ def sync_archive(spark: SparkSession, root: str, archive_dir: str,
                  closed: Sequence[str] = CLOSED) -> DataFrame:
     """Bring the stored ticket archive up to the latest snapshots.
 
-    New tickets are inserted; changed open tickets are upserted by id; the
-    result is published as a new archive version.  Returns the changes
+    New tickets are inserted and changed open tickets replaced, as a new
+    archive version of which only these rows are written.  Returns the changes
     found, so a second run on the same snapshots returns none.
     """
     current = latest_snapshots(read_table(spark, root, "issue_snapshots")).select(*record_columns())
     archive = read_current(spark, archive_dir)
     if archive is None:
-        publish_version(current, archive_dir)
+        upsert_rows(current, archive_dir, ["id"])
         return current.where(F.lit(False))
     archive = archive.select(*RECORD_COLUMNS)
     changes = archive_changes(archive, current, closed)
     new = current.join(archive.select("id"), "id", "left_anti")
-    publish_version(apply_sync(archive, changes).unionByName(new), archive_dir)
+    upsert_rows(changes.unionByName(new), archive_dir, ["id"])
     return changes
 
 
-def archive_replay_from(recs: DataFrame, closed: Sequence[str] = CLOSED) -> DataFrame:
-    """Replay each key's snapshots in fetch order into an empty archive.
+def replay_steps(recs: DataFrame, archive: DataFrame | None = None,
+                 closed: Sequence[str] = CLOSED) -> DataFrame:
+    """The records that each key's archived record goes through when ``recs``
+    apply in fetch order, numbered by ``changes``.
+
+    ``archive`` holds records with their ``changes`` so far and ``seen_at``, the last
+    poll they know; snapshots up to it are ignored.  Without it, a key's first
+    snapshot inserts its record.
 
     While the archived record is open, a snapshot replaces it exactly when its
     resolution date or digest differs from the previous snapshot's (they equal
     the archived ones until a replacement).  The first replacement candidate
-    with a closed or missing status freezes the archive.  So one window per
-    key finds the applied snapshots without a sequential loop.
+    with a closed or missing status freezes the archive.  So windows per
+    key find the applied snapshots without a sequential loop.
     """
-    w = Window.partitionBy("id").orderBy("fetched_at")
+    rows = recs.withColumn("changes", F.lit(None).cast("int"))
+    if archive is not None:
+        old = archive.join(recs.select("id").distinct(), "id", "left_semi").withColumnRenamed("seen_at", "fetched_at")
+        rows = rows.unionByName(old, allowMissingColumns=True)
+    key = Window.partitionBy("id")
+    w = key.orderBy("fetched_at")
+    stored = F.col("changes").isNotNull()
+    known = F.max(F.when(stored, F.col("fetched_at"))).over(key)
+    rows = rows.withColumn("known", known).where(stored | F.col("known").isNull() | (F.col("fetched_at") > F.col("known")))
     cand = (F.col("rn") == 1) \
         | ~F.col("resolutiondate").eqNullSafe(F.lag("resolutiondate").over(w)) \
         | ~F.col("comments").eqNullSafe(F.lag("comments").over(w))
-    marked = (recs.withColumn("rn", F.row_number().over(w))
+    marked = (rows.withColumn("rn", F.row_number().over(w))
               .withColumn("cand", cand)
-              .withColumn("closes", F.col("cand") & ~is_open(F.col("status"), closed)))
+              .withColumn("closes", F.col("cand") & ~is_open(F.col("status"), closed))
+              .withColumn("seen_at", F.max("fetched_at").over(key))
+              .withColumn("customer", F.first("customer").over(w))
+              .withColumn("before", F.coalesce(F.first("changes").over(w), F.lit(0))))
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     applied = (marked.withColumn("closed_before",
                                  F.coalesce(F.sum(F.col("closes").cast("int")).over(before), F.lit(0)))
                .where(F.col("cand") & (F.col("closed_before") == 0)))
-    rec_cols = [c for c in RECORD_COLUMNS if c not in ("id", "customer")]
-    final = applied.groupBy("id").agg(
-        F.max_by(F.struct(*rec_cols), F.col("fetched_at")).alias("r"),
-        F.min_by(F.col("customer"), F.col("fetched_at")).alias("customer"),
-        (F.count(F.lit(1)) - 1).cast("int").alias("changes"),
-        F.max("fetched_at").alias("applied_at"))
-    return final.select(*[F.col("id") if c == "id" else F.col("customer") if c == "customer"
-                          else F.col(f"r.{c}").alias(c) for c in RECORD_COLUMNS],
-                        "changes", "applied_at")
+    return (applied.withColumn("changes", (F.col("before") + F.row_number().over(w) - 1).cast("int"))
+            .withColumn("replaces", F.col("rn") > 1)
+            .drop("rn", "known", "cand", "closes", "before", "closed_before"))
+
+
+def archive_replay_from(recs: DataFrame, closed: Sequence[str] = CLOSED) -> DataFrame:
+    """Replay each key's snapshots in fetch order into an empty archive."""
+    return last_steps(replay_steps(recs, closed=closed)).drop("seen_at")
+
+
+def last_steps(steps: DataFrame) -> DataFrame:
+    """Each key's archived record after its last step."""
+    values = [*[c for c in RECORD_COLUMNS if c != "id"], "changes", "seen_at", F.col("fetched_at").alias("applied_at")]
+    return steps.groupBy("id").agg(F.max_by(F.struct(*values), F.col("changes")).alias("r")).select("id", "r.*")
 
 
 def ticket_archive_replay(spark: SparkSession, root: str,

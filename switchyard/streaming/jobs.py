@@ -14,26 +14,19 @@ under the session's checkpoint root and returns the result table.
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from switchyard.fs import list_children
 from switchyard.functions.timefn import instant_of
 from switchyard.operators import workforce as W
 from switchyard.operators.handlers import apply_handlers
-from switchyard.operators.tables import (committed_attempt, committed_versions, outbox_write,
-                                         publish_version, read_current, upsert_by_key,
-                                         version_path, write_once)
+from switchyard.operators.tables import committed_attempt, outbox_write, read_current, upsert_rows, write_once
 from switchyard.plans import mail as mailjobs
 from switchyard.plans.chat import classify_commands
 from switchyard.plans.runs import alerts_from
-from switchyard.plans.tickets import CLOSED, RECORD_COLUMNS, change_messages, record_columns, \
-    referenced_files
+from switchyard.plans.tickets import (CLOSED, RECORD_COLUMNS, change_messages, last_steps, record_columns,
+                                      referenced_files, replay_steps)
 from switchyard.session import run_folder
 from switchyard.sources.chat import UPDATE_COLUMNS, chat_update_scan
 from switchyard.sources.tables import read_table, stream_table
@@ -170,8 +163,8 @@ def start_queue_kpis(spark: SparkSession, root: str, result_dir: str, checkpoint
 
     Counter rows join the static bridge and skill links, the aggregate state
     lives in the state store, and after each micro-batch the changed groups
-    are upserted into a new version of the result table (version = batch id,
-    so a replay rewrites the same version).
+    alone are written to a new version of the result table (version = batch id,
+    so a replay finds it written).
     """
     bridge = W.local_window(W.zone_bridge(read_table(spark, root, "interval_bridge"), zone), as_of)
     bounds = W.utc_date_bounds(bridge)
@@ -180,9 +173,7 @@ def start_queue_kpis(spark: SparkSession, root: str, result_dir: str, checkpoint
     kpis = W.queue_kpis_from(facts, W.queue_links(read_table(spark, root, "queue_skills"), skills))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        prev = read_current(spark, result_dir, before=batch_id)
-        table = batch if prev is None else upsert_by_key(prev, batch, list(QUEUE_KPI_KEYS))
-        publish_version(table, result_dir, version=batch_id)
+        upsert_rows(batch, result_dir, QUEUE_KPI_KEYS, version=batch_id)
 
     return _start(kpis.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
 
@@ -234,121 +225,10 @@ def stream_mail_triage(spark: SparkSession, root: str) -> DataFrame:
 
 # Ticket archive ------------------------------------------------------------
 
-_DATE_FIELDS = ("created", "resolutiondate")
-
-SYNC_STATE = T.StructType(
-    [T.StructField(c, T.StringType()) for c in RECORD_COLUMNS]
-    + [T.StructField("last_us", T.LongType()), T.StructField("changes", T.IntegerType())])
-
-SYNC_OUTPUT = T.StructType(
-    [T.StructField("kind", T.StringType())]
-    + [T.StructField(c, T.DateType() if c in _DATE_FIELDS else T.StringType())
-       for c in RECORD_COLUMNS]
-    + [T.StructField("changes", T.IntegerType()),
-       T.StructField("fetched_at", T.TimestampNTZType()),
-       T.StructField("files", T.ArrayType(T.StringType()))])
-
-
-def _plain(value):
-    if value is None:
-        return None
-    if isinstance(value, float) and value != value:
-        return None
-    if value is pd.NaT:
-        return None
-    return value
-
-
-def _to_state(rec: dict, last_us: int, changes: int) -> tuple:
-    vals = []
-    for c in RECORD_COLUMNS:
-        v = rec.get(c)
-        vals.append(v.isoformat() if isinstance(v, dt.date) else v)
-    return tuple(vals) + (last_us, changes)
-
-
-def _from_state(values) -> tuple[dict, int, int]:
-    rec = dict(zip(RECORD_COLUMNS, values[:len(RECORD_COLUMNS)]))
-    for c in _DATE_FIELDS:
-        if rec[c] is not None:
-            rec[c] = dt.date.fromisoformat(rec[c])
-    return rec, values[len(RECORD_COLUMNS)], values[len(RECORD_COLUMNS) + 1]
-
-
-def _make_sync(closed):
-    closed = set(closed)
-
-    def is_open(status):
-        return status is not None and status not in closed
-
-    def sync_key(key, frames, state):
-        frames = list(frames)
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if len(pdf) > 1:
-            pdf = pdf.sort_values("fetched_at", kind="stable")
-        if state.exists:
-            archived, last_us, changes = _from_state(state.get)
-        else:
-            archived, last_us, changes = None, None, 0
-        files = None
-        out = []
-        names = list(pdf.columns)
-        for values in zip(*(pdf[c] for c in names)):
-            row = dict(zip(names, values))
-            fetched = pd.Timestamp(row["fetched_at"])
-            us = fetched.value // 1000
-            if last_us is not None and us <= last_us:
-                continue
-            rec = {c: _plain(row[c]) for c in RECORD_COLUMNS}
-            if archived is None:
-                archived, files = rec, row["files"]
-            elif is_open(archived["status"]) and (
-                    archived["resolutiondate"] != rec["resolutiondate"]
-                    or archived["comments"] != rec["comments"]):
-                rec["customer"] = archived["customer"]
-                archived, files = rec, row["files"]
-                changes += 1
-                out.append(dict(rec, kind="notice", changes=changes, fetched_at=fetched,
-                                files=list(files) if files is not None else []))
-            last_us = us
-        if archived is None:
-            return
-        state.update(_to_state(archived, last_us, changes))
-        out.append(dict(archived, kind="archive", changes=changes,
-                        fetched_at=pd.Timestamp(last_us * 1000),
-                        files=list(files) if files is not None else []))
-        yield pd.DataFrame(out, columns=[f.name for f in SYNC_OUTPUT.fields])
-
-    return sync_key
-
-
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame | None:
-    """The current ticket archive: the latest compacted version plus every
-    later update batch, newest row per ticket."""
-    return _archive_as_of(spark, archive_dir, None)
-
-
-def _archive_as_of(spark: SparkSession, archive_dir: str, through: int | None):
-    cols = [*RECORD_COLUMNS, "changes"]
-    versions = [v for v in committed_versions(spark, f"{archive_dir}/compacted")
-                if through is None or v < through]
-    parts = []
-    after = -1
-    if versions:
-        after = versions[-1]
-        parts.append(spark.read.parquet(version_path(spark, f"{archive_dir}/compacted", after))
-                     .select(*cols, F.lit(after).cast("long").alias("batch_id")))
-    updates = read_batches(spark, f"{archive_dir}/updates", cols)
-    if updates is not None:
-        keep = F.col("batch_id") > after
-        if through is not None:
-            keep = keep & (F.col("batch_id") <= through)
-        parts.append(updates.where(keep))
-    if not parts:
-        return None
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    latest = rows.groupBy("id").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
-    return latest.select(*[F.col(f"r.{c}").alias(c) for c in cols])
+    """The current ticket archive."""
+    archive = read_current(spark, archive_dir)
+    return None if archive is None else archive.select(*RECORD_COLUMNS, "changes")
 
 
 def start_ticket_sync(spark: SparkSession, root: str, archive_dir: str, outbox_dir: str,
@@ -357,34 +237,25 @@ def start_ticket_sync(spark: SparkSession, root: str, archive_dir: str, outbox_d
                       compact_every: int = 20):
     """Keep the ticket archive current as snapshots land.
 
-    The archived record of each ticket is state (``applyInPandasWithState``,
-    one small group per ticket per batch).  A snapshot replaces it when the
-    archived status is open and the resolution date or digest changed; older
-    snapshots than the last one applied are ignored.  Each micro-batch
-    appends the touched tickets' records to an update log (a folder per
-    batch id, so a replay rewrites its own folder) and every replacement
-    becomes a change mail keyed by its content.  Every ``compact_every``
-    batches the log is folded into a new whole version of the archive, so a
-    batch costs what it touches, not the size of the archive.
+    A snapshot replaces the archived record when the archived status is open
+    and the resolution date or digest changed; snapshots not newer than the last one
+    seen are ignored.  Each micro-batch replays its snapshots on top of the stored records of its tickets
+    and writes those records alone, as a version named by the batch: a replayed
+    batch finds it written and works out the same change mails again, which
+    are keyed by ticket and poll.
     """
     snaps = stream_table(spark, root, "issue_snapshots", max_files)
     recs = snaps.select(*record_columns(), "fetched_at",
                         referenced_files(F.col("comments"), F.col("attachments")).alias("files"))
-    synced = recs.groupBy("id").applyInPandasWithState(
-        _make_sync(closed), SYNC_OUTPUT, SYNC_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch.where(F.col("kind") == "archive").select(*RECORD_COLUMNS, "changes"),
-                    f"{archive_dir}/updates", batch_id)
-        notices = batch.where(F.col("kind") == "notice")
-        outbox_write(change_messages(notices, **({"cc": cc} if cc else {})), outbox_dir, key_col="source_key")
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            publish_version(_archive_as_of(spark, archive_dir, batch_id),
-                            f"{archive_dir}/compacted", version=batch_id)
-        batch.unpersist()
+        archive = read_current(spark, archive_dir, before=batch_id)
+        steps = replay_steps(batch.dropDuplicates(["id", "fetched_at"]), archive, closed).persist()
+        upsert_rows(last_steps(steps).drop("applied_at"), archive_dir, ["id"], batch_id, compact_every)
+        outbox_write(change_messages(steps.where("replaces"), **({"cc": cc} if cc else {})), outbox_dir, key_col="source_key")
+        steps.unpersist()
 
-    return _start(synced.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
+    return _start(recs.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
 def stream_ticket_sync(spark: SparkSession, root: str) -> DataFrame:

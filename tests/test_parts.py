@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from switchyard.operators.tables import PART, latest_version, read_current, read_version, replace_parts
+from switchyard.operators.tables import (PART, latest_version, publish_version, read_current, read_version, replace_parts,
+                                         upsert_by_key, upsert_rows)
 from switchyard.plans import sheets, workforce
 
 
@@ -51,6 +52,25 @@ def test_a_replayed_version_stays(spark, tmp_root):
     assert rows_of(read_current(spark, tmp_root)) == [("1", 1)]
 
 
+def test_upserts_write_their_rows_only(spark, rng, tmp_root):
+    want = days(spark, *[(str(i), i) for i in range(50)])
+    publish_version(want, tmp_root)
+    for n in range(1, 8):
+        changes = days(spark, *[(str(i), 100 * n + i) for i in rng.sample(range(60), 10)])
+        upsert_rows(changes, tmp_root, ["day"], merge_every=4)
+        want = spark.createDataFrame(upsert_by_key(want, changes, "day").collect(), want.schema)
+        assert rows_of(read_current(spark, tmp_root)) == rows_of(want)
+        newest = max(glob.glob(f"{tmp_root}/parts/*"), key=os.path.getmtime)
+        assert n in (3, 6) or spark.read.parquet(newest).count() == 10
+    assert rows_of(read_version(spark, tmp_root, 0)) == sorted((str(i), i) for i in range(50))
+
+
+def test_a_table_is_stored_in_one_way(spark, tmp_root):
+    upsert_rows(days(spark, ("1", 1)), tmp_root, ["day"])
+    with pytest.raises(ValueError):
+        replace_parts(days(spark, ("1", 1)), tmp_root, F.col("day"), lambda d: True)
+
+
 def test_mart_refresh_writes_its_own_days_only(spark, data_dir, tmp_root):
     for day in (14, 16):
         workforce.publish_mart(spark, f"{data_dir}/odd", tmp_root, as_of=dt.date(2026, 3, day))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import close, normalize
-from switchyard.operators.tables import read_current
+from switchyard.operators.tables import committed_versions, read_current, version_path
 from switchyard.plans import chat, mail, runs, tickets, workforce
 from switchyard.streaming import jobs as J
 
@@ -111,7 +111,8 @@ def test_ticket_sync_equals_replay_when_polls_arrive_in_order(spark, src, tmp_ro
     J._drain(J.start_ticket_sync(*args, max_files=1, compact_every=3))
     land(src, land_dir, "issue_snapshots", 2, 4, 4, sort_by="fetched_at")
     J._drain(J.start_ticket_sync(*args, max_files=1, compact_every=3))
-    assert read_current(spark, f"{arch}/compacted") is not None
+    listed = [spark.read.parquet(version_path(spark, arch, v)).where("path is not null").count() for v in committed_versions(spark, arch)]
+    assert listed == [1, 2, 1, 2]  # merged at the third
     same(J.read_archive(spark, arch), tickets.ticket_archive_replay(spark, src))
 
 
