@@ -108,6 +108,18 @@ def spell_digits(text: Column, words: list[str], suffix: str = "") -> Column:
     return F.concat(F.array_join(spelled, ""), F.lit(suffix))
 
 
+def double_text(value: Column) -> Column:
+    """A double with the fewest digits that read back the same value: plain
+    with at least one digit after the point, or with an exponent below 0.0001
+    and from 10^16 on (``10000000.0``, ``5e-05``)."""
+    rounded = [F.format_string(f"%.{digits}e", value) for digits in (14, 15, 16)]
+    shortest = F.coalesce(*[F.when(text.try_cast("double") == value, text) for text in rounded[:2]], rounded[2])
+    power = F.substring_index(shortest, "e", -1).try_cast("int")
+    plain = F.regexp_replace(shortest.try_cast("decimal(38,21)").cast("string"), r"(\.\d+?)0*$", "$1")
+    return F.when(value.isNull(), F.lit(None)).when((power >= -4) & (power < 16), plain).otherwise(
+        F.regexp_replace(shortest, r"\.?0*e", "e"))
+
+
 def last_nonblank_line(text: Column) -> Column:
     """The last line that is not empty after trimming spaces, trimmed."""
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.trim(line) != "")

@@ -153,10 +153,9 @@ def _message(df: DataFrame, channel: str, recipient=None, cc=None, subject=None,
 
 def outbox_messages(spark: SparkSession, root: str) -> DataFrame:
     """Every outgoing message of one cycle, one row per distinct content."""
-    mail = read_table(spark, root, "mail")
-    outcomes = mailjobs.mail_triage(spark, root)
-    requests = mailjobs.requests_from(outcomes, mail)
-    replies = mailjobs.replies_from(outcomes, mail)
+    outcomes = mailjobs.triaged_mail(*[read_table(spark, root, t) for t in ("mail", "lexicon", "issue_snapshots")])
+    requests = mailjobs.requests_from(outcomes)
+    replies = mailjobs.replies_from(outcomes)
     changes = tickets.ticket_change_mail(spark, root)
     alerts = runs.run_alerts(spark, root)
     chat_replies = chat.chat_replies(spark, root)
@@ -177,11 +176,10 @@ def outbox_messages(spark: SparkSession, root: str) -> DataFrame:
 def publish_outbox(spark: SparkSession, root: str, outbox_path: str) -> None:
     """Append this cycle's outgoing messages that the outbox lacks, under the
     same source keys as the jobs that write one channel each."""
-    mail = read_table(spark, root, "mail")
-    outcomes = mailjobs.mail_triage(spark, root)
+    outcomes = mailjobs.triaged_mail(*[read_table(spark, root, t) for t in ("mail", "lexicon", "issue_snapshots")])
     changes = tickets.ticket_sync_from(read_table(spark, root, "issue_snapshots"), with_files=True)
-    parts = [mailjobs.request_messages(mailjobs.requests_from(outcomes, mail)),
-             mailjobs.comment_messages(mailjobs.replies_from(outcomes, mail)), tickets.change_messages(changes),
+    parts = [mailjobs.request_messages(mailjobs.requests_from(outcomes)),
+             mailjobs.comment_messages(mailjobs.replies_from(outcomes)), tickets.change_messages(changes),
              runs.alert_messages(runs.run_alerts(spark, root)), chat.reply_messages(chat.chat_replies(spark, root))]
     keyed = [p.withColumn("source_key", F.col("source_key").cast("string")) for p in parts]
     out = keyed[0]
@@ -199,11 +197,10 @@ def ticket_notifications(spark: SparkSession, root: str, cc: str = tickets.DEFAU
     with the spelled-out ticket key; changed tickets give a mail with the
     refreshed record and its referenced attachments.
     """
-    mail = read_table(spark, root, "mail")
-    outcomes = mailjobs.mail_triage(spark, root)
-    requests = mailjobs.requests_from(outcomes, mail).withColumn(
+    outcomes = mailjobs.triaged_mail(*[read_table(spark, root, t) for t in ("mail", "lexicon", "issue_snapshots")])
+    requests = mailjobs.requests_from(outcomes).withColumn(
         "request_id", F.concat(F.lit("mail-"), F.col("mail_id").cast("string")))
-    replies = mailjobs.replies_from(outcomes, mail)
+    replies = mailjobs.replies_from(outcomes)
     changes = tickets.ticket_sync_from(read_table(spark, root, "issue_snapshots"), with_files=True)
     words = list(digit_words)
     new_post = _message(

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchyard.functions.text import double_text
 from switchyard.functions.timefn import as_date, iso_week_year, minutes_between, ntz_literal
 from switchyard.operators.tables import export_report, publish_version
 from switchyard.sources.tables import read_table
@@ -26,23 +27,23 @@ REPORT_COLUMNS = ("date", "week", "region", "comment", "event_start", "event_end
 
 # Display headers of the exported report, in report column order.
 REPORT_LABELS = {
-    "date": "Дата",
-    "week": "Номер недели",
-    "region": "МРФ",
-    "comment": "Описание",
-    "event_start": "Дата и время  начала проблемы",
-    "event_end": "Дата и время  окончания проблемы",
-    "downtime": "Время простоя",
-    "duration": "Время зависания",
-    "appeals": "Количество обращений",
-    "staff": "Количество затронутых операторов",
-    "id": "Номер в JF",
-    "severity": "Статус проблемы",
-    "worst_sl": "SL - Наихудший показатель в течение события/аварии",
-    "worst_lcr": "LCR - Наихудший показатель в течение события/аварии",
-    "notes": "Доп комментарий",
-    "actions": "Корректирующие мероприятия",
-    "colour": "Цвет",
+    "date": "День",
+    "week": "Неделя",
+    "region": "Регион",
+    "comment": "Что случилось",
+    "event_start": "Начало сбоя",
+    "event_end": "Конец сбоя",
+    "downtime": "Потеряно минут операторов",
+    "duration": "Длительность, мин",
+    "appeals": "Жалобы клиентов",
+    "staff": "Операторов без работы",
+    "id": "Номер записи",
+    "severity": "Важность",
+    "worst_sl": "Худший уровень сервиса",
+    "worst_lcr": "Худшая доля потерь",
+    "notes": "Примечания",
+    "actions": "Принятые меры",
+    "colour": "Цвет строки",
 }
 
 PROFILE_CAP = 33
@@ -101,10 +102,10 @@ def export_incident_report(spark: SparkSession, root: str, path: str,
 
 def column_widths(df: DataFrame, cap: int = PROFILE_CAP) -> DataFrame:
     """Display width per column: the longest text among the header and the
-    values cast to string (NULL as empty), in code points, capped.  One pass
+    values as text (NULL as empty), in code points, capped.  One pass
     computes every column's maximum; ``stack`` turns it into rows."""
-    maxes = df.agg(*[F.max(F.char_length(F.coalesce(F.col(c).cast("string"), F.lit(""))))
-                     .alias(f"w{i}") for i, c in enumerate(df.columns)])
+    texts = [double_text(F.col(c)) if kind == "double" else F.col(c).cast("string") for c, kind in df.dtypes]
+    maxes = df.agg(*[F.max(F.char_length(F.coalesce(text, F.lit("")))).alias(f"w{i}") for i, text in enumerate(texts)])
     pairs = ", ".join(f"'{c}', w{i}" for i, c in enumerate(df.columns))
     stacked = maxes.selectExpr(f"stack({len(df.columns)}, {pairs}) AS (column, longest)")
     return stacked.select(

@@ -4,8 +4,8 @@ report routing and sender statistics.
 Triage gives each mail one outcome, tested in order: untrusted sender, not
 addressed to the service mailbox, ignored sender, reply to an open ticket
 (comment), score at or above the threshold (new ticket), else low score.
-Only mail reaching the score test is tokenized; tokens meet the lexicon in
-one broadcast-sized join and collapse back per mail in a partial aggregate.
+Only mail reaching the score test is tokenized, and a lexicon of ordinary size
+scores it in its own row.
 """
 
 from __future__ import annotations
@@ -37,6 +37,9 @@ DEFAULT_REPORT_FOLDER = "Inbox/Отчёты"
 DEFAULT_ROUTES = ((1, "отчёт", "send_report"), (2, "выгрузка", "run_export"),
                   (3, "report", "send_report"))
 
+OUTCOME_COLUMNS = ("mail_id", "sender", "subj", "outcome", "ticket_key", "score")
+# Most lexicon words that mail is scored with row by row.
+WORDS_IN_ROW = 500
 OUTCOMES = ("untrusted", "not_addressed", "ignored", "comment", "new_ticket", "low_score")
 
 
@@ -59,29 +62,37 @@ def effective_lexicon(spark: SparkSession, root: str) -> DataFrame:
     return effective_lexicon_from(read_table(spark, root, "lexicon"))
 
 
-def scores_of(mail: DataFrame, lexicon: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Keyword score per mail: the sum of lexicon weights over body tokens.
+def with_score(mail: DataFrame, lexicon: DataFrame, in_row: int = WORDS_IN_ROW) -> DataFrame:
+    """``mail`` with its keyword ``score``: the sum of lexicon weights over body tokens.
 
     Repeated tokens count each time, unknown tokens weigh 0 and a NULL body
-    scores 0.  ``carry`` columns (functionally dependent on ``mail_id``) ride
-    along in the grouping key, saving a join back to the mail.
+    scores 0.  A lexicon of up to ``in_row`` words becomes a map that each
+    mail is scored with where it is read.  Tokens meet a larger one in a join.
     """
-    lex = effective_lexicon_from(lexicon).withColumnRenamed("score", "weight")
-    tokens = mail.select("mail_id", *carry, F.explode_outer(tokenize(F.col("body"))).alias("token"))
-    weighted = tokens.join(lex, tokens["token"] == lex["text"], "left")
-    return weighted.groupBy("mail_id", *carry).agg(
-        F.coalesce(F.sum("weight"), F.lit(0)).cast("int").alias("score"))
+    lex = effective_lexicon_from(lexicon)
+    words = lex.limit(in_row + 1).collect()
+    if len(words) > in_row:
+        tokens = mail.select("mail_id", F.explode(tokenize(F.col("body"))).alias("text"))
+        scores = tokens.join(lex, "text").groupBy("mail_id").agg(F.sum("score").alias("score"))
+        scored = mail.join(scores, "mail_id", "left")
+    elif words:
+        weights = F.map_from_arrays(F.lit([w.text for w in words]), F.lit([w.score for w in words]))
+        scored = mail.withColumn("score", F.aggregate(
+            tokenize(F.col("body")), F.lit(0).cast("long"), lambda total, t: total + F.coalesce(F.try_element_at(weights, t), F.lit(0))))
+    else:
+        scored = mail.withColumn("score", F.lit(0))
+    return scored.withColumn("score", F.coalesce("score", F.lit(0)).cast("int"))
 
 
 def keyword_score(spark: SparkSession, root: str) -> DataFrame:
-    return scores_of(read_table(spark, root, "mail"), read_table(spark, root, "lexicon"))
+    return with_score(read_table(spark, root, "mail"), read_table(spark, root, "lexicon")).select("mail_id", "score")
 
 
 def thread_targets(snapshots: DataFrame, closed: Sequence[str] = THREAD_CLOSED) -> DataFrame:
     """Open ticket per summary for threading replies: the key with the
     smallest number among each summary's open tickets; keys without a number
     come last, in the order of their text."""
-    latest = latest_snapshots(snapshots.select("key", "fetched_at", "fields"))
+    latest = latest_snapshots(snapshots.withColumn("fields", F.struct("fields.status", "fields.summary")), "fields")
     open_ = latest.where(is_open(F.col("fields.status.name"), closed)).select(
         F.col("fields.summary").alias("summary"), "key",
         F.regexp_extract("key", r"SD-(\d+)", 1).try_cast("bigint").alias("num"))
@@ -93,14 +104,21 @@ def triage_from(mail: DataFrame, lexicon: DataFrame, snapshots: DataFrame,
                 allow: Sequence[str] = DEFAULT_ALLOW, mailbox: str = DEFAULT_MAILBOX,
                 ignored: Sequence[str] = DEFAULT_IGNORED,
                 minimum: int = DEFAULT_MINIMUM, exact_domain: bool = False) -> DataFrame:
-    """One outcome row per mail: mail_id, sender, subj, outcome, ticket_key, score.
+    """One outcome row per mail: mail_id, sender, subj, outcome, ticket_key, score."""
+    return triaged_mail(mail, lexicon, snapshots, allow, mailbox, ignored, minimum, exact_domain).select(*OUTCOME_COLUMNS)
 
-    A single pass over the mail: the early outcomes are column tests, only
-    mail that reaches the score test is tokenized (others explode to one
-    NULL token), and one grouping by ``mail_id`` folds tokens back.
+
+def triaged_mail(mail: DataFrame, lexicon: DataFrame, snapshots: DataFrame,
+                 allow: Sequence[str] = DEFAULT_ALLOW, mailbox: str = DEFAULT_MAILBOX,
+                 ignored: Sequence[str] = DEFAULT_IGNORED,
+                 minimum: int = DEFAULT_MINIMUM, exact_domain: bool = False) -> DataFrame:
+    """The outcome row of each mail with its ``subject`` and ``body``.
+
+    A single pass over the mail: the early outcomes are column tests, and only
+    mail that reaches the score test is tokenized.
     """
     m = (with_sender(mail)
-         .select("mail_id", "sender", "to", "body",
+         .select("mail_id", "sender", "to", "subject", "body",
                  normalize_subject(F.col("subject"), passes=2).alias("subj")))
     targets = thread_targets(snapshots)
     m = m.join(targets, m["subj"] == targets["summary"], "left").drop("summary")
@@ -110,51 +128,56 @@ def triage_from(mail: DataFrame, lexicon: DataFrame, snapshots: DataFrame,
              .when(F.col("ticket_key").isNotNull(), F.lit("comment")))
     m = (m.withColumn("early", early)
          .withColumn("ticket_key", F.when(F.col("early") == "comment", F.col("ticket_key")))
+         .withColumn("text", F.col("body"))
          .withColumn("body", F.when(F.col("early").isNull(), F.col("body"))))
-    scored = scores_of(m, lexicon, carry=("sender", "subj", "early", "ticket_key"))
     score = F.when(F.col("early").isNull(), F.col("score"))
     outcome = F.coalesce(F.col("early"), F.when(F.col("score") >= minimum, F.lit("new_ticket"))
                          .otherwise(F.lit("low_score")))
-    return scored.select("mail_id", "sender", "subj", outcome.alias("outcome"), "ticket_key",
-                         score.cast("int").alias("score"))
+    return with_score(m, lexicon).select(
+        "mail_id", "sender", "subj", outcome.alias("outcome"), "ticket_key", score.alias("score"),
+        "subject", F.col("text").alias("body"))
 
 
-def _triage(spark: SparkSession, root: str, **params) -> DataFrame:
-    return triage_from(read_table(spark, root, "mail"), read_table(spark, root, "lexicon"),
-                       read_table(spark, root, "issue_snapshots"), **params)
+def _triaged(spark: SparkSession, root: str, **params) -> DataFrame:
+    return triaged_mail(read_table(spark, root, "mail"), read_table(spark, root, "lexicon"),
+                        read_table(spark, root, "issue_snapshots"), **params)
 
 
 def mail_triage(spark: SparkSession, root: str, allow=DEFAULT_ALLOW, mailbox=DEFAULT_MAILBOX,
                 ignored=DEFAULT_IGNORED, minimum=DEFAULT_MINIMUM,
                 exact_domain: bool = False) -> DataFrame:
     """Triage outcome of every landed mail."""
-    return _triage(spark, root, allow=allow, mailbox=mailbox, ignored=ignored, minimum=minimum,
-                   exact_domain=exact_domain)
+    return _triaged(spark, root, allow=allow, mailbox=mailbox, ignored=ignored, minimum=minimum,
+                    exact_domain=exact_domain).select(*OUTCOME_COLUMNS)
+
 
+def _with_texts(outcomes: DataFrame, mail: DataFrame | None) -> DataFrame:
+    return outcomes if mail is None else outcomes.join(mail.select("mail_id", "subject", "body"), "mail_id")
 
-def requests_from(outcomes: DataFrame, mail: DataFrame) -> DataFrame:
+
+def requests_from(outcomes: DataFrame, mail: DataFrame | None = None) -> DataFrame:
     """New-ticket requests: subject without reply prefixes (one pass), the
-    full body, a fixed project and issue type, the sender as customer."""
-    new = outcomes.where(F.col("outcome") == "new_ticket").select("mail_id", "sender")
-    return new.join(mail.select("mail_id", "subject", "body"), "mail_id").select(
+    full body, a fixed project and issue type, the sender as customer.
+
+    Texts come with ``outcomes``, or from ``mail`` if those are bare outcome rows."""
+    return _with_texts(outcomes.where(F.col("outcome") == "new_ticket"), mail).select(
         "mail_id", normalize_subject(F.col("subject")).alias("summary"),
         F.col("body").alias("description"), F.lit(TICKET_PROJECT).alias("project"),
         F.lit(TICKET_ISSUETYPE).alias("issuetype"), F.col("sender").alias("customer"))
 
 
 def ticket_requests(spark: SparkSession, root: str) -> DataFrame:
-    return requests_from(_triage(spark, root), read_table(spark, root, "mail"))
+    return requests_from(_triaged(spark, root))
 
 
-def replies_from(outcomes: DataFrame, mail: DataFrame) -> DataFrame:
+def replies_from(outcomes: DataFrame, mail: DataFrame | None = None) -> DataFrame:
     """Comments for reply mail: relay prefix plus the body up to its sign-off."""
-    comments = outcomes.where(F.col("outcome") == "comment").select("mail_id", "ticket_key")
-    return comments.join(mail.select("mail_id", "body"), "mail_id").select(
+    return _with_texts(outcomes.where(F.col("outcome") == "comment"), mail).select(
         "mail_id", "ticket_key", relay_comment(F.col("body")).alias("body"))
 
 
 def thread_replies(spark: SparkSession, root: str) -> DataFrame:
-    return replies_from(_triage(spark, root), read_table(spark, root, "mail"))
+    return replies_from(_triaged(spark, root))
 
 
 def request_messages(requests: DataFrame) -> DataFrame:
@@ -211,7 +234,7 @@ def mail_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sender_triage_summary(spark: SparkSession, root: str) -> DataFrame:
-    outcomes = _triage(spark, root)
+    outcomes = _triaged(spark, root)
     return outcomes.groupBy("sender").agg(
         F.count(F.lit(1)).alias("mails"),
         *[F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES])
@@ -245,7 +268,7 @@ def approx_daily_distinct_senders(spark: SparkSession, root: str,
 
 
 def ticket_mail_activity(spark: SparkSession, root: str) -> DataFrame:
-    outcomes = _triage(spark, root).where(F.col("outcome") == "comment")
+    outcomes = _triaged(spark, root).where(F.col("outcome") == "comment")
     mail = read_table(spark, root, "mail").select("mail_id", "sent_on")
     return outcomes.join(mail, "mail_id").groupBy("ticket_key").agg(
         F.count(F.lit(1)).alias("replies"), F.countDistinct("sender").alias("distinct_senders"),

@@ -68,10 +68,11 @@ def snapshot_records(snapshots: DataFrame, with_files: bool = False,
             .select(*record_columns(relay_account_prefix), "fetched_at", *extra))
 
 
-def latest_snapshots(snapshots: DataFrame) -> DataFrame:
+def latest_snapshots(snapshots: DataFrame, *needed: str) -> DataFrame:
     """Each key's snapshot with the largest ``fetched_at`` (a partial
-    aggregate: the shuffle carries one candidate per key and map task)."""
-    cols = [c for c in snapshots.columns if c != "key"]
+    aggregate: the shuffle carries one candidate per key and map task), of
+    which only the ``needed`` columns are read."""
+    cols = ["fetched_at", *needed]
     latest = snapshots.groupBy("key").agg(
         F.max_by(F.struct(*cols), F.col("fetched_at")).alias("s"))
     return latest.select("key", *[F.col(f"s.{c}").alias(c) for c in cols])
@@ -87,13 +88,13 @@ def issue_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def comment_digest(spark: SparkSession, root: str) -> DataFrame:
     """Relayed-comment digest of each key's latest snapshot."""
-    latest = latest_snapshots(read_table(spark, root, "issue_snapshots"))
+    latest = latest_snapshots(read_table(spark, root, "issue_snapshots"), "comments")
     return latest.select(F.col("key").alias("id"),
                          TX.comment_digest(F.col("comments")).alias("comments"))
 
 
 def open_tickets_from(snapshots: DataFrame, closed: Sequence[str] = CLOSED) -> DataFrame:
-    latest = latest_snapshots(snapshots).select(*record_columns())
+    latest = latest_snapshots(snapshots, "fields", "comments").select(*record_columns())
     return latest.where(is_open(F.col("status"), closed))
 
 
@@ -162,7 +163,7 @@ def sync_archive(spark: SparkSession, root: str, archive_dir: str,
     archive version of which only these rows are written.  Returns the changes
     found, so a second run on the same snapshots returns none.
     """
-    current = latest_snapshots(read_table(spark, root, "issue_snapshots")).select(*record_columns())
+    current = latest_snapshots(read_table(spark, root, "issue_snapshots"), "fields", "comments").select(*record_columns())
     archive = read_current(spark, archive_dir)
     if archive is None:
         upsert_rows(current, archive_dir, ["id"])
@@ -234,7 +235,7 @@ def ticket_archive_replay(spark: SparkSession, root: str,
 
 
 def referenced_attachments(spark: SparkSession, root: str) -> DataFrame:
-    latest = latest_snapshots(read_table(spark, root, "issue_snapshots"))
+    latest = latest_snapshots(read_table(spark, root, "issue_snapshots"), "comments", "attachments")
     return latest.select(F.col("key").alias("id"),
                          F.explode(referenced_files(F.col("comments"), F.col("attachments")))
                          .alias("filename"))
@@ -290,8 +291,8 @@ def ticket_backlog_daily(spark: SparkSession, root: str, first: dt.date = PERIOD
               .unionByName(spans.where(F.col("d1") < F.lit(last))
                            .select(F.date_add("d1", 1).alias("date"), F.lit(-1).alias("delta")))
               .groupBy("date").agg(F.sum("delta").alias("delta")))
-    latest = latest_snapshots(read_table(spark, root, "issue_snapshots").select(
-        "key", "fetched_at", "fields"))
+    dated = read_table(spark, root, "issue_snapshots").withColumn("fields", F.struct("fields.created"))
+    latest = latest_snapshots(dated, "fields")
     created = (latest.select(iso_date_prefix(F.col("fields.created")).alias("date"))
                .groupBy("date").agg(F.count(F.lit(1)).alias("created_tickets")))
     spine = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date"))
@@ -319,7 +320,9 @@ def ticket_status_durations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ticket_resolution_times(spark: SparkSession, root: str) -> DataFrame:
-    latest = latest_snapshots(read_table(spark, root, "issue_snapshots"))
+    dated = read_table(spark, root, "issue_snapshots").withColumn(
+        "fields", F.struct("fields.issuetype", "fields.created", "fields.resolutiondate"))
+    latest = latest_snapshots(dated, "fields")
     recs = latest.select(F.col("fields.issuetype.name").alias("issuetype"),
                          iso_date_prefix(F.col("fields.created")).alias("created"),
                          iso_date_prefix(F.col("fields.resolutiondate")).alias("resolved"))

@@ -192,7 +192,7 @@ def stream_queue_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 # Mail triage ---------------------------------------------------------------
 
-TRIAGE_COLUMNS = ("mail_id", "sender", "subj", "outcome", "ticket_key", "score")
+TRIAGE_COLUMNS = mailjobs.OUTCOME_COLUMNS
 
 
 def start_mail_triage(spark: SparkSession, root: str, outcome_dir: str, outbox_dir: str,
@@ -203,16 +203,13 @@ def start_mail_triage(spark: SparkSession, root: str, outcome_dir: str, outbox_d
     mail = stream_table(spark, root, "mail", max_files)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        outcomes = mailjobs.triage_from(batch, read_table(spark, root, "lexicon"),
-                                        read_table(spark, root, "issue_snapshots"), **params)
-        outcomes = outcomes.persist()
-        write_batch(outcomes, outcome_dir, batch_id)
-        messages = (mailjobs.request_messages(mailjobs.requests_from(outcomes, batch))
-                    .unionByName(mailjobs.comment_messages(mailjobs.replies_from(outcomes, batch))))
+        triaged = mailjobs.triaged_mail(batch, read_table(spark, root, "lexicon"),
+                                        read_table(spark, root, "issue_snapshots"), **params).persist()
+        write_batch(triaged.select(*TRIAGE_COLUMNS), outcome_dir, batch_id)
+        messages = (mailjobs.request_messages(mailjobs.requests_from(triaged))
+                    .unionByName(mailjobs.comment_messages(mailjobs.replies_from(triaged))))
         outbox_write(messages, outbox_dir, key_col="source_key")
-        outcomes.unpersist()
-        batch.unpersist()
+        triaged.unpersist()
 
     return _start(mail.writeStream.foreachBatch(sink), checkpoint, trigger)
 

@@ -3,6 +3,8 @@ and Python runs only where a job decodes files or calls handlers."""
 
 import re
 
+import pytest
+
 from switchyard.plans import chat, mail, sheets, tickets, workforce
 
 
@@ -34,6 +36,22 @@ def test_triage_reads_mail_once_and_only_needed_columns(spark, data_dir):
     assert "body" in scans[0] and "folder" not in scans[0] and "attachments" not in scans[0]
 
 
+@pytest.mark.parametrize("job", [mail.ticket_requests, mail.thread_replies])
+def test_texts_of_triaged_mail_come_from_one_scan(spark, data_dir, job):
+    text = plan(job(spark, f"{data_dir}/sf0.01"))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*\][^\n]*?/mail\.parquet", text)) == 1
+    assert "Generate" not in text
+
+
+@pytest.mark.parametrize("job,columns", [
+    (tickets.comment_digest, "key,fetched_at,comments"), (tickets.open_tickets, "key,fetched_at,fields,comments"),
+    (tickets.referenced_attachments, "key,fetched_at,comments,attachments"), (tickets.ticket_resolution_times, "key,fetched_at,fields")])
+def test_latest_snapshots_read_needed_columns(spark, data_dir, job, columns):
+    text = plan(job(spark, f"{data_dir}/sf0.01"))
+    for read in re.findall(r"FileScan parquet \[([^\]]*)\]", text):
+        assert re.sub(r"#\d+L?", "", read) == columns
+
+
 def test_mart_dimensions_are_broadcast(spark, data_dir):
     text = plan(workforce.workforce_mart(spark, f"{data_dir}/sf0.01"))
     assert text.count("BroadcastHashJoin") >= 6
