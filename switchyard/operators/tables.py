@@ -81,8 +81,12 @@ def version_path(spark: SparkSession, table_dir: str, version: int) -> str | Non
 
 
 def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> int | None:
-    """The latest committed version (below ``before`` when given), or None."""
-    return max((v for v in committed_versions(spark, table_dir) if before is None or v < before), default=None)
+    """The latest committed version (below ``before`` when given), or None.
+    Looks back from the newest, however many there are."""
+    for version in reversed(_version_numbers(spark, table_dir)):
+        if (before is None or version < before) and version_path(spark, table_dir, version):
+            return version
+    return None
 
 
 def read_version(spark: SparkSession, table_dir: str, version: int, schema=None,
@@ -220,7 +224,8 @@ def not_stored(rows: DataFrame, target: str, key: str, part: str) -> DataFrame:
     if not path_exists(spark, target):
         return rows
     touched = [row[0] for row in rows.select(part).distinct().collect()]
-    stored = spark.read.parquet(target).where(F.col(part).isin(touched)).select(part, key)
+    schema = StructType([rows.schema[part], rows.schema[key]])
+    stored = spark.read.schema(schema).parquet(target).where(F.col(part).isin(touched))
     return rows.join(stored, [part, key], "left_anti")
 
 
@@ -325,15 +330,18 @@ def with_message_id(messages: DataFrame, key_col: str | None = None) -> DataFram
     return messages.select(mid.alias("message_id"), *cols).dropDuplicates(["message_id"])
 
 
+#: Messages are dealt to so many buckets by a hash of their id, for as long as an outbox lives.
+OUTBOX_BUCKETS = 64
+
+
 def outbox_write(messages: DataFrame, outbox_path: str, key_col: str | None = None) -> None:
-    """Append messages whose id the outbox lacks, partitioned by channel.
+    """Append messages whose id the outbox lacks, partitioned by channel and
+    bucket of the id.
 
-    Replaying the same messages appends nothing.
+    Replaying the same messages appends nothing.  Only buckets that hold one
+    of the new ids are read, so a small batch stays cheap however much was sent before.
     """
-    spark = messages.sparkSession
-    fresh = with_message_id(messages, key_col)
-    if path_exists(spark, outbox_path):
-        existing = spark.read.parquet(outbox_path).select("message_id")
-        fresh = fresh.join(existing, "message_id", "left_anti")
-    fresh.write.mode("append").partitionBy("channel").parquet(outbox_path)
-    return fresh
+    bucket = F.pmod(F.crc32("message_id"), F.lit(OUTBOX_BUCKETS)).cast("int")
+    keyed = with_message_id(messages, key_col).withColumn("bucket", bucket).repartition("bucket").persist()
+    append_table(not_stored(keyed, outbox_path, "message_id", "bucket"), outbox_path, ("channel", "bucket"))
+    keyed.unpersist()

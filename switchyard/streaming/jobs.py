@@ -44,7 +44,7 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, folder: str, columns) -> DataFrame | None:
-    """Rows of every committed micro-batch under ``folder``."""
+    """Rows of every committed micro-batch under ``folder``, or None if there is none."""
     paths = []
     for name, is_dir in list_children(spark, folder):
         if is_dir and name.startswith(BATCH_DIR):
@@ -70,6 +70,15 @@ def _drain(query) -> None:
 
 # Chat updates ---------------------------------------------------------------
 
+def new_updates(spark: SparkSession, root: str, lateness: str | None, max_files: int | None) -> DataFrame:
+    """Text messages as they land, each id once (within ``lateness``, if given)."""
+    updates = chat_update_scan(stream_table(spark, root, "chat_polls", max_files)).drop("poll_id")
+    if lateness is None:
+        return updates.dropDuplicates(["update_id"])
+    return (updates.withColumn("_t", instant_of(F.col("sent_at"))).withWatermark("_t", lateness)
+            .dropDuplicatesWithinWatermark(["update_id"]).drop("_t"))
+
+
 def start_chat_updates(spark: SparkSession, root: str, out_path: str, checkpoint: str,
                        lateness: str | None = None, max_files: int | None = None,
                        trigger: dict | None = None):
@@ -79,13 +88,7 @@ def start_chat_updates(spark: SparkSession, root: str, out_path: str, checkpoint
     for good (exact); with it, ids are dropped once the watermark on the
     message time passes, bounding the state.
     """
-    updates = chat_update_scan(stream_table(spark, root, "chat_polls", max_files)).drop("poll_id")
-    if lateness:
-        updates = (updates.withColumn("_t", instant_of(F.col("sent_at")))
-                   .withWatermark("_t", lateness)
-                   .dropDuplicatesWithinWatermark(["update_id"]).drop("_t"))
-    else:
-        updates = updates.dropDuplicates(["update_id"])
+    updates = new_updates(spark, root, lateness, max_files)
     writer = (updates.select(*UPDATE_COLUMNS).writeStream.format("parquet")
               .option("path", out_path).outputMode("append"))
     return _start(writer, checkpoint, trigger)
@@ -134,14 +137,14 @@ def start_last_success(spark: SparkSession, root: str, out_dir: str, checkpoint:
            .select("task", "date", "last_success"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
+        upsert_rows(batch, out_dir, ("task", "date"), version=batch_id)
 
     return _start(agg.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
 
 
 def read_last_success(spark: SparkSession, out_dir: str) -> DataFrame:
-    updates = read_batches(spark, out_dir, ["task", "date", "last_success"])
-    return updates.groupBy("task", "date").agg(F.max("last_success").alias("last_success"))
+    found = read_current(spark, out_dir)
+    return found if found is not None else spark.createDataFrame([], "task string, date date, last_success timestamp_ntz")
 
 
 def stream_last_success(spark: SparkSession, root: str, lateness: str = "7 days") -> DataFrame:
@@ -217,7 +220,11 @@ def start_mail_triage(spark: SparkSession, root: str, outcome_dir: str, outbox_d
 def stream_mail_triage(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "stream_mail_triage")
     _drain(start_mail_triage(spark, root, f"{run}/outcomes", f"{run}/outbox", f"{run}/checkpoint"))
-    return read_batches(spark, f"{run}/outcomes", TRIAGE_COLUMNS).drop("batch_id")
+    outcomes = read_batches(spark, f"{run}/outcomes", TRIAGE_COLUMNS)
+    if outcomes is None:
+        schema = "mail_id bigint, sender string, subj string, outcome string, ticket_key string, score int"
+        return spark.createDataFrame([], schema)
+    return outcomes.drop("batch_id")
 
 
 # Ticket archive ------------------------------------------------------------
@@ -258,7 +265,11 @@ def start_ticket_sync(spark: SparkSession, root: str, archive_dir: str, outbox_d
 def stream_ticket_sync(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "stream_ticket_sync")
     _drain(start_ticket_sync(spark, root, f"{run}/archive", f"{run}/outbox", f"{run}/checkpoint"))
-    return read_archive(spark, f"{run}/archive")
+    archive = read_archive(spark, f"{run}/archive")
+    if archive is None:
+        records = read_table(spark, root, "issue_snapshots").limit(0).select(*record_columns())
+        return records.withColumn("changes", F.lit(0))
+    return archive
 
 
 # Command queue -------------------------------------------------------------
@@ -267,13 +278,12 @@ HANDOFF_COLUMNS = ("task", "requests", "first_requested_at")
 
 
 def start_commands(spark: SparkSession, root: str, handoff_dir: str, runs_dir: str,
-                   checkpoint: str, max_files: int | None = None, trigger: dict | None = None):
+                   checkpoint: str, max_files: int | None = None, trigger: dict | None = None,
+                   lateness: str | None = None):
     """Drain chat-queued commands: each micro-batch hands its distinct
     requested catalogue tasks to the task cycle, whose run-log rows are
-    written under the same batch id."""
-    updates = (chat_update_scan(stream_table(spark, root, "chat_polls", max_files))
-               .drop("poll_id").dropDuplicates(["update_id"]))
-    queued = classify_commands(updates).where(F.col("kind") == "queued")
+    written under the same batch id.  ``lateness`` bounds the state as in ``start_chat_updates``."""
+    queued = classify_commands(new_updates(spark, root, lateness, max_files)).where(F.col("kind") == "queued")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         tasks = batch.groupBy("task").agg(F.count(F.lit(1)).alias("requests"),

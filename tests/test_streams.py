@@ -135,3 +135,12 @@ def test_chat_updates_with_bounded_dedup_state(spark, src, tmp_root):
     land(src, land_dir, "chat_polls", 0, 3, 3, sort_by="poll_id")
     J._drain(J.start_chat_updates(spark, land_dir, out, ck, lateness="30 days", max_files=1))
     same(spark.read.parquet(out), chat.chat_updates(spark, src))
+
+
+@pytest.mark.parametrize("job,table", [(J.stream_last_success, "run_log"), (J.stream_mail_triage, "mail"), (J.stream_ticket_sync, "issue_snapshots")])
+def test_streams_of_nothing_are_empty_tables(spark, src, tmp_root, job, table):
+    full = job(spark, src)
+    os.makedirs(f"{tmp_root}/{table}.parquet")
+    copy_static(src, tmp_root, *({"lexicon", "issue_snapshots"} - {table}))
+    empty = job(spark, tmp_root)
+    assert empty.count() == 0 and empty.dtypes == full.dtypes
