@@ -3,12 +3,13 @@
 Each pass sorts the vectors of a label by a string of random hyperplane bits
 and compares every vector with its closest neighbours in that order.  Passes
 use different hyperplanes, so a pair that one pass keeps apart meets in
-another.  The verified pairs of all passes are united into components, in
+another, and they go on until they find almost nothing new.  The verified pairs of all passes are united into components, in
 which all members are then compared for exact link counts.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ from switchyard.llm.corpus import keep, read
 THRESHOLD = 0.98
 PASSES, BITS = 16, 32
 NEIGHBOURS = 12
+REST = 0.001
 
 
 def _unit(vectors: list) -> np.ndarray:
@@ -31,15 +33,39 @@ def _unit(vectors: list) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def _sort_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    weights = np.int64(1) << np.arange(BITS, dtype=np.int64)[::-1]
+def _sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sum of the unit vectors of each label and length in a batch."""
     for batch in batches:
-        for size, part in batch.groupby(batch["vector"].map(len)):
-            planes = np.random.default_rng(size).standard_normal((size, PASSES * BITS))
-            codes = ((_unit(list(part["vector"])) @ planes > 0).reshape(len(part), PASSES, BITS) * weights).sum(axis=2)
-            for k in range(PASSES):
-                yield pd.DataFrame({"turn": np.int32(k), "label": part["label"], "size": np.int32(size),
-                                    "code": codes[:, k], "id": part["id"], "vector": part["vector"]})
+        for (label, size), part in batch.groupby(["label", batch["vector"].map(len)]):
+            yield pd.DataFrame({"label": [label], "size": [size], "total": [_unit(list(part["vector"])).sum(axis=0)], "n": [len(part)]})
+
+
+def label_means(distinct: DataFrame) -> DataFrame:
+    """``(label, size, mean)``: the mean unit vector of each label's vectors of one length."""
+    label = distinct.schema["label"].dataType.simpleString()
+    sums = distinct.select("label", "vector").mapInPandas(_sums, f"label {label}, size int, total array<double>, n long")
+    means = (sums.select("label", "size", "n", F.posexplode("total").alias("at", "x"))
+             .groupBy("label", "size", "at").agg((F.sum("x") / F.sum("n")).alias("x")))
+    return (means.groupBy("label", "size").agg(F.array_sort(F.collect_list(F.struct("at", "x"))).alias("mean"))
+            .select("label", "size", F.col("mean.x").alias("mean")))
+
+
+def _sort_keys(turn: int):
+    """Rows for the next ``PASSES`` passes.  Bits tell on which side of random
+    planes through the label's mean a vector lies, so that they also tell vectors apart that all point one way."""
+    weights = np.int64(1) << np.arange(BITS, dtype=np.int64)[::-1]
+
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for size, part in batch.groupby("size"):
+                planes = np.random.default_rng([turn, size]).standard_normal((size, PASSES * BITS))
+                sides = (_unit(list(part["vector"])) - np.stack(list(part["mean"]))) @ planes > 0
+                codes = (sides.reshape(len(part), PASSES, BITS) * weights).sum(axis=2)
+                for k in range(PASSES):
+                    yield pd.DataFrame({"turn": np.int32(k), "label": part["label"], "size": np.int32(size),
+                                        "code": codes[:, k], "id": part["id"], "vector": part["vector"]})
+
+    return keys
 
 
 def _near_pairs(threshold: float):
@@ -67,6 +93,33 @@ def _overlapping(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tail = rows.iloc[-NEIGHBOURS:].assign(fresh=False)
 
 
+def _groups(vectors: DataFrame, threshold: float) -> DataFrame:
+    """``(id, component)`` of vectors that links connect.
+
+    Passes go on until ``PASSES`` of them in a row join almost no vectors that
+    were apart: fewer than ``REST`` of those that have links.
+    """
+    schema = f"turn int, label {vectors.schema['label'].dataType.simpleString()}, size int, code long, id long, vector {vectors.schema['vector'].dataType.simpleString()}"
+    order = ["turn", "label", "size", "code", "id"]
+    links, groups = None, None
+    for turn in itertools.count():
+        pairs = (vectors.mapInPandas(_sort_keys(turn), schema).repartitionByRange(*order).sortWithinPartitions(*order)
+                 .mapInPandas(_near_pairs(threshold), "a long, b long").distinct())
+        if groups is not None:
+            left, right = groups.toDF("a", "ca"), groups.toDF("b", "cb")
+            pairs = (pairs.join(left, "a", "left").join(right, "b", "left")
+                     .select(F.coalesce("ca", "a").alias("a"), F.coalesce("cb", "b").alias("b")).where("a <> b").distinct())
+        pairs = keep(pairs)
+        new = pairs.count()
+        if groups is not None and new == 0:
+            return groups
+        links = pairs if links is None else keep(links.union(pairs))
+        last = groups is not None and new < REST * groups.count()
+        groups = connected_components(links)
+        if last:
+            return groups
+
+
 def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per vector of ``vectors(vec_id, embedding, label)``.
 
@@ -83,12 +136,8 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     distinct = keep(vectors.where(valid).groupBy("label", "embedding").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"))
         .withColumnRenamed("embedding", "vector"))
-    keyed = distinct.select("id", "label", "vector").mapInPandas(
-        _sort_keys, f"turn int, label int, size int, code long, id long, vector {distinct.schema['vector'].dataType.simpleString()}")
-    order = ["turn", "label", "size", "code", "id"]
-    pairs = (keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-             .mapInPandas(_near_pairs(threshold), "a long, b long").distinct())
-    groups = connected_components(pairs)
+    sized = distinct.select("id", "label", "vector", F.size("vector").alias("size"))
+    groups = _groups(keep(sized.join(label_means(distinct), ["label", "size"])), threshold)
     groups = keep(groups.union(groups.select("component", "component").distinct()))
     found = count_links(groups.join(distinct.select("id", "copies"), "id"),
                         distinct.select("id", F.col("vector").alias("payload")),

@@ -94,6 +94,19 @@ def test_vectors_equal_brute_force(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+def test_pairs_in_a_crowded_label_are_found(spark):
+    # One label whose vectors all point one way (a mean cosine of about 0.85), with close pairs among them.
+    rng = np.random.default_rng(4)
+    crowd = rng.standard_normal(64) * 2.4 + rng.standard_normal((30_000, 64))
+    near = crowd[:400] + rng.standard_normal((400, 64)) * 0.45
+    unit = np.concatenate([crowd, near])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    true = [i for i in range(400) if unit[i] @ unit[30_000 + i] >= 0.98]
+    table = spark.createDataFrame([(i, v.tolist(), 7) for i, v in enumerate(unit)], "vec_id long, embedding array<double>, label int").repartition(4)
+    got = {r.vec_id: r.component_id for r in near_vectors.near_vectors(table).collect()}
+    assert len(true) > 200 and np.mean([got[i] == got[30_000 + i] for i in true]) >= 0.99
+
+
 def test_empty_tables(docs, spark):
     none = docs((1, "x")).limit(0)
     assert lines.without_repeated_lines(none).count() == 0
