@@ -62,7 +62,7 @@ def count_links(members: DataFrame, payload: DataFrame, linked: Callable, block:
     of about ``block`` members and every pair of blocks is one group, so a
     large component is compared by many tasks.  Returns ``(id, links, least)``
     rows, several per id: the number of linked copies in one pair of blocks
-    and the smallest id reachable inside it.
+    and the smallest id reachable inside it.  A payload that comes twice counts once.
     """
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / F.lit(block)).cast("int").alias("blocks"))
     cells = (members.join(sizes, "component")
@@ -72,7 +72,7 @@ def count_links(members: DataFrame, payload: DataFrame, linked: Callable, block:
                      F.greatest("mine", "other").alias("hi")))
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
-        cell = cell.sort_values("id")
+        cell = cell.drop_duplicates("id").sort_values("id")
         first = (cell["mine"] == cell["lo"]).to_numpy()
         same = bool((cell["lo"] == cell["hi"]).iloc[0])
         left, right = cell[first], cell if same else cell[~first]

@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from switchyard.llm import components, lines, near_vectors, ngram_join, substrings
 
@@ -124,8 +125,22 @@ def test_components_of_a_long_chain(spark):
 
 
 def test_stages_keep_columns_with_clashing_names(docs, spark, rng):
-    table = docs(*odd_rows(rng))
+    clashing = {"n_lines": 7, "n_removed": 8, "n_links": 9, "class_id": 10, "id": 11, "removed": 12, "kept": 13, "n_words": 14}
+    table = docs(*odd_rows(rng)).withColumns({n: F.lit(v) for n, v in clashing.items()})
     for stage in (lines.drop_repeated_lines, ngram_join.keep_one_per_class, substrings.drop_repeats):
         out = stage(spark, table, "")
         assert out.columns == table.columns
-        assert {r.doc_id for r in out.collect()} <= {i for i, _ in odd_rows(rng)}
+        rows = out.collect()
+        assert {r.doc_id for r in rows} <= {i for i, _ in odd_rows(rng)}
+        assert all(r[n] == v for r in rows for n, v in clashing.items())
+
+
+def test_repeated_rows_and_rows_without_an_id(docs, spark, rng):
+    base, other = words(rng, 60), words(rng, 60)
+    near = edited(rng, base, 1)
+    # Document 2 comes twice, document 5 has two texts, and two rows have no id.
+    table = docs((1, base), (2, near), (2, near), (3, base), (5, other), (5, near), (None, base), (None, other))
+    got = sorted(tuple(r) for r in ngram_join.near_duplicates(table).collect())
+    assert got == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (5, 1, 3), (5, 5, 0)]
+    kept = ngram_join.keep_one_per_class(spark, table, "").collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted([(1, base), (5, other), (5, near), (None, base), (None, other)], key=str)
