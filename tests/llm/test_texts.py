@@ -116,6 +116,13 @@ def test_licences(docs):
     assert all(got[i].licence is None and got[i].dice == 0 and got[i].found == [] for i in (50, 51, 52, 53))
 
 
+def test_full_licences_match_however_they_are_wrapped(docs):
+    full = [(name, text) for name, text in licences.TEMPLATES if len(text) > 5000]
+    rows = [(i, text) for i, (_, text) in enumerate(full)] + [(100 + i, " ".join(text.split())) for i, (_, text) in enumerate(full)]
+    got = {r.doc_id: (r.licence, r.dice) for r in licences.licences(docs(*rows)).collect()}
+    assert len(full) >= 8 and all(got[i] == got[100 + i] == (name, 1.0) for i, (name, _) in enumerate(full))
+
+
 def test_licence_of_several_paragraphs_inside_a_document(docs):
     mit = next(t for name, t in licences.TEMPLATES if name == "MIT" and "\n\n" in t)
     around = "\n\n".join(f"Part {i} tells how to set up the tool and what each of its many options is for." for i in range(30))
