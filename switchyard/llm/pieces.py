@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 from switchyard.llm.corpus import read
 
 SPACE = "▁"
+#: Documents whose ids are returned together, which bounds a worker's memory.
+DOCS_AT_ONCE = 500
 
 
 class PieceCodec:
     """Encoder and decoder for the pieces and scores of a model with byte
     fallback, a leading space mark and no normalisation."""
 
-    def __init__(self, pieces: list[str], scores: list[float], kinds: str, merges: bool, limit: int = 500_000):
+    def __init__(self, pieces: list[str], scores: list[float], kinds: str, merges: bool, limit: int = 150_000):
         """``kinds`` has a letter per piece: n(ormal), b(yte) or c(ontrol)."""
         self.pieces, self.scores, self.merges, self.limit = pieces, scores, merges, limit
         self.ids = {p: i for i, (p, k) in enumerate(zip(pieces, kinds)) if k == "n"}
@@ -42,10 +44,13 @@ class PieceCodec:
         for piece, i in self.ids.items():
             self.automaton.add_word(piece, (len(piece), i))
         self.automaton.make_automaton()
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        # One number stands for a pair of pieces, which takes less memory than a tuple.
+        self.neighbours: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
         crossing = any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.split = None if crossing else regex.compile(f"{SPACE}*[^{SPACE}]*")
+        # A line break without a piece joins with nothing, so it also ends a word.
+        end = "" if any("\n" in p for p in self.ids) else "\n"
+        self.split = None if crossing else regex.compile(f"{SPACE}+[^{SPACE}{end}]*|[^{SPACE}{end}]+|\n")
 
     @classmethod
     def load(cls, path: str) -> PieceCodec:
@@ -69,16 +74,16 @@ class PieceCodec:
 
     def allowed(self, left: int, right: int) -> bool:
         """Whether merging the joined text of two pieces gives them again."""
-        if len(self.neighbours) > 4 * self.limit:
+        if len(self.neighbours) > 2 * self.limit:
             self.neighbours.clear()
         a, b = self.pieces[left], self.pieces[right]
-        known = self.neighbours[left, right] = self.merge(a + b) == [a, b]
+        known = self.neighbours[left * len(self.pieces) + right] = self.merge(a + b) == [a, b]
         return known
 
     def best_path(self, text: str) -> list[int]:
         """Piece ids of the best segmentation of a text whose characters are all pieces."""
         score, start, last = [0.0] * (len(text) + 1), [0] * (len(text) + 1), [-1] * (len(text) + 1)
-        scores, neighbours, merges = self.scores, self.neighbours, self.merges
+        scores, neighbours, merges, size = self.scores, self.neighbours, self.merges, len(self.pieces)
         for end, (length, piece) in self.automaton.iter(text):
             end += 1
             begin = end - length
@@ -87,7 +92,7 @@ class PieceCodec:
                 if before < 0:
                     continue
                 if merges:
-                    fits = neighbours.get((before, piece))
+                    fits = neighbours.get(before * size + piece)
                     if not (self.allowed(before, piece) if fits is None else fits):
                         continue
             total = score[begin] + scores[piece]
@@ -159,15 +164,17 @@ def with_pieces(docs: DataFrame, model: str) -> DataFrame:
     for every text without the space mark itself.  A null text has null ids; an empty text has none.
     """
 
-    @F.pandas_udf("ids array<int>, exact boolean")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = piece_codec(model)
-        for text in batches:
-            ids = [None if t is None else codec.encode(t) for t in text]
-            exact = [None if t is None else codec.decode(i.tolist()) == t for t, i in zip(text, ids)]
-            yield pd.DataFrame({"ids": ids, "exact": pd.Series(exact, dtype="object")})
-
-    return docs.select("doc_id", encode("text").alias("found")).select("doc_id", "found.*")
+        for batch in batches:
+            for start in range(0, len(batch), DOCS_AT_ONCE):
+                part = batch.iloc[start:start + DOCS_AT_ONCE]
+                ids = [None if t is None else codec.encode(t) for t in part["text"]]
+                exact = [None if t is None else codec.decode(i.tolist()) == t for t, i in zip(part["text"], ids)]
+                yield pd.DataFrame({"doc_id": part["doc_id"].array, "ids": ids, "exact": pd.Series(exact, dtype="object")})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInPandas(encode, f"doc_id {kind}, ids array<int>, exact boolean")
 
 
 def document_pieces(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
