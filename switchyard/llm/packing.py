@@ -1,6 +1,6 @@
 """Lexical retrieval packing: documents that share words fill one sequence.
 
-Documents are dealt to shards by a hash of their id.  Each shard holds a BM25
+Documents are dealt to shards by a hash of their id and text.  Each shard holds a BM25
 inverted index over the words of its documents.  A sequence starts with a seed
 document; the best-scoring unused documents fill the rest of its window, and
 the last one is cut so that no window but a shard's last has padding.  The
@@ -141,7 +141,7 @@ def pack(docs: DataFrame, tokenizer: str, docs_per_shard: int = 1000, window: in
             "sequence": sequence, "offset": offset})
 
     dealt = docs.select("doc_id", encode("text").alias("tokens"),
-                        F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"))
+                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int").alias("shard"))
     pieces = dealt.groupBy("shard").applyInPandas(fill, PIECES)
     return pieces.withColumn("sequence_id", F.col("sequence") * F.lit(shards) + F.col("shard"))
 
