@@ -21,6 +21,8 @@ from switchyard.llm.corpus import read
 from switchyard.llm.licence_texts import TEMPLATES
 
 THRESHOLD = 0.8
+#: From so many bigrams on, a text repeats enough of them to matter for its size.
+LONG = 500
 
 
 def bigrams(text: str) -> list[str]:
@@ -101,8 +103,8 @@ def licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, thre
     ``licence`` is the best match's identifier, ``dice`` its coefficient and
     ``found`` all identifiers that reach ``threshold``.  A document without a
     match, also an empty or null text, has a null licence, 0 and an empty
-    list.  The size of a passage is its number of different bigrams; a run of
-    paragraphs counts repeated ones too.  Rows that repeat an id share their matches.
+    list.  The size of a passage is its number of different bigrams; one of
+    fewer than ``LONG`` bigrams and a run of paragraphs count repeated ones too.  Rows that repeat an id share their matches.
     """
     spark = docs.sparkSession
     ratio = threshold / (2 - threshold)
@@ -129,10 +131,9 @@ def licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, thre
     passages = (plain.select("doc_id", F.explode(_passages(F.col("plain"))).alias("passage"))
                 .select("doc_id", F.trim(F.when(F.instr("passage", "\n") > 0, F.regexp_replace("passage", r"\s+", " "))
                                          .otherwise(F.col("passage"))).alias("passage"))
-                # A passage has at most one bigram less than words.
-                .where(F.length("passage") - F.length(F.replace("passage", F.lit(" "), F.lit(""))) >= min(by_size, default=0))
+                .withColumn("size", F.length("passage") - F.length(F.replace("passage", F.lit(" "), F.lit(""))))
                 .withColumn("words", F.split("passage", " "))
-                .withColumn("size", F.size(F.array_distinct(_hashed("words"))))
+                .withColumn("size", F.when(F.col("size") >= LONG, F.size(F.array_distinct(_hashed("words")))).otherwise(F.col("size")))
                 .join(sizes, "size").join(allowed, "band")
                 .where(F.arrays_overlap("words", "probes")).select("doc_id", F.explode("numbers").alias("number"), "words"))
     runs = _runs(plain, known, sorted({w for row in rows for w in row[3]}))

@@ -32,7 +32,7 @@ class PieceCodec:
     """Encoder and decoder for the pieces and scores of a model with byte
     fallback, a leading space mark and no normalisation."""
 
-    def __init__(self, pieces: list[str], scores: list[float], kinds: str, merges: bool, limit: int = 150_000):
+    def __init__(self, pieces: list[str], scores: list[float], kinds: str, merges: bool, limit: int = 400_000):
         """``kinds`` has a letter per piece: n(ormal), b(yte) or c(ontrol)."""
         self.pieces, self.scores, self.merges, self.limit = pieces, scores, merges, limit
         self.ids = {p: i for i, (p, k) in enumerate(zip(pieces, kinds)) if k == "n"}
@@ -86,6 +86,8 @@ class PieceCodec:
         scores, neighbours, merges, size = self.scores, self.neighbours, self.merges, len(self.pieces)
         for end, (length, piece) in self.automaton.iter(text):
             end += 1
+            if merges and last[end] >= 0:
+                continue  # Merges cut the text up to here in one way only.
             begin = end - length
             if begin:
                 before = last[begin]
