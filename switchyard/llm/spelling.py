@@ -41,14 +41,15 @@ def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int
         find, counts = re.compile(f"{LETTER}{{{min_letters},}}").findall, Counter()
         for batch in batches:
             for text in batch.column("text"):
-                counts.update(find(text.as_py().translate(LOWER)))
+                counts.update(find(text.as_py()))
                 if len(counts) > COUNTED:
                     yield found(counts)
                     counts.clear()
         yield found(counts)
 
     def found(counts: Counter) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+        words = [word if word.islower() else word.translate(LOWER) for word in counts]
+        return pa.record_batch([pa.array(words, pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
     texts = docs.where(F.col("text").isNotNull()).select("text")
     total = texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
