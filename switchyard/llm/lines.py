@@ -226,7 +226,6 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` in their own columns, ``n_chars`` counted anew."""
-    names = [c for c in docs.columns if c not in ("doc_id", "text")]
-    out = without_repeated_lines(docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *names).alias("own")))
-    kept = {n: F.col("own")[n] for n in names} | {"n_chars": F.length("text").cast("long")}
-    return out.select(*[kept.get(c, F.col(c)).alias(c) for c in docs.columns])
+    own = {n: f"_own_{n}" for n in ("n_lines", "n_removed") if n in docs.columns}
+    out = without_repeated_lines(docs.withColumnsRenamed(own)).withColumn("n_chars", F.length("text").cast("long"))
+    return out.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
