@@ -1,11 +1,10 @@
 """N-gram Jaccard join with a MinHash LSH forest.
 
-Each distinct text gets one sorted prefix trie label per tree: eight MinHash
-values of one byte each, so texts that are neighbours in a tree's sorted order
-share the longest prefix.  Matched prefixes are shortened until the trees
-together reach the target recall at the similarity threshold.  Neighbours whose whole
-signatures agree well enough are grouped, and all members of a group are then
-compared exactly on their shingles.
+Each distinct text gets one prefix trie label per tree: eight MinHash values of
+one byte each.  Matched prefixes are shortened until the trees together reach
+the target recall at the similarity threshold.  All texts that share a prefix
+meet, however many they are; those whose whole signatures agree well enough are
+grouped, and all members of a group are then compared exactly on their shingles.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from switchyard.llm.components import connected_components, count_links
@@ -27,7 +26,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 TREES, DEPTH = 24, 8
 TARGET_RECALL = 0.999
-NEIGHBOURS = 2
+#: Texts sharing a prefix are joined in pairs up to this number, and compared block by block beyond it.
+FEW = 32
 #: A signature's estimate may fall this far below the threshold: five standard errors.
 MARGIN = 0.15
 WORD = re.compile(r"\w+")
@@ -77,30 +77,48 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "d1", "d2", "n", "signature"])
 
 
-def _labels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        labels = np.frombuffer(b"".join(batch["signature"]), ">i8").astype(np.int64)
-        yield pd.DataFrame({"tree": np.tile(np.arange(TREES, dtype=np.int32), len(batch)), "label": labels,
-                            "id": np.repeat(batch["id"].to_numpy(np.int64), TREES)})
-
-
-def _neighbours(depth: int):
-    """Pairs of close rows of a tree's sorted labels that share ``depth`` values."""
+def _prefixes(depth: int):
+    """A 64-bit key of each text's first ``depth`` values in every tree."""
     shift = np.uint64(8 * (DEPTH - depth))
+    trees = np.arange(TREES, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
 
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tail = None
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            old = 0 if tail is None else len(tail)
-            rows = batch if tail is None else pd.concat([tail, batch])
-            tree, ids = rows["tree"].to_numpy(), rows["id"].to_numpy()
-            label = rows["label"].to_numpy().view(np.uint64) >> shift
-            for k in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
-                hit = (tree[k:] == tree[:-k]) & (label[k:] == label[:-k]) & (np.arange(k, len(rows)) >= old)
-                yield pd.DataFrame({"a": np.minimum(ids[k:], ids[:-k])[hit], "b": np.maximum(ids[k:], ids[:-k])[hit]})
-            tail = rows.iloc[-NEIGHBOURS:]
+            labels = np.frombuffer(b"".join(batch["signature"]), ">u8").astype(np.uint64) >> shift
+            mixed = labels * np.uint64(0x9E3779B97F4A7C15) ^ np.tile(trees, len(batch))
+            yield pd.DataFrame({"prefix": mixed.view(np.int64), "id": np.repeat(batch["id"].to_numpy(np.int64), TREES)})
+
+    return keys
+
 
-    return pairs
+def signatures_agree(left: list[bytes], right: list[bytes], threshold: float = THRESHOLD) -> np.ndarray:
+    """Which pairs of signatures may belong to texts that reach the threshold."""
+    a, b = (np.ascontiguousarray(np.frombuffer(b"".join(x), np.uint8).reshape(len(x), -1).T) for x in (left, right))
+    same = np.zeros((len(left), len(right)), np.uint8)
+    for x, y in zip(a, b):
+        same += np.equal.outer(x, y).view(np.uint8)
+    return same >= (threshold - MARGIN) * len(a)
+
+
+def likely_links(signed: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Links ``(a, b)`` that connect all texts of ``signed(id, signature)``
+    which share a prefix in some tree and whose signatures agree."""
+    keys = signed.mapInPandas(_prefixes(prefix_length(threshold)), "prefix long, id long")
+    shared = keep(keys.withColumn("n", F.count("*").over(Window.partitionBy("prefix"))).where("n > 1"))
+    few = shared.where(F.col("n") <= FEW)
+    pairs = (few.select("prefix", F.col("id").alias("a")).join(few.select("prefix", F.col("id").alias("b")), "prefix")
+             .where("a < b").select("a", "b").distinct())
+
+    @F.pandas_udf("boolean")
+    def alike(x: pd.Series, y: pd.Series) -> pd.Series:
+        a, b = (np.frombuffer(b"".join(s), np.uint8).reshape(len(s), -1) for s in (x, y))
+        return pd.Series((a == b).mean(axis=1) >= threshold - MARGIN)
+
+    found = (pairs.join(signed.toDF("a", "sa"), "a").join(signed.toDF("b", "sb"), "b")
+             .where(alike("sa", "sb")).select("a", "b"))
+    many = shared.where(F.col("n") > FEW).select("id", F.col("prefix").alias("component"), F.lit(1).alias("copies"))
+    crowded = count_links(many, signed.toDF("id", "payload"), lambda a, b: signatures_agree(a, b, threshold))
+    return found.union(crowded.where("least < id").select("id", "least"))
 
 
 def jaccard_links(left: list[bytes], right: list[bytes], threshold: float = THRESHOLD) -> np.ndarray:
@@ -137,25 +155,12 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     an id and its text counts once; several different texts of one id are not
     told apart.  Rows without an id are left out.
     """
-    depth = prefix_length(threshold)
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     signed = keep(docs.mapInPandas(_signatures, "doc_id long, d1 long, d2 long, n int, signature binary")
                   .dropDuplicates(["doc_id", "d1", "d2"]))
     distinct = keep(signed.where("n > 0").groupBy("d1", "d2").agg(
         F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("signature").alias("signature")))
-    trees = distinct.select("id", "signature").mapInPandas(_labels, "tree int, label long, id long")
-    pairs = (trees.repartitionByRange("tree", "label", "id").sortWithinPartitions("tree", "label", "id")
-             .mapInPandas(_neighbours(depth), "a long, b long").distinct())
-
-    @F.pandas_udf("boolean")
-    def alike(x: pd.Series, y: pd.Series) -> pd.Series:
-        a, b = (np.frombuffer(b"".join(s), np.uint8).reshape(len(s), -1) for s in (x, y))
-        return pd.Series((a == b).mean(axis=1) >= threshold - MARGIN)
-
-    sign = distinct.select("id", "signature")
-    likely = (pairs.join(sign.toDF("a", "sa"), "a").join(sign.toDF("b", "sb"), "b")
-              .where(alike("sa", "sb")).select("a", "b"))
-    groups = connected_components(likely)
+    groups = connected_components(likely_links(distinct.select("id", "signature"), threshold))
     groups = keep(groups.union(groups.select("component", "component").distinct()))
 
     @F.pandas_udf("binary")

@@ -56,6 +56,24 @@ def test_near_documents_equal_brute_force(docs, rng):
     assert all(classes[a] == classes[b] for k, a in enumerate(ids) for m, b in enumerate(ids) if hit[k, m])
 
 
+def test_near_documents_meet_across_crowded_prefixes(docs, rng):
+    # Made-up texts: each of the crowd borrows the n-grams that give the pair its label in one tree.
+    first = words(rng, 2000)
+    found = first.split()
+    grams = [" ".join(found[i:i + 5]) for i in range(len(found) - 4)]
+    items = np.concatenate([ngram_join.shingles(g) for g in grams])
+    least = [int(np.argmin((items ^ (items >> np.uint64(32))) * odd)) for odd in ngram_join._ODD]
+    crowd = []
+    for k in range(0, len(least), ngram_join.DEPTH):
+        for _ in range(40 if k % 16 else 12):
+            borrowed = [grams[i] for i in least[k:k + ngram_join.DEPTH]]
+            rng.shuffle(borrowed)
+            crowd.append(" ".join(borrowed))
+    rows = [(0, first), *enumerate(crowd, 1), (5000, edited(rng, first, 1))]
+    got = {r.doc_id: (r.class_id, r.n_links) for r in ngram_join.near_duplicates(docs(*rows)).collect()}
+    assert got[0] == got[5000] == (0, 1)
+
+
 def test_passages_equal_brute_force(docs, rng):
     passage = words(rng, 55)
     rows = odd_rows(rng) + [(20 + i, f"{words(rng, i)}\t{passage} x {words(rng, 9)}") for i in range(25)]
