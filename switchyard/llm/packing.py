@@ -101,7 +101,8 @@ def fill_windows(docs: list[np.ndarray], word_end: np.ndarray, window: int = WIN
             if offset == window:
                 break
             if order is None:
-                order = np.argsort(-index.scores(seed), kind="stable")
+                order = np.flatnonzero(unused)
+                order = order[np.argsort(-index.scores(seed)[order], kind="stable")]
             order = order[unused[order]]
             fits = np.flatnonzero(size[order] - begin[order] <= window - offset)
             current = int(order[fits[0]]) if len(fits) else int(order[0]) if len(order) else -1
@@ -132,7 +133,10 @@ def pack(docs: DataFrame, tokenizer: str, docs_per_shard: int = 1000, window: in
         shard = shard.sort_values("doc_id", kind="stable")
         ids = shard["doc_id"].to_numpy()
         tokens = [np.frombuffer(t, "<u4") for t in shard["tokens"]]
-        pieces = fill_windows(tokens, word_tokenizer(tokenizer).word_end, window)
+        words = word_tokenizer(tokenizer)
+        # All texts are encoded by now, and the Python process lives on to serve other jobs.
+        words.forget()
+        pieces = fill_windows(tokens, words.word_end, window)
         doc, start, length, sequence, offset = (list(c) for c in zip(*pieces))
         return pd.DataFrame({
             "doc_id": ids[doc], "start": start, "length": length,

@@ -4,15 +4,25 @@ cross white space and end every word with a word-end token."""
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 WORD_END = "</w>"
 #: What the tokenizer's own pre-tokenizer keeps of a lower-cased text.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: The same words in a lower-cased ASCII text, for the faster standard module.
+ASCII_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\x09-\x0d\x20a-z0-9]+"
 CHUNK_END = "\n"
+#: Stands behind the ids of each chunk; no token has this id.
+END_MARK = 0xFFFFFFFF
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+#: The letter that stands for each byte in the model's tokens; the space stays, as it parts words.
+BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED) if b != 0x20}
 
 
 class WordTokenizer:
@@ -20,64 +30,91 @@ class WordTokenizer:
 
     Words repeat, so the little-endian 32-bit ids of up to ``limit``
     words and half as many white-space separated chunks are remembered; then
-    the memory starts afresh.
+    the memory starts afresh.  ``forget`` frees it when a job is over.
     """
 
     def __init__(self, path: str, limit: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        # The same model for words that are already normalised, apart and spelt in byte letters.
+        self.apart = Tokenizer.from_file(path)
+        self.apart.normalizer = normalizers.Sequence([])
+        self.apart.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         vocab = self.tokenizer.get_vocab()
         self.word_end = np.zeros(max(vocab.values()) + 1, bool)
         self.word_end[[i for token, i in vocab.items() if token.endswith(WORD_END)]] = True
         self.pattern = regex.compile(f"{WORD_PATTERN}|{CHUNK_END}")
+        self.ascii_pattern = re.compile(f"{ASCII_PATTERN}|{CHUNK_END}")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.limit, self.chunks, self.words = limit, {}, {}
 
     def _split(self, chunks: list[bytes]) -> list[str]:
         """The words of all chunks, a line break behind each chunk."""
-        text = unicodedata.normalize("NFC", (b"\n".join(chunks) + b"\n").decode())
+        text = (b"\n".join(chunks) + b"\n").decode()
+        if text.isascii():
+            return self.ascii_pattern.findall(text.lower())
+        text = unicodedata.normalize("NFC", text)
         # The tokenizer lowers letter by letter, which differs for a final sigma.
         text = "".join(map(str.lower, text)) if "\u03a3" in text else text.lower()
         return self.pattern.findall(text)
 
     def _learn_words(self, words: list[str]) -> None:
-        for start in range(0, len(words), 1000):
-            group = words[start:start + 1000]
-            ids = np.asarray(self.tokenizer.encode_batch_fast([" ".join(group)], add_special_tokens=False)[0].ids, "<u4")
+        for start in range(0, len(words), 100):
+            group = words[start:start + 100]
+            spelt = " ".join(group)
+            if not (spelt.isascii() and spelt.isprintable()):
+                spelt = spelt.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = np.asarray(self.apart.encode_batch_fast([spelt], add_special_tokens=False)[0].ids, "<u4")
             ends = np.flatnonzero(self.word_end[ids]) + 1
             if len(ends) != len(group):
                 for word in group:
                     alone = self.tokenizer.encode(word, add_special_tokens=False).ids
                     self.words[word] = np.asarray(alone, "<u4").tobytes()
                 continue
-            data, begin = ids.tobytes(), 0
-            for word, end in zip(group, ends.tolist()):
-                self.words[word] = data[4 * begin:4 * end]
-                begin = end
+            data, ends = ids.tobytes(), (4 * ends).tolist()
+            self.words.update(zip(group, [data[i:j] for i, j in zip([0, *ends], ends)]))
 
     def _learn(self, chunks: list[bytes]) -> None:
         if len(self.words) > self.limit:
             self.words.clear()
-        words = self._split(chunks) if chunks else []
-        self._learn_words(list(set(words).difference(self.words, [CHUNK_END])))
-        self.words[CHUNK_END] = b""
-        ids, begin = [self.words[w] for w in words], 0
-        for chunk, end in zip(chunks, [i for i, w in enumerate(words) if w == CHUNK_END]):
-            self.chunks[chunk] = ids[begin] if end == begin + 1 else b"".join(ids[begin:end])
-            begin = end + 1
+        self.words[CHUNK_END] = np.array([END_MARK], "<u4").tobytes()
+        plain = [c for c in chunks if c.isascii()]
+        for part in (plain, [c for c in chunks if not c.isascii()]):
+            if not part:
+                continue
+            words = self._split(part)
+            self._learn_words(list(set(words).difference(self.words)))
+            data = b"".join(map(self.words.__getitem__, words))
+            ends = np.flatnonzero(np.frombuffer(data, "<u4") == END_MARK) * 4
+            begins = np.concatenate([[0], ends[:-1] + 4])
+            self.chunks.update(zip(part, [data[i:j] for i, j in zip(begins.tolist(), ends.tolist())]))
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [text.encode("utf-8", "replace").split() for text in texts]
-        distinct = set().union(*split)
         if len(self.chunks) > self.limit // 2:
             self.chunks.clear()
-        self._learn(list(distinct.difference(self.chunks)))
-        known = self.chunks.__getitem__
-        return [self._with_special(text) if any(token in text for token in self.special) else b"".join(map(known, chunks))
-                for text, chunks in zip(texts, split)]
+        data = pa.array([text.encode("utf-8", "replace") for text in texts], pa.large_binary()).cast(pa.large_string())
+        split = pc.ascii_split_whitespace(data)
+        coded = split.flatten().cast(pa.large_binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn([c for c in distinct if c not in self.chunks])
+        known = [self.chunks[c] for c in distinct]
+        ids, size = np.frombuffer(b"".join(known), "<u4"), np.fromiter(map(len, known), np.int64, len(known)) // 4
+        chunk = coded.indices.to_numpy()
+        # Each id's place in the table: its chunk's first place there, and how far it stands behind the chunk's first id.
+        ends = np.cumsum(size[chunk])
+        at = np.repeat((np.cumsum(size) - size)[chunk] - ends + size[chunk], size[chunk])
+        at += np.arange(len(at))
+        stops = np.concatenate([[0], ends])[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        found = ids[at]
+        return [self._with_special(text) if any(token in text for token in self.special) else found[i:j].tobytes()
+                for text, i, j in zip(texts, stops[:-1].tolist(), stops[1:].tolist())]
+
+    def forget(self) -> None:
+        """Free the remembered words and chunks."""
+        self.words, self.chunks = {}, {}
 
     def encode(self, text: str) -> bytes:
         return self.encode_all([text])[0]

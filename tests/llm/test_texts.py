@@ -19,6 +19,17 @@ def test_word_ids_equal_the_tokenizer():
         assert np.frombuffer(ours.encode(text), "<u4").tolist() == theirs.encode(text, add_special_tokens=False).ids
 
 
+def test_word_ids_of_odd_letters_and_after_forgetting():
+    path = packing.tokenizer_file()
+    ours, theirs = WordTokenizer(path), Tokenizer.from_file(path)
+    # Made-up texts with control characters, rare letters and white space at the ends.
+    for text in ["a\x1cb\x1d d", "İstanbul Ǆ ß ﬁ K", "\x00 \x7f~  x\u3000y", "'S it'LL a'd1٣Ⅷ", "\n a  b \t", " "]:
+        for _ in range(2):
+            assert np.frombuffer(ours.encode(text), "<u4").tolist() == theirs.encode(text, add_special_tokens=False).ids
+            ours.forget()
+            assert not ours.words and not ours.chunks
+
+
 def test_pieces_equal_the_library_and_decode():
     codec = pieces.PieceCodec.load(pieces.model_file())
     library = sentencepiece.SentencePieceProcessor(model_file=pieces.model_file())
