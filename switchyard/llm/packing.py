@@ -23,7 +23,7 @@ from switchyard.llm.words import word_tokenizer
 WINDOW = 4096
 END_ID = 2
 #: Documents tokenized together, so that a new word is learned once for all.
-DOCS_AT_ONCE = 500
+DOCS_AT_ONCE = 1000
 K1, B = 1.2, 0.75
 PIECES = ("doc_id long, start long, length long, tokens binary, doc_tokens long, "
           "shard int, sequence long, offset long")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from switchyard.llm import fingerprints, html_text, licences, packing, pieces, quality
-from switchyard.llm.words import WordTokenizer
+from switchyard.llm.words import IdTable, WordTokenizer
 
 TEXTS = ["", "Hello   world  ", "It's ΣΑΣ. b 12.5%", "a\x1cb\x85c\n\n日本語 🙂 é", " " * 37 + "y", "<|endoftext|> x", "a" * 300]
 
@@ -30,6 +30,24 @@ def test_word_ids_of_odd_letters_and_after_forgetting():
             assert not ours.words and not ours.chunks
 
 
+def test_ids_of_many_keys_are_joined_at_once():
+    table = IdTable()
+    assert table.add(["a", "b"], np.array([5, 6, 7], "<u4"), np.array([1, 3])).tolist() == [0, 1]
+    assert table.add(["none", "c"], np.array([8], "<u4"), np.array([0, 1])).tolist() == [2, 3]
+    rows = table.find(["c", "none", "b", "c", "other"])
+    assert rows.tolist() == [3, 2, 1, 3, -1]
+    ids, ends = table.join(rows[:4])
+    assert ids.tobytes() == np.array([8, 6, 7, 8], "<u4").tobytes() and ends.tolist() == [1, 1, 3, 4]
+
+
+def test_word_ids_of_texts_encoded_together():
+    path = packing.tokenizer_file()
+    ours, theirs = WordTokenizer(path), Tokenizer.from_file(path)
+    for texts in (TEXTS, ["é b é", *TEXTS[::-1], "new Ünder hello"], ["", ""]):
+        expected = [theirs.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in ours.encode_all(texts)] == expected
+
+
 def test_pieces_equal_the_library_and_decode():
     codec = pieces.PieceCodec.load(pieces.model_file())
     library = sentencepiece.SentencePieceProcessor(model_file=pieces.model_file())
